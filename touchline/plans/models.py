@@ -57,6 +57,21 @@ class Models:
             leagues,
         )
 
+    @classmethod
+    def from_raw(
+        cls, current_fixtures: DataFrame, standing_entries: DataFrame, scorer_entries: DataFrame
+    ) -> Models:
+        """Models over published raw tables instead of landed feeds.
+
+        The raw tables carry their lineage columns (fetched_at; doc_id and
+        entry_index), as written by the ingestion jobs.
+        """
+        models = cls(None, None, None, None)
+        models.__dict__.update(
+            current_fixtures=current_fixtures, standing_entries=standing_entries, scorer_entries=scorer_entries
+        )
+        return models
+
     # raw layer -----------------------------------------------------------
     @cached_property
     def current_fixtures(self) -> DataFrame:

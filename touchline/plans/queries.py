@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import fixtures as fx
-from touchline.operators import form, standings
+from touchline.operators import form, quality, serving, standings
+from touchline.plans import refresh, storage
 from touchline.plans.models import Models
+from touchline.sources import landing
 
 
 def _models(spark: SparkSession, data_dir: str) -> Models:
@@ -91,3 +93,132 @@ def fixture_previews(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_fixture_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw fixtures table (current state of each match), not written."""
     return fx.raw_fixtures(Models.from_landing(spark, data_dir).feed)
+
+
+# ingestion and refresh ---------------------------------------------------
+
+def ingest_match_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the raw fixtures table from the landed match feed (every code
+    present) into a fresh run folder and returns the written table."""
+    out = storage.new_run_dir(spark, "ingest_match_feed")
+    done = refresh.ingest_match_feed(spark, landing.match_feed(spark, data_dir), out)
+    return storage.read_table(spark, done.table_dir).select(*fx.RAW_FIXTURE_COLUMNS)
+
+
+def ingest_standings_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the raw standings table from the landed standings documents."""
+    out = storage.new_run_dir(spark, "ingest_standings_feed")
+    done = refresh.ingest_standings_feed(
+        spark, landing.standing_docs(spark, data_dir), landing.competitions(spark, data_dir), out
+    )
+    return storage.read_table(spark, done.table_dir).select(*standings.RAW_STANDING_COLUMNS)
+
+
+def ingest_scorers_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the raw top-scorers table from the landed scorer documents."""
+    out = storage.new_run_dir(spark, "ingest_scorers_feed")
+    done = refresh.ingest_scorers_feed(spark, landing.scorer_docs(spark, data_dir), out)
+    return storage.read_table(spark, done.table_dir).select(*standings.RAW_SCORER_COLUMNS)
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of every code present, empty leagues allowed, into a fresh
+    run folder; returns the check report. A failed error-severity check
+    raises after the report is written; the report is then returned from
+    where it was written."""
+    out = storage.new_run_dir(spark, "daily_refresh")
+    try:
+        return refresh.refresh(spark, data_dir, out, allow_empty=True)
+    except refresh.DataCheckFailure as failure:
+        return storage.read_table(spark, failure.report_dir)
+
+
+def run_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 122 declared checks over the nine models built from the landed tables."""
+    m = _models(spark, data_dir)
+    models = {
+        "stage_fixtures": m.stage_fixtures,
+        "stage_standings": m.stage_standings,
+        "stage_scorers": m.stage_scorers.select(*standings.STAGED_SCORER_COLUMNS),
+        "home_venue_stats": m.home_venue_stats,
+        "away_venue_stats": m.away_venue_stats,
+        "recent_matches_by_venue": m.recent_by_venue,
+        "team_performance": m.team_performance,
+        "player_performance": m.player_performance,
+        "fixture_previews": m.fixture_previews(),
+    }
+    out = storage.new_run_dir(spark, "run_data_checks")
+    try:
+        return refresh.run_data_checks(models, f"{out}/report")
+    except refresh.DataCheckFailure as failure:
+        return storage.read_table(spark, failure.report_dir)
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of every column of the staged fixtures."""
+    return quality.check_not_null(_models(spark, data_dir).stage_fixtures)
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match ids that occur in more than one match feed row."""
+    return quality.check_unique(landing.match_feed(spark, data_dir), "id")
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged fixture statuses other than TIMED and SCHEDULED, with counts."""
+    return quality.check_accepted_values(_models(spark, data_dir).stage_fixtures, "fixture_status", fx.UPCOMING_STATUSES)
+
+
+def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows ingested per requested competition and feed, with totals."""
+    return refresh.feed_row_counts(spark, _models(spark, data_dir))
+
+
+# serving -----------------------------------------------------------------
+
+SAMPLE_TEAM = "Montevar Athletic Club"
+
+
+def team_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct team names and crests of the team mart, by name."""
+    return serving.team_directory(_models(spark, data_dir).team_performance)
+
+
+def team_summary(spark: SparkSession, data_dir: str, team: str = SAMPLE_TEAM) -> DataFrame:
+    """Team page summary for one team name."""
+    return serving.team_summary(_models(spark, data_dir).team_performance, team)
+
+
+def team_schedule(spark: SparkSession, data_dir: str, team: str = SAMPLE_TEAM) -> DataFrame:
+    """Upcoming previewed fixtures of one team name."""
+    return serving.team_schedule(_models(spark, data_dir).fixture_previews(), team)
+
+
+def league_table(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
+    """League tables of every league (or one) from the team mart."""
+    return serving.league_table(_models(spark, data_dir).team_performance, league)
+
+
+def scorer_leaderboard(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
+    """Scorers of every league (or one) by goals."""
+    return serving.scorer_leaderboard(_models(spark, data_dir).player_performance, league)
+
+
+def team_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline cards per team name."""
+    return serving.team_cards(_models(spark, data_dir).team_performance)
+
+
+def goals_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home and away goals per team for charting."""
+    return serving.goals_by_venue(_models(spark, data_dir).team_performance)
+
+
+def result_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wins, draws and losses per team for charting."""
+    return serving.result_distribution(_models(spark, data_dir).team_performance)
+
+
+def team_profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five 0-100 profile scores per team."""
+    return serving.team_profile_scores(_models(spark, data_dir).team_performance)
