@@ -8,12 +8,13 @@ landed tables to operators; the work is in `touchline.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from touchline.operators import audit, form, history, league, quality, serving, standings
 from touchline.operators import fixtures as fx
-from touchline.operators import form, quality, serving, standings
 from touchline.plans import refresh, storage
 from touchline.plans.models import Models
-from touchline.sources import landing
+from touchline.sources import documents, landing
 
 
 def _models(spark: SparkSession, data_dir: str) -> Models:
@@ -222,3 +223,165 @@ def result_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five 0-100 profile scores per team."""
     return serving.team_profile_scores(_models(spark, data_dir).team_performance)
+
+
+# feed audits -------------------------------------------------------------
+
+def duplicate_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match objects delivered more than once by one fetch."""
+    return audit.duplicate_feed_records(landing.match_feed(spark, data_dir))
+
+
+def quarantine_invalid_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validates every fetched match row, writes the invalid ones with their
+    reasons to a quarantine table in a fresh run folder, and returns it."""
+    out = storage.new_run_dir(spark, "quarantine_invalid_matches")
+    quarantine_dir = refresh.quarantine_matches(spark, landing.match_feed(spark, data_dir), out).quarantine_dir
+    return storage.read_table(spark, quarantine_dir)
+
+
+def invalid_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusable standings and scorer documents with their reason."""
+    return audit.invalid_feed_documents(
+        documents.standing_documents(landing.standing_docs(spark, data_dir)),
+        documents.scorer_documents(landing.scorer_docs(spark, data_dir)),
+    )
+
+
+def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams fetched under several spellings of their name."""
+    return audit.team_name_variants(landing.match_feed(spark, data_dir))
+
+
+def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished matches whose reported score changed between fetches."""
+    return audit.score_corrections(landing.match_feed(spark, data_dir))
+
+
+def late_arriving_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches whose first final result came over 48 hours after kickoff."""
+    return audit.late_arriving_results(landing.match_feed(spark, data_dir))
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of status changes between consecutive fetches of a match."""
+    return audit.status_transitions(landing.match_feed(spark, data_dir))
+
+
+def postponement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches ever postponed per competition and what became of them."""
+    return audit.postponement_report(landing.match_feed(spark, data_dir))
+
+
+def venue_stats_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standings teams whose venue records split into several groups."""
+    m = _models(spark, data_dir)
+    return audit.venue_stats_fanout(m.stage_standings, m.home_venue_stats, m.away_venue_stats)
+
+
+# league analytics --------------------------------------------------------
+
+def recompute_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League tables rebuilt from current results."""
+    m = _models(spark, data_dir)
+    return league.recompute_league_table(m.finished, m.competitions)
+
+
+def standings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the provider's table and the recomputed table disagree."""
+    m = _models(spark, data_dir)
+    feed_side = standings.first_entry_per_team(m.staged_standing_entries)
+    return league.standings_reconciliation(feed_side, league.recompute_league_table(m.finished, m.competitions))
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head-to-head record of every pair of teams that met."""
+    return league.head_to_head(_models(spark, data_dir).finished)
+
+
+def longest_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest winning and unbeaten runs and the current run per team."""
+    return league.longest_streaks(_models(spark, data_dir).team_results)
+
+
+def rolling_points_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per match and over the last five matches per team."""
+    return league.rolling_points_form(_models(spark, data_dir).finished)
+
+
+def rest_days_between_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rest days before every played or scheduled match per team."""
+    return league.rest_days_between_matches(_models(spark, data_dir).stage_fixtures)
+
+
+def home_advantage_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home advantage per competition."""
+    return league.home_advantage_by_league(_models(spark, data_dir).finished)
+
+
+def scoreline_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoreline counts and shares per competition."""
+    return league.scoreline_frequency(_models(spark, data_dir).finished)
+
+
+def clean_sheets_and_btts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sheets, blanks, both-scored and over-2.5 counts per team."""
+    return league.clean_sheets_and_btts(_models(spark, data_dir).team_results)
+
+
+def kickoff_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current fixtures per competition and UTC kickoff hour."""
+    return league.kickoff_hour_profile(_models(spark, data_dir).raw_fixtures)
+
+
+def upcoming_opponent_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upcoming fixtures per mart team and the strength of its opponents."""
+    m = _models(spark, data_dir)
+    return league.upcoming_opponent_difficulty(m.team_performance, m.upcoming)
+
+
+# histories ---------------------------------------------------------------
+
+def dedupe_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends the duplicate-free match history to a history table in a fresh
+    run folder (partitioned by league and fetch day) and returns the table."""
+    out = storage.new_run_dir(spark, "dedupe_feed_history")
+    table_dir = refresh.append_feed_history(spark, landing.match_feed(spark, data_dir), f"{out}/history")
+    return spark.read.parquet(table_dir).select(*history.HISTORY_COLUMNS)
+
+
+def flatten_standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of the first TOTAL table of every usable standings document."""
+    docs = documents.standing_documents(landing.standing_docs(spark, data_dir))
+    return documents.standing_entries(docs, landing.competitions(spark, data_dir))
+
+
+def flatten_scorers_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elements of the scorers array of every usable scorers document."""
+    return documents.scorer_entries(documents.scorer_documents(landing.scorer_docs(spark, data_dir)))
+
+
+def standings_as_of_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides' published table figures in the last fetch before kickoff."""
+    m = _models(spark, data_dir)
+    docs = documents.standing_documents(m.standing_docs)
+    usable = docs.where(F.col("reason").isNull())
+    return history.standings_as_of_kickoff(
+        m.raw_fixtures, m.competitions, documents.standing_entries(docs, m.competitions),
+        usable.select("doc_id", "league_code", "fetched_at"),
+    )
+
+
+def standings_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each team's published position moved across fetches."""
+    return history.standings_movement(flatten_standings_history(spark, data_dir))
+
+
+def scorer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scorer's goals at the first and latest fetch."""
+    return history.scorer_progress(flatten_scorers_history(spark, data_dir))
+
+
+def top_scorers_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty leading scorers over all competitions, ties included."""
+    return history.top_scorers_overall(_models(spark, data_dir).scorer_entries)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import fixtures as fx
-from touchline.operators import quality
+from touchline.operators import audit, history, quality
 from touchline.operators import standings as st
 from touchline.operators.ingestion import ingest_counts, leagues_frame, requested_leagues
 from touchline.plans import storage
@@ -228,3 +228,37 @@ def refresh(
     )
     return run_data_checks(published, dirs["check_report"], fail_on_error)
 
+
+
+@dataclass
+class Quarantined:
+    quarantine_dir: str
+    valid: DataFrame
+
+
+def quarantine_matches(spark: SparkSession, feed: DataFrame, out_root: str) -> Quarantined:
+    """Writes invalid match rows with their reasons to a quarantine table.
+
+    Returns the quarantine table folder and the valid rows, in the landed
+    feed's shape, to pass on to ingestion.
+    """
+    checked = audit.invalid_match_reasons(feed)
+    quarantine_dir = f"{out_root.rstrip('/')}/raw/match_quarantine"
+    storage.replace_table(audit.quarantined_matches(checked), quarantine_dir)
+    return Quarantined(quarantine_dir, audit.valid_matches(checked))
+
+
+def append_feed_history(spark: SparkSession, feed: DataFrame, table_dir: str) -> str:
+    """Appends fetches not yet in the history table; rerunning adds nothing.
+
+    The table is partitioned by league_code and UTC fetch_date. New rows are
+    found with an anti-join on (league_code, fetch_date, fixture_id,
+    fetched_at); the partition columns in the key let Spark prune the
+    history it reads to the partitions the batch touches.
+    """
+    batch = history.feed_history(feed)
+    if storage.exists(spark, table_dir):
+        existing = spark.read.parquet(table_dir).select("league_code", "fetch_date", "fixture_id", "fetched_at")
+        batch = batch.join(existing, ["league_code", "fetch_date", "fixture_id", "fetched_at"], "left_anti")
+    batch.write.mode("append").partitionBy("league_code", "fetch_date").parquet(table_dir)
+    return table_dir
