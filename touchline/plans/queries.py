@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import audit, form, history, league, quality, serving, standings
+from touchline.operators import audit, form, history, league, quality, ratings, serving, sketches, standings
 from touchline.operators import fixtures as fx
-from touchline.plans import refresh, storage
+from touchline.plans import refresh, storage, upsert
+from touchline.streaming import feed as feed_streams
 from touchline.plans.models import Models
 from touchline.sources import documents, landing
 
@@ -385,3 +386,94 @@ def scorer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_scorers_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty leading scorers over all competitions, ties included."""
     return history.top_scorers_overall(_models(spark, data_dir).scorer_entries)
+
+
+# sketches and ratings ----------------------------------------------------
+
+SAMPLE_SEED = 20250801
+
+
+def approx_distinct_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct teams per competition over the whole feed."""
+    return sketches.approx_distinct_teams(landing.match_feed(spark, data_dir))
+
+
+def approx_goal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of goals per finished match."""
+    return sketches.approx_goal_quantiles(_models(spark, data_dir).finished)
+
+
+def frequent_teams_in_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams in at least one percent of all feed rows."""
+    return sketches.frequent_teams_in_feed(landing.match_feed(spark, data_dir))
+
+
+def sample_fixtures_by_league(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
+    """A reproducible tenth of the current fixtures of every competition."""
+    return sketches.stratified_sample(_models(spark, data_dir).raw_fixtures, "fixture_id", "league_code", seed)
+
+
+def poisson_team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attack and defence strengths per league team from a Poisson model."""
+    m = _models(spark, data_dir)
+    return ratings.poisson_team_strength(m.finished, m.competitions)
+
+
+def outcome_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win, draw and loss probabilities of upcoming league fixtures."""
+    m = _models(spark, data_dir)
+    strengths = ratings.poisson_team_strength(m.finished, m.competitions)
+    return ratings.outcome_probabilities(m.upcoming, m.competitions, strengths)
+
+
+def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elo rating of every team after replaying all complete results."""
+    return ratings.elo_ratings(_models(spark, data_dir).finished)
+
+
+# incremental and streaming ingestion -------------------------------------
+
+def upsert_fixture_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the match feed into an empty fixtures table one fetch day at a
+    time (newest fetch wins) and returns the table after the last day."""
+    out = storage.new_run_dir(spark, "upsert_fixture_state")
+    return upsert.ingest_by_fetch_day(spark, landing.match_feed(spark, data_dir), f"{out}/fixture_state")
+
+
+def resume_match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restartable fetch-day ingestion: a run resumes from the batches its
+    table log records as committed. Returns the table after the last day."""
+    out = storage.new_run_dir(spark, "resume_match_ingest")
+    return upsert.ingest_by_fetch_day(spark, landing.match_feed(spark, data_dir), f"{out}/fixture_state")
+
+
+def stream_fixture_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the match feed into a continuously upserted match-state table."""
+    out = storage.new_run_dir(spark, "stream_fixture_state")
+    return feed_streams.stream_fixture_state(spark, data_dir, out, "match_feed.parquet").select(
+        *upsert.STATE_COLUMNS
+    )
+
+
+def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the match feed into continuously upserted team form strings."""
+    out = storage.new_run_dir(spark, "stream_team_form")
+    return feed_streams.stream_team_form(spark, data_dir, out, "match_feed.parquet").select(
+        "team_id", "team_form", "team_form_home", "team_form_away"
+    )
+
+
+def stream_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the match feed into continuously recomputed league tables."""
+    out = storage.new_run_dir(spark, "stream_league_table")
+    return feed_streams.stream_league_table(
+        spark, data_dir, landing.competitions(spark, data_dir), out, "match_feed.parquet"
+    )
+
+
+def stream_fetch_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the match feed into row and match counts per competition and fetch day."""
+    out = storage.new_run_dir(spark, "stream_fetch_volume")
+    return feed_streams.stream_fetch_volume(spark, data_dir, out, "match_feed.parquet").select(
+        "league_code", "fetch_date", "rows", "matches"
+    )

@@ -17,6 +17,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.session import shared_root
+
 POINTER = "_CURRENT"
 
 
@@ -30,26 +32,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
-
-    Uses `spark.checkpoint.dir` (or the SparkContext's checkpoint folder).
-    Only where neither is set, as in a local test session, does it set one
-    below the session's warehouse folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_checkpoints"
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared root."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
@@ -101,6 +83,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def new_version_name() -> str:
+    return f"v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Writes `df` as a new version of the table and then makes it current.
 
@@ -108,7 +94,7 @@ def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None
     new one is complete, so a failed run never leaves a half-written table.
     """
     spark = df.sparkSession
-    version = f"v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    version = new_version_name()
     target = f"{table_dir.rstrip('/')}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
