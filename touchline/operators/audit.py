@@ -233,3 +233,68 @@ def venue_stats_fanout(standings: DataFrame, home_stats: DataFrame, away_stats:
         F.coalesce("home_groups", F.lit(0)).cast("bigint").alias("home_groups"),
         F.coalesce("away_groups", F.lit(0)).cast("bigint").alias("away_groups"),
     ).where((F.col("home_groups") > 1) | (F.col("away_groups") > 1))
+
+
+# DuckDB SQL over the landed tables stating what the feed audits return.
+DUPLICATE_FEED_RECORDS_SQL = """
+SELECT id AS fixture_id, any_value(league_code) AS league_code, fetched_at, count(*) AS copies
+FROM match_feed GROUP BY id, fetched_at HAVING count(*) > 1
+"""
+
+STATUS_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT ON (id, fetched_at) id, fetched_at, status FROM match_feed),
+p AS (
+    SELECT id, lag(status) OVER (PARTITION BY id ORDER BY fetched_at) AS from_status, status AS to_status,
+           row_number() OVER (PARTITION BY id ORDER BY fetched_at) AS n
+    FROM d
+)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT id) AS fixtures
+FROM p WHERE n > 1 GROUP BY ALL
+"""
+
+POSTPONEMENT_REPORT_SQL = """
+WITH m AS (
+    SELECT id, max(CASE WHEN status = 'POSTPONED' THEN 1 ELSE 0 END) AS postponed,
+           arg_max(status, fetched_at) AS status, arg_max(league_code, fetched_at) AS league_code
+    FROM match_feed GROUP BY id
+)
+SELECT league_code, count(*) AS postponed,
+       count(CASE WHEN status IN ('SCHEDULED', 'TIMED') THEN 1 END) AS rescheduled_pending,
+       count(CASE WHEN status = 'FINISHED' THEN 1 END) AS played_later,
+       count(CASE WHEN status = 'POSTPONED' THEN 1 END) AS still_postponed,
+       count(CASE WHEN status IS NULL OR status NOT IN ('SCHEDULED', 'TIMED', 'FINISHED', 'POSTPONED')
+                  THEN 1 END) AS other
+FROM m WHERE postponed = 1 GROUP BY league_code
+"""
+
+SCORE_CORRECTIONS_SQL = """
+WITH d AS (
+    SELECT DISTINCT ON (id, fetched_at) id, fetched_at, league_code, score.full_time.home AS h,
+           score.full_time.away AS a
+    FROM match_feed
+    WHERE status = 'FINISHED' AND score.full_time.home IS NOT NULL AND score.full_time.away IS NOT NULL
+), c AS (
+    SELECT *, CASE WHEN lag(h) OVER w IS NOT NULL AND (lag(h) OVER w <> h OR lag(a) OVER w <> a) THEN 1 ELSE 0 END
+              AS changed
+    FROM d WINDOW w AS (PARTITION BY id ORDER BY fetched_at)
+)
+SELECT id AS fixture_id, arg_max(league_code, fetched_at) AS league_code,
+       arg_min(h, fetched_at) AS first_home, arg_min(a, fetched_at) AS first_away,
+       arg_max(h, fetched_at) AS final_home, arg_max(a, fetched_at) AS final_away,
+       CAST(sum(changed) AS BIGINT) AS changes, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM c GROUP BY id HAVING sum(changed) > 0
+"""
+
+LATE_ARRIVING_RESULTS_SQL = r"""
+WITH f AS (
+    SELECT id, arg_min(league_code, fetched_at) AS league_code, arg_min(utc_date, fetched_at) AS utc_date,
+           min(fetched_at) AS first_result_at
+    FROM match_feed WHERE status = 'FINISHED' GROUP BY id
+), k AS (
+    SELECT *, TRY_CAST(utc_date AS TIMESTAMPTZ) AS kickoff FROM f
+    WHERE regexp_matches(utc_date, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$')
+)
+SELECT id AS fixture_id, league_code, kickoff, first_result_at,
+       (epoch(first_result_at) - epoch(kickoff)) / 3600.0 AS delay_hours
+FROM k WHERE epoch(first_result_at) - epoch(kickoff) > 48 * 3600
+"""

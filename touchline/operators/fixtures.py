@@ -110,3 +110,47 @@ def finished_fixtures(fixtures: DataFrame) -> DataFrame:
 def upcoming_fixtures(fixtures: DataFrame, statuses: Iterable[str] = UPCOMING_STATUSES) -> DataFrame:
     """Staged fixtures still to be played, whatever their date."""
     return fixtures.where(F.col("fixture_status").isin(list(statuses)))
+
+
+# DuckDB SQL over the landed tables stating what the fixture queries return;
+# the tests compare the Spark plans with it.
+CURRENT_FIXTURES_CTE = r"""
+WITH latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM match_feed
+    ) WHERE rn = 1
+), raw AS (
+    SELECT
+        id AS fixture_id, league_code, competition.name AS league_name,
+        CASE WHEN regexp_matches(substr(season.start_date, 1, 4), '^[0-9]{4}$')
+             THEN CAST(substr(season.start_date, 1, 4) AS BIGINT) END AS season,
+        matchday, utc_date AS date, status,
+        home_team.id AS home_team_id, home_team.name AS home_team_name,
+        away_team.id AS away_team_id, away_team.name AS away_team_name,
+        score.full_time.home AS home_goals, score.full_time.away AS away_goals, fetched_at
+    FROM latest
+), stg AS (
+    SELECT
+        fixture_id, league_code, league_name, season, matchday,
+        CASE WHEN regexp_matches(date, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$')
+             THEN DATE '1970-01-01' + CAST(floor(epoch(TRY_CAST(date AS TIMESTAMPTZ)) / 86400) AS INTEGER) END
+            AS fixture_date,
+        status AS fixture_status, home_team_id, home_team_name, away_team_id, away_team_name,
+        home_goals AS home_goals_fulltime, away_goals AS away_goals_fulltime
+    FROM raw
+), finished AS (
+    SELECT * FROM stg WHERE fixture_status = 'FINISHED'
+)
+"""
+
+RAW_FIXTURES_SQL = CURRENT_FIXTURES_CTE + """
+SELECT fixture_id, league_code, league_name, season, matchday, date, status, home_team_id, home_team_name,
+       away_team_id, away_team_name, home_goals, away_goals
+FROM raw
+"""
+
+STAGE_FIXTURES_SQL = CURRENT_FIXTURES_CTE + "SELECT * FROM stg"
+
+FINISHED_FIXTURES_SQL = CURRENT_FIXTURES_CTE + "SELECT * FROM finished"
+
+UPCOMING_FIXTURES_SQL = CURRENT_FIXTURES_CTE + "SELECT * FROM stg WHERE fixture_status IN ('TIMED', 'SCHEDULED')"

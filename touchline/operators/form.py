@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import match_result
+from touchline.operators import fixtures as fx
 
 FORM_LENGTH = 5
 
@@ -94,3 +95,52 @@ def form_strings(recent: DataFrame, n: int = FORM_LENGTH) -> DataFrame:
         _form("is_home = 1").alias("team_form_home"),
         _form("is_home = 0").alias("team_form_away"),
     )
+
+
+# DuckDB SQL over the landed tables stating what results and forms hold.
+_RESULTS_CTE = """, results AS (
+    SELECT fixture_id, 1::BIGINT AS is_home, home_team_id AS team_id, league_code, fixture_date,
+           home_goals_fulltime AS goals_for, away_goals_fulltime AS goals_against FROM finished
+    UNION ALL
+    SELECT fixture_id, 0::BIGINT, away_team_id, league_code, fixture_date,
+           away_goals_fulltime, home_goals_fulltime FROM finished
+), labelled AS (
+    SELECT *, CASE WHEN goals_for > goals_against THEN 'W' WHEN goals_for < goals_against THEN 'L' ELSE 'D' END
+              AS match_result FROM results
+), by_venue AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY team_id, is_home
+                                     ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC) AS rn
+        FROM labelled
+    ) WHERE rn <= 5
+), overall AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY team_id
+                                     ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC) AS recency
+        FROM labelled
+    ) WHERE recency <= 5
+)
+"""
+
+TEAM_MATCH_RESULTS_SQL = fx.CURRENT_FIXTURES_CTE + _RESULTS_CTE + """
+SELECT fixture_id, is_home, team_id, league_code, fixture_date, goals_for, goals_against, match_result FROM labelled
+"""
+
+RECENT_MATCHES_BY_VENUE_SQL = fx.CURRENT_FIXTURES_CTE + _RESULTS_CTE + """
+SELECT team_id, fixture_id, fixture_date, is_home, match_result FROM by_venue
+"""
+
+RECENT_MATCHES_OVERALL_SQL = fx.CURRENT_FIXTURES_CTE + _RESULTS_CTE + """
+SELECT team_id, CAST(recency AS INTEGER) AS recency, fixture_id, fixture_date, is_home, match_result FROM overall
+"""
+
+TEAM_FORM_STRINGS_SQL = fx.CURRENT_FIXTURES_CTE + _RESULTS_CTE + """
+, o AS (SELECT team_id, string_agg(match_result, '' ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC) AS f
+        FROM overall WHERE team_id IS NOT NULL GROUP BY team_id)
+, h AS (SELECT team_id, string_agg(match_result, '' ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC) AS f
+        FROM by_venue WHERE team_id IS NOT NULL AND is_home = 1 GROUP BY team_id)
+, a AS (SELECT team_id, string_agg(match_result, '' ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC) AS f
+        FROM by_venue WHERE team_id IS NOT NULL AND is_home = 0 GROUP BY team_id)
+SELECT o.team_id, o.f AS team_form, h.f AS team_form_home, a.f AS team_form_away
+FROM o LEFT JOIN h USING (team_id) LEFT JOIN a USING (team_id)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import kickoff_instant
+from touchline.operators import fixtures as fx
 
 LEAGUE_KIND = "LEAGUE"
 PLAYED_OR_SCHEDULED = ("FINISHED", "TIMED", "SCHEDULED")
@@ -318,3 +319,127 @@ def upcoming_opponent_difficulty(team_mart: DataFrame, upcoming: DataFrame) -> D
         "avg_opponent_position",
         F.coalesce("top_four_opponents", F.lit(0)).cast("bigint").alias("top_four_opponents"),
     )
+
+
+# DuckDB SQL over the landed tables stating what the league analytics return.
+_COMPLETE = """, complete AS (
+    SELECT * FROM finished WHERE home_team_id IS NOT NULL AND away_team_id IS NOT NULL
+        AND home_goals_fulltime IS NOT NULL AND away_goals_fulltime IS NOT NULL
+)
+"""
+
+RECOMPUTE_LEAGUE_TABLE_SQL = fx.CURRENT_FIXTURES_CTE + _COMPLETE + """
+, sides AS (
+    SELECT league_code, home_team_id AS team_id, home_goals_fulltime AS gf, away_goals_fulltime AS ga FROM complete
+    UNION ALL
+    SELECT league_code, away_team_id, away_goals_fulltime, home_goals_fulltime FROM complete
+), t AS (
+    SELECT league_code, team_id, count(*) AS played, count(CASE WHEN gf > ga THEN 1 END) AS won,
+           count(CASE WHEN gf = ga THEN 1 END) AS drawn, count(CASE WHEN gf < ga THEN 1 END) AS lost,
+           CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against
+    FROM sides WHERE league_code IN (SELECT code FROM competitions WHERE kind = 'LEAGUE')
+    GROUP BY ALL
+)
+SELECT league_code, team_id,
+       row_number() OVER (PARTITION BY league_code ORDER BY 3 * won + drawn DESC, goals_for - goals_against DESC,
+                                                            goals_for DESC, team_id) AS position,
+       played, won, drawn, lost, goals_for, goals_against, goals_for - goals_against AS goal_difference,
+       3 * won + drawn AS points
+FROM t
+"""
+
+HEAD_TO_HEAD_SQL = fx.CURRENT_FIXTURES_CTE + _COMPLETE + """
+, p AS (
+    SELECT least(home_team_id, away_team_id) AS team_a, greatest(home_team_id, away_team_id) AS team_b,
+           CASE WHEN home_team_id < away_team_id THEN home_goals_fulltime ELSE away_goals_fulltime END AS ag,
+           CASE WHEN home_team_id < away_team_id THEN away_goals_fulltime ELSE home_goals_fulltime END AS bg,
+           fixture_date
+    FROM complete WHERE home_team_id <> away_team_id
+)
+SELECT team_a, team_b, count(*) AS matches, count(CASE WHEN ag > bg THEN 1 END) AS team_a_wins,
+       count(CASE WHEN ag < bg THEN 1 END) AS team_b_wins, count(CASE WHEN ag = bg THEN 1 END) AS draws,
+       CAST(sum(ag) AS BIGINT) AS team_a_goals, CAST(sum(bg) AS BIGINT) AS team_b_goals,
+       max(fixture_date) AS last_meeting
+FROM p GROUP BY ALL
+"""
+
+HOME_ADVANTAGE_BY_LEAGUE_SQL = fx.CURRENT_FIXTURES_CTE + """
+, s AS (
+    SELECT league_code, count(*) AS matches,
+           count(CASE WHEN home_goals_fulltime > away_goals_fulltime THEN 1 END) AS home_wins,
+           count(CASE WHEN home_goals_fulltime = away_goals_fulltime THEN 1 END) AS draws,
+           count(CASE WHEN home_goals_fulltime < away_goals_fulltime THEN 1 END) AS away_wins,
+           avg(home_goals_fulltime) AS avg_home_goals, avg(away_goals_fulltime) AS avg_away_goals
+    FROM finished WHERE home_goals_fulltime IS NOT NULL AND away_goals_fulltime IS NOT NULL GROUP BY ALL
+)
+SELECT league_code, matches, home_wins, draws, away_wins, home_wins / matches AS home_win_share,
+       avg_home_goals, avg_away_goals, avg_home_goals - avg_away_goals AS goal_edge
+FROM s
+"""
+
+SCORELINE_FREQUENCY_SQL = fx.CURRENT_FIXTURES_CTE + """
+, c AS (
+    SELECT league_code, home_goals_fulltime AS home_goals, away_goals_fulltime AS away_goals, count(*) AS matches
+    FROM finished WHERE home_goals_fulltime IS NOT NULL AND away_goals_fulltime IS NOT NULL GROUP BY ALL
+)
+SELECT league_code, home_goals, away_goals, matches,
+       matches / sum(matches) OVER (PARTITION BY league_code) AS share
+FROM c
+"""
+
+CLEAN_SHEETS_AND_BTTS_SQL = fx.CURRENT_FIXTURES_CTE + """
+, r AS (
+    SELECT home_team_id AS team_id, home_goals_fulltime AS gf, away_goals_fulltime AS ga FROM finished
+    UNION ALL
+    SELECT away_team_id, away_goals_fulltime, home_goals_fulltime FROM finished
+)
+SELECT team_id, count(*) AS matches, count(CASE WHEN ga = 0 THEN 1 END) AS clean_sheets,
+       count(CASE WHEN gf = 0 THEN 1 END) AS failed_to_score,
+       count(CASE WHEN gf > 0 AND ga > 0 THEN 1 END) AS both_scored,
+       count(CASE WHEN gf + ga >= 3 THEN 1 END) AS over_2_5
+FROM r WHERE team_id IS NOT NULL AND gf IS NOT NULL AND ga IS NOT NULL GROUP BY team_id
+"""
+
+KICKOFF_HOUR_PROFILE_SQL = fx.CURRENT_FIXTURES_CTE + r"""
+, k AS (
+    SELECT league_code, epoch(TRY_CAST(date AS TIMESTAMPTZ)) AS s FROM raw
+    WHERE regexp_matches(date, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$')
+)
+SELECT league_code, CAST(floor((s - 86400 * floor(s / 86400)) / 3600) AS INTEGER) AS hour, count(*) AS fixtures
+FROM k GROUP BY ALL
+"""
+
+REST_DAYS_BETWEEN_MATCHES_SQL = fx.CURRENT_FIXTURES_CTE + """
+, f AS (
+    SELECT * FROM stg WHERE fixture_status IN ('FINISHED', 'TIMED', 'SCHEDULED') AND fixture_date IS NOT NULL
+        AND (home_team_id IS NULL OR away_team_id IS NULL OR home_team_id <> away_team_id)
+), s AS (
+    SELECT home_team_id AS team_id, fixture_id, fixture_date, fixture_status FROM f
+    UNION ALL
+    SELECT away_team_id, fixture_id, fixture_date, fixture_status FROM f
+)
+SELECT team_id, fixture_id, fixture_date, fixture_status,
+       CAST(fixture_date - lag(fixture_date) OVER (PARTITION BY team_id ORDER BY fixture_date, fixture_id) AS INTEGER)
+           AS rest_days
+FROM s WHERE team_id IS NOT NULL
+"""
+
+ROLLING_POINTS_FORM_SQL = fx.CURRENT_FIXTURES_CTE + """
+, f AS (
+    SELECT * FROM finished WHERE home_team_id IS NULL OR away_team_id IS NULL OR home_team_id <> away_team_id
+), s AS (
+    SELECT home_team_id AS team_id, fixture_id, fixture_date, home_goals_fulltime AS gf, away_goals_fulltime AS ga
+    FROM f
+    UNION ALL
+    SELECT away_team_id, fixture_id, fixture_date, away_goals_fulltime, home_goals_fulltime FROM f
+), p AS (
+    SELECT team_id, fixture_id, fixture_date,
+           CAST(CASE WHEN gf > ga THEN 3 WHEN gf < ga THEN 0 ELSE 1 END AS BIGINT) AS points
+    FROM s WHERE team_id IS NOT NULL
+)
+SELECT team_id, fixture_id, fixture_date, points,
+       count(*) OVER w AS window_matches, CAST(sum(points) OVER w AS BIGINT) AS window_points
+FROM p
+WINDOW w AS (PARTITION BY team_id ORDER BY fixture_date ASC NULLS FIRST, fixture_id
+             ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators import fixtures as fx
+
 HOME_KEYS = ["league_code", "league_name", "home_team_id", "home_team_name", "season"]
 AWAY_KEYS = ["league_code", "league_name", "away_team_id", "away_team_name", "season"]
 
@@ -60,3 +62,22 @@ def venue_totals(finished: DataFrame, side: str) -> DataFrame:
             F.sum(other).alias(f"total_{side}_goals_conceded"),
         )
     )
+
+
+def _venue_sql(side: str) -> str:
+    other = "away" if side == "home" else "home"
+    return f"""
+SELECT league_code, league_name, {side}_team_id, {side}_team_name, season,
+       count(CASE WHEN {side}_goals_fulltime > {other}_goals_fulltime THEN 1 END) AS {side}_wins,
+       count(CASE WHEN {side}_goals_fulltime = {other}_goals_fulltime THEN 1 END) AS {side}_draws,
+       count(CASE WHEN {side}_goals_fulltime < {other}_goals_fulltime THEN 1 END) AS {side}_losses,
+       CAST(sum({side}_goals_fulltime) AS BIGINT) AS {side}_goals_scored,
+       CAST(sum({other}_goals_fulltime) AS BIGINT) AS {side}_goals_conceded
+FROM finished
+GROUP BY ALL
+"""
+
+
+# DuckDB SQL over the landed tables stating what the venue records hold.
+HOME_VENUE_STATS_SQL = fx.CURRENT_FIXTURES_CTE + _venue_sql("home")
+AWAY_VENUE_STATS_SQL = fx.CURRENT_FIXTURES_CTE + _venue_sql("away")
