@@ -260,5 +260,8 @@ def append_feed_history(spark: SparkSession, feed: DataFrame, table_dir: str) ->
     if storage.exists(spark, table_dir):
         existing = spark.read.parquet(table_dir).select("league_code", "fetch_date", "fixture_id", "fetched_at")
         batch = batch.join(existing, ["league_code", "fetch_date", "fixture_id", "fetched_at"], "left_anti")
-    batch.write.mode("append").partitionBy("league_code", "fetch_date").parquet(table_dir)
+    # Cluster by the partition columns so each (league, day) folder gets one file per write.
+    batch.repartition("league_code", "fetch_date").write.mode("append").partitionBy(
+        "league_code", "fetch_date"
+    ).parquet(table_dir)
     return table_dir
