@@ -2,9 +2,9 @@
 results, reconciliation with the provider, head-to-head records, streaks,
 rolling form, rest days and competition profiles.
 
-Per-team sequences (streaks, rolling points, rest days) are windows
-partitioned by team and ordered by match; per-competition profiles are
-grouped aggregates.
+Per-team sequences (streaks, rolling points, rest days) are split by match
+day (see `sequences`), so the busiest club never lands in one task;
+per-competition profiles are grouped aggregates.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import kickoff_instant
 from touchline.operators import fixtures as fx
+from touchline.operators.sequences import run_lengths, with_previous
 
 LEAGUE_KIND = "LEAGUE"
 PLAYED_OR_SCHEDULED = ("FINISHED", "TIMED", "SCHEDULED")
@@ -125,63 +126,15 @@ def head_to_head(finished: DataFrame) -> DataFrame:
     )
 
 
-def _oldest_first() -> list:
-    return [F.col("fixture_date").asc_nulls_first(), F.col("fixture_id").asc()]
-
-
 def longest_streaks(results: DataFrame) -> DataFrame:
-    """Longest winning and unbeaten runs per team, and its current run.
+    """Longest winning and unbeaten runs per team, and the run it is on now.
 
-    Runs are islands of consecutive matches: a row's island is its place in
-    the team's sequence minus its place among the team's rows of the same
-    kind, which is constant along a run.
+    Matches run oldest to newest by date (nulls oldest), then fixture id.
+    Runs are found per (team, day) and folded over the team's days, so the
+    busiest club's matches are not gathered into one task.
     """
     rows = results.where(F.col("team_id").isNotNull())
-    seq = Window.partitionBy("team_id").orderBy(*_oldest_first())
-    r = F.col("match_result")
-    rows = rows.select(
-        "team_id", "fixture_id", "fixture_date", "match_result",
-        F.row_number().over(seq).alias("_n"),
-        (r == "W").alias("_win"),
-        (r != "L").alias("_unbeaten"),
-    )
-    def island(flag: str) -> F.Column:
-        w = Window.partitionBy("team_id", flag).orderBy(*_oldest_first())
-        return F.col("_n") - F.row_number().over(w)
-
-    by_result = Window.partitionBy("team_id", "match_result").orderBy(*_oldest_first())
-    rows = rows.select(
-        "*",
-        island("_win").alias("_win_island"),
-        island("_unbeaten").alias("_unbeaten_island"),
-        (F.col("_n") - F.row_number().over(by_result)).alias("_result_island"),
-    )
-    win_runs = (
-        rows.where("_win").groupBy("team_id", "_win_island").agg(F.count(F.lit(1)).alias("_len"))
-        .groupBy("team_id").agg(F.max("_len").alias("longest_win_streak"))
-    )
-    unbeaten_runs = (
-        rows.where("_unbeaten").groupBy("team_id", "_unbeaten_island").agg(F.count(F.lit(1)).alias("_len"))
-        .groupBy("team_id").agg(F.max("_len").alias("longest_unbeaten_streak"))
-    )
-    runs = rows.groupBy("team_id", "match_result", "_result_island").agg(
-        F.count(F.lit(1)).alias("_len"), F.max("_n").alias("_last")
-    )
-    per_team = rows.groupBy("team_id").agg(F.count(F.lit(1)).alias("matches"), F.max("_n").alias("_last"))
-    current = runs.join(per_team.select("team_id", "_last"), ["team_id", "_last"]).select(
-        "team_id", F.col("match_result").alias("current_result"), F.col("_len").alias("current_length")
-    )
-    return (
-        per_team.join(win_runs, "team_id", "left")
-        .join(unbeaten_runs, "team_id", "left")
-        .join(current, "team_id", "left")
-        .select(
-            "team_id", "matches",
-            F.coalesce("longest_win_streak", F.lit(0)).cast("bigint").alias("longest_win_streak"),
-            F.coalesce("longest_unbeaten_streak", F.lit(0)).cast("bigint").alias("longest_unbeaten_streak"),
-            "current_result", F.col("current_length").cast("bigint").alias("current_length"),
-        )
-    )
+    return run_lengths(rows, "team_id", "fixture_date", "fixture_id")
 
 
 def rolling_points_form(finished: DataFrame, window: int = 5) -> DataFrame:
@@ -194,12 +147,15 @@ def rolling_points_form(finished: DataFrame, window: int = 5) -> DataFrame:
         F.col("team_id").isNotNull()
     )
     points = F.when(F.col("gf") > F.col("ga"), 3).when(F.col("gf") < F.col("ga"), 0).otherwise(1).cast("bigint")
-    sides = sides.withColumn("points", points)
-    w = Window.partitionBy("team_id").orderBy(*_oldest_first()).rowsBetween(-(window - 1), 0)
+    sides = with_previous(sides.withColumn("points", points), "team_id", "fixture_date", "fixture_id", ["points"],
+                          window - 1)
+    earlier = F.col("_previous")
     return sides.select(
         "team_id", "fixture_id", "fixture_date", "points",
-        F.count(F.lit(1)).over(w).alias("window_matches"),
-        F.sum("points").over(w).alias("window_points"),
+        (F.size(earlier) + 1).cast("bigint").alias("window_matches"),
+        (F.col("points") + F.aggregate(earlier, F.lit(0).cast("bigint"), lambda acc, p: acc + p["points"])).alias(
+            "window_points"
+        ),
     )
 
 
@@ -214,10 +170,10 @@ def rest_days_between_matches(fixtures: DataFrame) -> DataFrame:
         "fixture_id", "fixture_date", "fixture_status",
         F.explode(F.array("home_team_id", "away_team_id")).alias("team_id"),
     ).where(F.col("team_id").isNotNull())
-    w = Window.partitionBy("team_id").orderBy("fixture_date", "fixture_id")
+    sides = with_previous(sides, "team_id", "fixture_date", "fixture_id", ["fixture_date"], 1)
     return sides.select(
         "team_id", "fixture_id", "fixture_date", "fixture_status",
-        F.date_diff(F.col("fixture_date"), F.lag("fixture_date").over(w)).alias("rest_days"),
+        F.date_diff(F.col("fixture_date"), F.get(F.col("_previous"), 0)["fixture_date"]).alias("rest_days"),
     )
 
 
