@@ -72,6 +72,20 @@ class Models:
         )
         return models
 
+    def share_current_fixtures(self, folder: str) -> Models:
+        """Computes the current state of every match once, for plans that use it
+        in several branches.
+
+        Each branch prunes different columns, so Spark would otherwise run the
+        latest-fetch window (a shuffle of the whole feed) once per branch. The
+        state is written as Parquet to `folder` (on shared storage) and read
+        back, which also cuts the lineage. Call before building any model.
+        """
+        spark = self.feed.sparkSession
+        fx.current_fixtures(self.feed, self.leagues).write.parquet(folder)
+        self.__dict__["current_fixtures"] = spark.read.parquet(folder)
+        return self
+
     # raw layer -----------------------------------------------------------
     @cached_property
     def current_fixtures(self) -> DataFrame:

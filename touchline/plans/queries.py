@@ -22,6 +22,12 @@ def _models(spark: SparkSession, data_dir: str) -> Models:
     return Models.from_landing(spark, data_dir)
 
 
+def _shared(spark: SparkSession, data_dir: str) -> Models:
+    """Models whose current match state is computed once and shared by all branches."""
+    folder = f"{storage.new_run_dir(spark, 'current_fixtures')}/fixtures"
+    return Models.from_landing(spark, data_dir).share_current_fixtures(folder)
+
+
 def stage_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every match with its UTC match date, staging names."""
     return _models(spark, data_dir).stage_fixtures
@@ -79,7 +85,7 @@ def team_form_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team mart."""
-    return _models(spark, data_dir).team_performance
+    return _shared(spark, data_dir).team_performance
 
 
 def player_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +95,7 @@ def player_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixture_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixture mart."""
-    return _models(spark, data_dir).fixture_previews()
+    return _shared(spark, data_dir).fixture_previews()
 
 
 def raw_fixture_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +143,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 122 declared checks over the nine models built from the landed tables."""
-    m = _models(spark, data_dir)
+    m = _shared(spark, data_dir)
     models = {
         "stage_fixtures": m.stage_fixtures,
         "stage_standings": m.stage_standings,
@@ -173,7 +179,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows ingested per requested competition and feed, with totals."""
-    return refresh.feed_row_counts(spark, _models(spark, data_dir))
+    return refresh.feed_row_counts(spark, _shared(spark, data_dir))
 
 
 # serving -----------------------------------------------------------------
@@ -183,22 +189,22 @@ SAMPLE_TEAM = "Montevar Athletic Club"
 
 def team_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct team names and crests of the team mart, by name."""
-    return serving.team_directory(_models(spark, data_dir).team_performance)
+    return serving.team_directory(_shared(spark, data_dir).team_performance)
 
 
 def team_summary(spark: SparkSession, data_dir: str, team: str = SAMPLE_TEAM) -> DataFrame:
     """Team page summary for one team name."""
-    return serving.team_summary(_models(spark, data_dir).team_performance, team)
+    return serving.team_summary(_shared(spark, data_dir).team_performance, team)
 
 
 def team_schedule(spark: SparkSession, data_dir: str, team: str = SAMPLE_TEAM) -> DataFrame:
     """Upcoming previewed fixtures of one team name."""
-    return serving.team_schedule(_models(spark, data_dir).fixture_previews(), team)
+    return serving.team_schedule(_shared(spark, data_dir).fixture_previews(), team)
 
 
 def league_table(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """League tables of every league (or one) from the team mart."""
-    return serving.league_table(_models(spark, data_dir).team_performance, league)
+    return serving.league_table(_shared(spark, data_dir).team_performance, league)
 
 
 def scorer_leaderboard(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
@@ -208,22 +214,22 @@ def scorer_leaderboard(spark: SparkSession, data_dir: str, league: str | None =
 
 def team_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline cards per team name."""
-    return serving.team_cards(_models(spark, data_dir).team_performance)
+    return serving.team_cards(_shared(spark, data_dir).team_performance)
 
 
 def goals_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home and away goals per team for charting."""
-    return serving.goals_by_venue(_models(spark, data_dir).team_performance)
+    return serving.goals_by_venue(_shared(spark, data_dir).team_performance)
 
 
 def result_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins, draws and losses per team for charting."""
-    return serving.result_distribution(_models(spark, data_dir).team_performance)
+    return serving.result_distribution(_shared(spark, data_dir).team_performance)
 
 
 def team_profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five 0-100 profile scores per team."""
-    return serving.team_profile_scores(_models(spark, data_dir).team_performance)
+    return serving.team_profile_scores(_shared(spark, data_dir).team_performance)
 
 
 # feed audits -------------------------------------------------------------
@@ -276,7 +282,7 @@ def postponement_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def venue_stats_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings teams whose venue records split into several groups."""
-    m = _models(spark, data_dir)
+    m = _shared(spark, data_dir)
     return audit.venue_stats_fanout(m.stage_standings, m.home_venue_stats, m.away_venue_stats)
 
 
@@ -337,7 +343,7 @@ def kickoff_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upcoming_opponent_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upcoming fixtures per mart team and the strength of its opponents."""
-    m = _models(spark, data_dir)
+    m = _shared(spark, data_dir)
     return league.upcoming_opponent_difficulty(m.team_performance, m.upcoming)
 
 
