@@ -80,6 +80,8 @@ class Models:
         latest-fetch window (a shuffle of the whole feed) once per branch. The
         state is written as Parquet to `folder` (on shared storage) and read
         back, which also cuts the lineage. Call before building any model.
+        The standings and scorer documents are small and stay lazy: writing
+        them measured slower than parsing them again.
         """
         spark = self.feed.sparkSession
         fx.current_fixtures(self.feed, self.leagues).write.parquet(folder)
