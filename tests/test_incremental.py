@@ -142,3 +142,17 @@ def test_stream_fixture_state_equals_batch(spark, shuffled_feed_folder, tmp_path
     )
     cols = ["league_code", "fetch_date", "rows", "matches"]
     assert sorted_rows(volume, cols) == sorted_rows(want_volume, cols)
+
+
+def test_history_append_is_idempotent(spark, history_landing, tmp_path):
+    from touchline.plans import refresh
+
+    feed = q.landing.match_feed(spark, history_landing)
+    table = str(tmp_path / "history")
+    refresh.append_feed_history(spark, feed.where("fetched_at < '2025-08-22'"), table)
+    refresh.append_feed_history(spark, feed, table)
+    refresh.append_feed_history(spark, feed, table)
+    rows = spark.read.parquet(table)
+    distinct = feed.select("id", "fetched_at").distinct().count()
+    assert rows.count() == distinct
+    assert rows.select("fixture_id", "fetched_at").distinct().count() == distinct

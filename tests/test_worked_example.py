@@ -115,3 +115,13 @@ def test_daily_refresh_report_equals_checks_and_is_repeatable(spark, worked_exam
     second = sorted(tuple(r) for r in q.daily_refresh(spark, worked_example).collect())
     direct = sorted(tuple(r) for r in q.run_data_checks(spark, worked_example).collect())
     assert first == second == direct
+
+
+def test_standings_staleness(spark, worked_example):
+    rows = {r.league_code: r for r in q.standings_staleness(spark, worked_example).collect()}
+    assert set(rows) == {"PL"}
+    pl = rows["PL"]
+    # The one PL standings fetch comes after every finished PL result.
+    assert pl.results_after_standings == 0
+    assert str(pl.latest_result_kickoff) == "2025-09-12 15:00:00"
+    assert pl.stale_hours == -(27 * 24 + 16)

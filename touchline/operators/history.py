@@ -152,3 +152,34 @@ def top_scorers_overall(scorer_entries: DataFrame, top: int = 20) -> DataFrame:
     return candidates.join(ranks, "total_goals").select(
         F.col("rank").cast("bigint").alias("rank"), "league_code", "player_id", "player_name", "team_name", "total_goals"
     )
+
+
+def standings_staleness(fixtures: DataFrame, competitions: DataFrame, usable_docs: DataFrame) -> DataFrame:
+    """Per league, how far its current published table lags behind its results.
+
+    `fixtures` are raw current fixtures; `usable_docs` has one row per usable
+    standings document (doc_id, league_code, fetched_at). One row per league
+    of kind LEAGUE with a finished fixture or a usable document:
+    latest_result_kickoff (latest kickoff of a finished fixture),
+    latest_standings_fetched_at, results_after_standings (finished fixtures
+    kicking off after that fetch, which the published table cannot include;
+    all of them when the league has no usable document) and stale_hours
+    (latest kickoff minus latest fetch, in hours; null if either is missing).
+    """
+    finished = league_fixtures(fixtures, competitions).where(F.col("status") == "FINISHED").select(
+        "league_code", kickoff_instant(F.col("date")).alias("kickoff")
+    )
+    fetches = league_fixtures(usable_docs, competitions).groupBy("league_code").agg(
+        F.max("fetched_at").alias("latest_standings_fetched_at")
+    )
+    joined = finished.join(fetches, "league_code", "full_outer")
+    after = F.col("kickoff").isNotNull() & (
+        F.col("latest_standings_fetched_at").isNull() | (F.col("kickoff") > F.col("latest_standings_fetched_at"))
+    )
+    out = joined.groupBy("league_code").agg(
+        F.max("kickoff").alias("latest_result_kickoff"),
+        F.max("latest_standings_fetched_at").alias("latest_standings_fetched_at"),
+        F.count_if(after).alias("results_after_standings"),
+    )
+    lag = (F.unix_micros("latest_result_kickoff") - F.unix_micros("latest_standings_fetched_at")) / 3_600_000_000
+    return out.withColumn("stale_hours", lag.cast("double"))

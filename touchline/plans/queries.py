@@ -351,7 +351,7 @@ def upcoming_opponent_difficulty(spark: SparkSession, data_dir: str) -> DataFram
 
 def dedupe_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the duplicate-free match history to a history table in a fresh
-    run folder (partitioned by league and fetch day) and returns the table."""
+    run folder (partitioned by fetch day, sorted by league) and returns the table."""
     out = storage.new_run_dir(spark, "dedupe_feed_history")
     table_dir = refresh.append_feed_history(spark, landing.match_feed(spark, data_dir), f"{out}/history")
     return spark.read.parquet(table_dir).select(*history.HISTORY_COLUMNS)
@@ -483,3 +483,12 @@ def stream_fetch_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_streams.stream_fetch_volume(spark, data_dir, out, "match_feed.parquet").select(
         "league_code", "fetch_date", "rows", "matches"
     )
+
+
+# added -------------------------------------------------------------------
+
+def standings_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league, results the current published table cannot include yet."""
+    m = _models(spark, data_dir)
+    docs = documents.standing_documents(m.standing_docs).where(F.col("reason").isNull())
+    return history.standings_staleness(m.raw_fixtures, m.competitions, docs.select("doc_id", "league_code", "fetched_at"))

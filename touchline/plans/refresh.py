@@ -251,17 +251,23 @@ def quarantine_matches(spark: SparkSession, feed: DataFrame, out_root: str) -> Q
 def append_feed_history(spark: SparkSession, feed: DataFrame, table_dir: str) -> str:
     """Appends fetches not yet in the history table; rerunning adds nothing.
 
-    The table is partitioned by league_code and UTC fetch_date. New rows are
-    found with an anti-join on (league_code, fetch_date, fixture_id,
-    fetched_at); the partition columns in the key let Spark prune the
-    history it reads to the partitions the batch touches.
+    The table is partitioned by UTC fetch_date (one folder per day, a number
+    bounded by the calendar) and each file is sorted by league_code, so
+    Parquet statistics let readers skip other leagues' row groups without a
+    folder per (league, day). New rows are found with an anti-join on
+    (fetch_date, league_code, fixture_id, fetched_at); the partition column in
+    the key lets Spark prune the history it reads to the days the batch
+    touches.
     """
     batch = history.feed_history(feed)
     if storage.exists(spark, table_dir):
-        existing = spark.read.parquet(table_dir).select("league_code", "fetch_date", "fixture_id", "fetched_at")
-        batch = batch.join(existing, ["league_code", "fetch_date", "fixture_id", "fetched_at"], "left_anti")
-    # Cluster by the partition columns so each (league, day) folder gets one file per write.
-    batch.repartition("league_code", "fetch_date").write.mode("append").partitionBy(
-        "league_code", "fetch_date"
-    ).parquet(table_dir)
+        existing = spark.read.parquet(table_dir).select("fetch_date", "league_code", "fixture_id", "fetched_at")
+        batch = batch.join(existing, ["fetch_date", "league_code", "fixture_id", "fetched_at"], "left_anti")
+    (
+        batch.repartition("fetch_date")
+        .sortWithinPartitions("league_code", "fixture_id", "fetched_at")
+        .write.mode("append")
+        .partitionBy("fetch_date")
+        .parquet(table_dir)
+    )
     return table_dir
