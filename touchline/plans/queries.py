@@ -22,6 +22,18 @@ def _models(spark: SparkSession, data_dir: str) -> Models:
     return Models.from_landing(spark, data_dir)
 
 
+def _written(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Writes an intermediate used on both sides of a join once, to a fresh
+    folder under the shared root, and reads it back.
+
+    Both join sides prune different columns, so Spark would otherwise compute
+    the intermediate twice; the written copy is computed once and scanned twice.
+    """
+    folder = f"{storage.new_run_dir(spark, name)}/{name}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def _shared(spark: SparkSession, data_dir: str) -> Models:
     """Models whose current match state is computed once and shared by all branches."""
     folder = f"{storage.new_run_dir(spark, 'current_fixtures')}/fixtures"
@@ -94,8 +106,9 @@ def player_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fixture_previews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixture mart."""
-    return _shared(spark, data_dir).fixture_previews()
+    """The fixture mart, built over the written team mart."""
+    m = _shared(spark, data_dir)
+    return m.fixture_previews(_written(m.team_performance, spark, "team_performance"))
 
 
 def raw_fixture_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +212,8 @@ def team_summary(spark: SparkSession, data_dir: str, team: str = SAMPLE_TEAM) ->
 
 def team_schedule(spark: SparkSession, data_dir: str, team: str = SAMPLE_TEAM) -> DataFrame:
     """Upcoming previewed fixtures of one team name."""
-    return serving.team_schedule(_shared(spark, data_dir).fixture_previews(), team)
+    m = _shared(spark, data_dir)
+    return serving.team_schedule(m.fixture_previews(_written(m.team_performance, spark, "team_performance")), team)
 
 
 def league_table(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
@@ -344,7 +358,7 @@ def kickoff_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def upcoming_opponent_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upcoming fixtures per mart team and the strength of its opponents."""
     m = _shared(spark, data_dir)
-    return league.upcoming_opponent_difficulty(m.team_performance, m.upcoming)
+    return league.upcoming_opponent_difficulty(_written(m.team_performance, spark, "team_performance"), m.upcoming)
 
 
 # histories ---------------------------------------------------------------
@@ -428,7 +442,7 @@ def poisson_team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcome_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win, draw and loss probabilities of upcoming league fixtures."""
     m = _models(spark, data_dir)
-    strengths = ratings.poisson_team_strength(m.finished, m.competitions)
+    strengths = _written(ratings.poisson_team_strength(m.finished, m.competitions), spark, "team_strength")
     return ratings.outcome_probabilities(m.upcoming, m.competitions, strengths)
 
 

@@ -24,10 +24,29 @@ STANDINGS_TYPE = f"array<struct<type:string, table:array<{STANDING_ENTRY_TYPE}>>
 HTTP_OK = 200
 
 
+def _evaluated_once(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Projects `columns` as the output of a generator.
+
+    Filters on parsed fields would otherwise be pushed below this projection,
+    inlining the JSON parse into the filter and evaluating it twice (once in
+    the scan's task, before the documents are spread). Predicates are not
+    pushed past a generator's output, so each document is parsed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def _parsed(docs: DataFrame) -> DataFrame:
-    """Adds `doc`, the parsed body of every HTTP 200 document (NULL if malformed)."""
-    return docs.withColumn(
-        "doc", F.when(F.col("http_status") == HTTP_OK, F.try_parse_json("body"))
+    """Adds `doc`, the parsed body of every HTTP 200 document (NULL if malformed).
+
+    Documents are first spread by league_code: parsing is the costly step and
+    a landed file may hold few row groups, and the latest-document window is
+    keyed by league_code too, so it reuses this partitioning.
+    """
+    spread = docs.repartition("league_code")
+    return _evaluated_once(
+        spread,
+        [F.col(c) for c in docs.columns]
+        + [F.when(F.col("http_status") == HTTP_OK, F.try_parse_json("body")).alias("doc")],
     )
 
 
@@ -47,14 +66,17 @@ def standing_documents(docs: DataFrame) -> DataFrame:
     parsed = _parsed(docs)
     standings = F.try_variant_get(F.col("doc"), "$.standings", STANDINGS_TYPE)
     total = F.get(F.filter(standings, lambda s: s["type"] == F.lit("TOTAL")), 0)
-    out = parsed.select(
-        "doc_id",
-        "league_code",
-        "fetched_at",
-        "http_status",
-        F.col("doc").isNull().alias("_malformed"),
-        season_year(F.try_variant_get(F.col("doc"), "$.season.startDate", "string")).alias("season"),
-        total.alias("_total"),
+    out = _evaluated_once(
+        parsed,
+        [
+            F.col("doc_id"),
+            F.col("league_code"),
+            F.col("fetched_at"),
+            F.col("http_status"),
+            F.col("doc").isNull().alias("_malformed"),
+            season_year(F.try_variant_get(F.col("doc"), "$.season.startDate", "string")).alias("season"),
+            total.alias("_total"),
+        ],
     )
     reason = _first_reason(
         [
@@ -83,18 +105,21 @@ def scorer_documents(docs: DataFrame) -> DataFrame:
     parsed = _parsed(docs)
     doc = F.col("doc")
     name_value = F.variant_get(doc, "$.competition.name", "variant")
-    out = parsed.select(
-        "doc_id",
-        "league_code",
-        "fetched_at",
-        "http_status",
-        doc.isNull().alias("_malformed"),
-        season_year(F.try_variant_get(doc, "$.season.startDate", "string")).alias("season"),
-        # An absent competition or name reads as the empty string; a JSON null stays null.
-        F.when(name_value.isNull(), F.lit("")).otherwise(F.try_variant_get(doc, "$.competition.name", "string")).alias(
-            "league_name"
-        ),
-        F.try_variant_get(doc, "$.scorers", "array<variant>").alias("scorers"),
+    out = _evaluated_once(
+        parsed,
+        [
+            F.col("doc_id"),
+            F.col("league_code"),
+            F.col("fetched_at"),
+            F.col("http_status"),
+            doc.isNull().alias("_malformed"),
+            season_year(F.try_variant_get(doc, "$.season.startDate", "string")).alias("season"),
+            # An absent competition or name reads as the empty string; a JSON null stays null.
+            F.when(name_value.isNull(), F.lit("")).otherwise(
+                F.try_variant_get(doc, "$.competition.name", "string")
+            ).alias("league_name"),
+            F.try_variant_get(doc, "$.scorers", "array<variant>").alias("scorers"),
+        ],
     )
     reason = _first_reason(
         [
