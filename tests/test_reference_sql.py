@@ -6,11 +6,13 @@ from __future__ import annotations
 import pytest
 
 from tests.reference import assert_same_rows
-from touchline.operators import audit, fixtures, form, league, venue
+from touchline.operators import audit, fixtures, form, league, standings, venue
 from touchline.plans import queries as q
 
 CASES = [
     (q.raw_fixture_table, fixtures.RAW_FIXTURES_SQL),
+    (q.raw_standings_table, standings.RAW_STANDINGS_SQL),
+    (q.raw_scorers_table, standings.RAW_SCORERS_SQL),
     (q.stage_fixtures, fixtures.STAGE_FIXTURES_SQL),
     (q.finished_fixtures, fixtures.FINISHED_FIXTURES_SQL),
     (q.upcoming_fixtures, fixtures.UPCOMING_FIXTURES_SQL),

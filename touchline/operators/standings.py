@@ -82,3 +82,75 @@ def first_entry_per_team(standings: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("league_code", "team_id").orderBy("entry_index")
     return standings.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+# DuckDB SQL over the landed tables stating what the raw standings and
+# top-scorers tables hold, using DuckDB's own JSON functions.
+RAW_STANDINGS_SQL = r"""
+WITH d AS (
+    SELECT doc_id, league_code, fetched_at, CAST(body AS JSON) AS j
+    FROM standing_docs WHERE http_status = 200 AND json_valid(body)
+), t AS (
+    SELECT d.*, (
+        SELECT min(i) FROM range(CAST(coalesce(json_array_length(j, '$.standings'), 0) AS BIGINT)) r(i)
+        WHERE json_extract_string(j, '$.standings[' || i || '].type') = 'TOTAL'
+    ) AS ti
+    FROM d
+), latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY league_code ORDER BY fetched_at DESC, doc_id DESC) AS rn
+        FROM t WHERE ti IS NOT NULL
+    ) WHERE rn = 1
+), e AS (
+    SELECT l.league_code, l.j, json_extract(l.j, '$.standings[' || l.ti || '].table[' || r.i || ']') AS x
+    FROM latest l,
+         range(CAST(coalesce(json_array_length(l.j, '$.standings[' || l.ti || '].table'), 0) AS BIGINT)) r(i)
+)
+SELECT e.league_code, c.slug AS league_name,
+       CASE WHEN regexp_matches(substr(json_extract_string(j, '$.season.startDate'), 1, 4), '^[0-9]{4}$')
+            THEN CAST(substr(json_extract_string(j, '$.season.startDate'), 1, 4) AS BIGINT) END AS season,
+       TRY_CAST(json_extract_string(x, '$.position') AS BIGINT) AS position,
+       TRY_CAST(json_extract_string(x, '$.team.id') AS BIGINT) AS team_id,
+       json_extract_string(x, '$.team.name') AS team_name,
+       TRY_CAST(json_extract_string(x, '$.playedGames') AS BIGINT) AS played_games,
+       TRY_CAST(json_extract_string(x, '$.won') AS BIGINT) AS won,
+       TRY_CAST(json_extract_string(x, '$.draw') AS BIGINT) AS draw,
+       TRY_CAST(json_extract_string(x, '$.lost') AS BIGINT) AS lost,
+       TRY_CAST(json_extract_string(x, '$.points') AS BIGINT) AS points,
+       TRY_CAST(json_extract_string(x, '$.goalsFor') AS BIGINT) AS goals_for,
+       TRY_CAST(json_extract_string(x, '$.goalsAgainst') AS BIGINT) AS goals_against,
+       TRY_CAST(json_extract_string(x, '$.goalDifference') AS BIGINT) AS goal_difference,
+       json_extract_string(x, '$.team.crest') AS team_crest_url
+FROM e LEFT JOIN competitions c ON c.code = e.league_code
+"""
+
+RAW_SCORERS_SQL = r"""
+WITH d AS (
+    SELECT doc_id, league_code, fetched_at, CAST(body AS JSON) AS j
+    FROM scorer_docs
+    WHERE http_status = 200 AND json_valid(body) AND json_type(CAST(body AS JSON), '$.scorers') = 'ARRAY'
+), latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY league_code ORDER BY fetched_at DESC, doc_id DESC) AS rn FROM d
+    ) WHERE rn = 1
+), e AS (
+    SELECT l.league_code, l.j, json_extract(l.j, '$.scorers[' || r.i || ']') AS x
+    FROM latest l, range(CAST(json_array_length(l.j, '$.scorers') AS BIGINT)) r(i)
+)
+SELECT league_code,
+       CASE WHEN json_extract(j, '$.competition.name') IS NULL THEN ''
+            ELSE json_extract_string(j, '$.competition.name') END AS league_name,
+       CASE WHEN regexp_matches(substr(json_extract_string(j, '$.season.startDate'), 1, 4), '^[0-9]{4}$')
+            THEN CAST(substr(json_extract_string(j, '$.season.startDate'), 1, 4) AS BIGINT) END AS season,
+       TRY_CAST(json_extract_string(x, '$.player.id') AS BIGINT) AS player_id,
+       json_extract_string(x, '$.player.name') AS player_name,
+       TRY_CAST(json_extract_string(x, '$.team.id') AS BIGINT) AS team_id,
+       json_extract_string(x, '$.team.name') AS team_name,
+       CASE WHEN json_extract(x, '$.goals') IS NULL THEN 0
+            ELSE TRY_CAST(json_extract_string(x, '$.goals') AS BIGINT) END AS goals,
+       CASE WHEN json_extract(x, '$.assists') IS NULL THEN 0
+            ELSE TRY_CAST(json_extract_string(x, '$.assists') AS BIGINT) END AS assists,
+       CASE WHEN json_extract(x, '$.penalties') IS NULL THEN 0
+            ELSE TRY_CAST(json_extract_string(x, '$.penalties') AS BIGINT) END AS penalties
+FROM e
+"""

@@ -111,6 +111,17 @@ def fixture_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.fixture_previews(_written(m.team_performance, spark, "team_performance"))
 
 
+def raw_standings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw standings table (each league's current TOTAL table), not written."""
+    m = _models(spark, data_dir)
+    return m.raw_standings
+
+
+def raw_scorers_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw top-scorers table (each competition's current list), not written."""
+    return _models(spark, data_dir).raw_scorers
+
+
 def raw_fixture_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw fixtures table (current state of each match), not written."""
     return fx.raw_fixtures(Models.from_landing(spark, data_dir).feed)
