@@ -1,10 +1,11 @@
 """Table storage: shared work folders and tables replaced only on success.
 
 Tables live in versioned folders under a table root. A new version is
-written completely (Spark's commit leaves `_SUCCESS`) and only then does the
-table's `_CURRENT` pointer move to it, by writing a temporary file and
-renaming it over the pointer. A failed write leaves the previous version in
-place and readable.
+written completely (Spark's commit leaves `_SUCCESS`) and only then is it
+committed, by adding a new marker file that names it under `_commits` (written
+under a temporary name and renamed into place). The marker with the greatest
+name is current. Nothing is overwritten or deleted, so a failed write leaves
+the previous version current and readable.
 
 Work folders sit under the cluster's shared checkpoint folder
 (`spark.checkpoint.dir`), never under a machine-local temporary folder.
@@ -19,9 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.session import shared_root
 
-POINTER = "_CURRENT"
-
-
 def _jvm(spark: SparkSession):
     return spark.sparkContext._jvm
 
@@ -43,27 +41,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small text file atomically: a temporary file renamed over the target."""
+def _stamp() -> str:
+    """A name that sorts after every earlier stamp of this clock."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit(spark: SparkSession, folder: str, text: str) -> None:
+    """Records a commit: a new, uniquely named marker file under `folder`/_commits.
+
+    The marker is written under a temporary name and renamed into place, so
+    readers see it whole or not at all. Nothing is overwritten or deleted; the
+    marker with the greatest name is the current one.
+    """
     jvm = _jvm(spark)
-    fs, target = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    base = f"{folder.rstrip('/')}/_commits"
+    fs, _ = _fs(spark, base)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{base}/.pending-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
-        raise OSError(f"could not move {tmp} to {path}")
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{base}/{_stamp()}")):
+        raise OSError(f"could not commit under {base}")
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
+def latest_commit(spark: SparkSession, folder: str) -> str | None:
+    """The text of the greatest commit marker under `folder`, or None."""
+    base = f"{folder.rstrip('/')}/_commits"
+    fs, p = _fs(spark, base)
     if not fs.exists(p):
         return None
-    stream = fs.open(p)
+    names = sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+    names = [n for n in names if not n.startswith(".")]
+    if not names:
+        return None
+    stream = fs.open(_jvm(spark).org.apache.hadoop.fs.Path(f"{base}/{names[-1]}"))
     try:
         reader = _jvm(spark).java.io.BufferedReader(_jvm(spark).java.io.InputStreamReader(stream, "UTF-8"))
         lines = []
@@ -76,13 +89,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
-
-
 def new_version_name() -> str:
     return f"v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
@@ -100,12 +106,12 @@ def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    write_text(spark, f"{table_dir.rstrip('/')}/{POINTER}", version)
+    commit(spark, table_dir, version)
     return target
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    name = read_text(spark, f"{table_dir.rstrip('/')}/{POINTER}")
+    name = latest_commit(spark, table_dir)
     return None if not name else f"{table_dir.rstrip('/')}/{name.strip()}"
 
 

@@ -2,12 +2,12 @@
 
 The raw fixtures table is kept current by merging fetch-day batches into it,
 keyed by fixture id, the newest fetch winning. Each merge writes a complete
-new version of the table; the commit is one atomic rename of the table's
-pointer file, which names the version and every batch merged so far. So:
+new version of the table; the commit is one new marker file (renamed into
+place whole) that names the version and every batch merged so far. So:
 
 - a batch is either fully committed or leaves no trace (a version folder
   written before a stop is never pointed to);
-- a restart reads the pointer, skips the batches it lists and redoes the
+- a restart reads the latest marker, skips the batches it lists and redoes the
   first one that is missing;
 - merging a batch twice changes nothing, because the newest fetch wins.
 """
@@ -25,7 +25,6 @@ from touchline.operators import fixtures as fx
 from touchline.plans import storage
 
 STATE_COLUMNS = fx.RAW_FIXTURE_COLUMNS + ["fetched_at"]
-LOG = "_LOG.json"
 
 
 def fetch_days(feed: DataFrame) -> list:
@@ -54,7 +53,7 @@ class FixtureStateTable:
         self.table_dir = table_dir.rstrip("/")
 
     def _log(self) -> dict:
-        text = storage.read_text(self.spark, f"{self.table_dir}/{LOG}")
+        text = storage.latest_commit(self.spark, self.table_dir)
         return json.loads(text) if text else {"version": None, "batches": []}
 
     def committed_batches(self) -> list[str]:
@@ -74,7 +73,7 @@ class FixtureStateTable:
         version = storage.new_version_name()
         merged.write.mode("errorifexists").parquet(f"{self.table_dir}/{version}")
         log = {"version": version, "batches": log["batches"] + [batch]}
-        storage.write_text(self.spark, f"{self.table_dir}/{LOG}", json.dumps(log))
+        storage.commit(self.spark, self.table_dir, json.dumps(log))
 
 
 def ingest_by_fetch_day(
