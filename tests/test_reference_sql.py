@@ -13,6 +13,9 @@ CASES = [
     (q.raw_fixture_table, fixtures.RAW_FIXTURES_SQL),
     (q.raw_standings_table, standings.RAW_STANDINGS_SQL),
     (q.raw_scorers_table, standings.RAW_SCORERS_SQL),
+    (q.top_scorers_overall, standings.TOP_SCORERS_OVERALL_SQL),
+    (q.quarantine_invalid_matches, audit.QUARANTINE_INVALID_MATCHES_SQL),
+    (q.team_name_variants, audit.TEAM_NAME_VARIANTS_SQL),
     (q.stage_fixtures, fixtures.STAGE_FIXTURES_SQL),
     (q.finished_fixtures, fixtures.FINISHED_FIXTURES_SQL),
     (q.upcoming_fixtures, fixtures.UPCOMING_FIXTURES_SQL),

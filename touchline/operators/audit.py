@@ -298,3 +298,43 @@ SELECT id AS fixture_id, league_code, kickoff, first_result_at,
        (epoch(first_result_at) - epoch(kickoff)) / 3600.0 AS delay_hours
 FROM k WHERE epoch(first_result_at) - epoch(kickoff) > 48 * 3600
 """
+
+QUARANTINE_INVALID_MATCHES_SQL = r"""
+WITH r AS (
+    SELECT id, fetched_at, league_code, status, utc_date, season, home_team.id AS h, away_team.id AS a,
+           score.full_time.home AS hg, score.full_time.away AS ag
+    FROM match_feed
+), reasons AS (
+    SELECT id, fetched_at, league_code, status, 'bad_kickoff' AS reason FROM r
+    WHERE utc_date IS NULL
+       OR NOT regexp_matches(utc_date, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$')
+       OR TRY_CAST(utc_date AS TIMESTAMPTZ) IS NULL
+    UNION ALL SELECT id, fetched_at, league_code, status, 'bad_season' FROM r
+    WHERE season IS NULL OR season.start_date IS NULL
+       OR NOT regexp_matches(substr(season.start_date, 1, 4), '^[0-9]{4}$')
+    UNION ALL SELECT id, fetched_at, league_code, status, 'unknown_status' FROM r
+    WHERE status IS NULL OR status NOT IN ('SCHEDULED', 'TIMED', 'IN_PLAY', 'PAUSED', 'FINISHED', 'SUSPENDED',
+                                           'POSTPONED', 'CANCELLED', 'AWARDED')
+    UNION ALL SELECT id, fetched_at, league_code, status, 'same_team' FROM r WHERE h IS NOT NULL AND h = a
+    UNION ALL SELECT id, fetched_at, league_code, status, 'finished_without_score' FROM r
+    WHERE status = 'FINISHED' AND (hg IS NULL OR ag IS NULL)
+    UNION ALL SELECT id, fetched_at, league_code, status, 'score_before_play' FROM r
+    WHERE status IN ('SCHEDULED', 'TIMED') AND (hg IS NOT NULL OR ag IS NOT NULL)
+    UNION ALL SELECT id, fetched_at, league_code, status, 'negative_goals' FROM r WHERE hg < 0 OR ag < 0
+    UNION ALL SELECT id, fetched_at, league_code, status, 'undecided_finished' FROM r
+    WHERE status = 'FINISHED' AND (h IS NULL OR a IS NULL)
+)
+SELECT DISTINCT id AS fixture_id, fetched_at, reason, league_code, status FROM reasons
+"""
+
+TEAM_NAME_VARIANTS_SQL = r"""
+WITH s AS (
+    SELECT DISTINCT team_id, name FROM (
+        SELECT home_team.id AS team_id, home_team.name AS name FROM match_feed
+        UNION ALL SELECT away_team.id, away_team.name FROM match_feed
+    ) WHERE team_id IS NOT NULL AND name IS NOT NULL
+)
+SELECT team_id, count(*) AS exact_names,
+       count(DISTINCT lower(regexp_replace(trim(nfc_normalize(name)), '\s+', ' ', 'g'))) AS normalized_names
+FROM s GROUP BY team_id HAVING count(*) >= 2
+"""

@@ -124,7 +124,7 @@ SELECT e.league_code, c.slug AS league_name,
 FROM e LEFT JOIN competitions c ON c.code = e.league_code
 """
 
-RAW_SCORERS_SQL = r"""
+_CURRENT_SCORERS_CTE = r"""
 WITH d AS (
     SELECT doc_id, league_code, fetched_at, CAST(body AS JSON) AS j
     FROM scorer_docs
@@ -134,23 +134,42 @@ WITH d AS (
         SELECT *, row_number() OVER (PARTITION BY league_code ORDER BY fetched_at DESC, doc_id DESC) AS rn FROM d
     ) WHERE rn = 1
 ), e AS (
-    SELECT l.league_code, l.j, json_extract(l.j, '$.scorers[' || r.i || ']') AS x
+    SELECT l.league_code, l.j, r.i AS entry_index, json_extract(l.j, '$.scorers[' || r.i || ']') AS x
     FROM latest l, range(CAST(json_array_length(l.j, '$.scorers') AS BIGINT)) r(i)
+), scorers AS (
+    SELECT league_code, entry_index,
+           CASE WHEN json_extract(j, '$.competition.name') IS NULL THEN ''
+                ELSE json_extract_string(j, '$.competition.name') END AS league_name,
+           CASE WHEN regexp_matches(substr(json_extract_string(j, '$.season.startDate'), 1, 4), '^[0-9]{4}$')
+                THEN CAST(substr(json_extract_string(j, '$.season.startDate'), 1, 4) AS BIGINT) END AS season,
+           TRY_CAST(json_extract_string(x, '$.player.id') AS BIGINT) AS player_id,
+           json_extract_string(x, '$.player.name') AS player_name,
+           TRY_CAST(json_extract_string(x, '$.team.id') AS BIGINT) AS team_id,
+           json_extract_string(x, '$.team.name') AS team_name,
+           CASE WHEN json_extract(x, '$.goals') IS NULL THEN 0
+                ELSE TRY_CAST(json_extract_string(x, '$.goals') AS BIGINT) END AS goals,
+           CASE WHEN json_extract(x, '$.assists') IS NULL THEN 0
+                ELSE TRY_CAST(json_extract_string(x, '$.assists') AS BIGINT) END AS assists,
+           CASE WHEN json_extract(x, '$.penalties') IS NULL THEN 0
+                ELSE TRY_CAST(json_extract_string(x, '$.penalties') AS BIGINT) END AS penalties
+    FROM e
 )
-SELECT league_code,
-       CASE WHEN json_extract(j, '$.competition.name') IS NULL THEN ''
-            ELSE json_extract_string(j, '$.competition.name') END AS league_name,
-       CASE WHEN regexp_matches(substr(json_extract_string(j, '$.season.startDate'), 1, 4), '^[0-9]{4}$')
-            THEN CAST(substr(json_extract_string(j, '$.season.startDate'), 1, 4) AS BIGINT) END AS season,
-       TRY_CAST(json_extract_string(x, '$.player.id') AS BIGINT) AS player_id,
-       json_extract_string(x, '$.player.name') AS player_name,
-       TRY_CAST(json_extract_string(x, '$.team.id') AS BIGINT) AS team_id,
-       json_extract_string(x, '$.team.name') AS team_name,
-       CASE WHEN json_extract(x, '$.goals') IS NULL THEN 0
-            ELSE TRY_CAST(json_extract_string(x, '$.goals') AS BIGINT) END AS goals,
-       CASE WHEN json_extract(x, '$.assists') IS NULL THEN 0
-            ELSE TRY_CAST(json_extract_string(x, '$.assists') AS BIGINT) END AS assists,
-       CASE WHEN json_extract(x, '$.penalties') IS NULL THEN 0
-            ELSE TRY_CAST(json_extract_string(x, '$.penalties') AS BIGINT) END AS penalties
-FROM e
+"""
+
+RAW_SCORERS_SQL = _CURRENT_SCORERS_CTE + """
+SELECT league_code, league_name, season, player_id, player_name, team_id, team_name, goals, assists, penalties
+FROM scorers
+"""
+
+TOP_SCORERS_OVERALL_SQL = _CURRENT_SCORERS_CTE + """
+, candidates AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY league_code, player_id ORDER BY entry_index) AS rn
+        FROM scorers WHERE goals IS NOT NULL
+    ) WHERE rn = 1
+), ranked AS (
+    SELECT *, rank() OVER (ORDER BY goals DESC) AS rank FROM candidates
+)
+SELECT CAST(rank AS BIGINT) AS rank, league_code, player_id, player_name, team_name, goals AS total_goals
+FROM ranked WHERE rank <= 20
 """
