@@ -16,6 +16,8 @@ CASES = [
     (q.top_scorers_overall, standings.TOP_SCORERS_OVERALL_SQL),
     (q.quarantine_invalid_matches, audit.QUARANTINE_INVALID_MATCHES_SQL),
     (q.team_name_variants, audit.TEAM_NAME_VARIANTS_SQL),
+    (q.venue_stats_fanout, audit.VENUE_STATS_FANOUT_SQL),
+    (q.standings_reconciliation, league.STANDINGS_RECONCILIATION_SQL),
     (q.stage_fixtures, fixtures.STAGE_FIXTURES_SQL),
     (q.finished_fixtures, fixtures.FINISHED_FIXTURES_SQL),
     (q.upcoming_fixtures, fixtures.UPCOMING_FIXTURES_SQL),

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import kickoff_instant, season_year
 from touchline.functions.text import normalized_name
+from touchline.operators import fixtures as fx
+from touchline.operators import standings as st
 from touchline.operators.fixtures import flatten_matches
 
 # Every status the match feed may carry.
@@ -338,3 +340,20 @@ SELECT team_id, count(*) AS exact_names,
        count(DISTINCT lower(regexp_replace(trim(nfc_normalize(name)), '\s+', ' ', 'g'))) AS normalized_names
 FROM s GROUP BY team_id HAVING count(*) >= 2
 """
+
+VENUE_STATS_FANOUT_SQL = fx.CURRENT_FIXTURES_CTE + ", " + st.CURRENT_STANDINGS_CTES + """
+, home AS (
+    SELECT league_code, home_team_id AS team_id, count(*) AS home_groups FROM (
+        SELECT DISTINCT league_code, league_name, home_team_id, home_team_name, season FROM finished
+    ) GROUP BY ALL
+), away AS (
+    SELECT league_code, away_team_id AS team_id, count(*) AS away_groups FROM (
+        SELECT DISTINCT league_code, league_name, away_team_id, away_team_name, season FROM finished
+    ) GROUP BY ALL
+), teams AS (SELECT DISTINCT league_code, team_id FROM current_standings)
+SELECT t.league_code, t.team_id, coalesce(h.home_groups, 0) AS home_groups, coalesce(a.away_groups, 0) AS away_groups
+FROM teams t
+LEFT JOIN home h ON h.league_code = t.league_code AND h.team_id = t.team_id
+LEFT JOIN away a ON a.league_code = t.league_code AND a.team_id = t.team_id
+WHERE coalesce(h.home_groups, 0) > 1 OR coalesce(a.away_groups, 0) > 1
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import kickoff_instant
 from touchline.operators import fixtures as fx
+from touchline.operators import standings as st
 from touchline.operators.sequences import run_lengths, with_previous
 
 LEAGUE_KIND = "LEAGUE"
@@ -284,7 +285,7 @@ _COMPLETE = """, complete AS (
 )
 """
 
-RECOMPUTE_LEAGUE_TABLE_SQL = fx.CURRENT_FIXTURES_CTE + _COMPLETE + """
+_RESULTS_TABLE_CTES = _COMPLETE + """
 , sides AS (
     SELECT league_code, home_team_id AS team_id, home_goals_fulltime AS gf, away_goals_fulltime AS ga FROM complete
     UNION ALL
@@ -295,13 +296,36 @@ RECOMPUTE_LEAGUE_TABLE_SQL = fx.CURRENT_FIXTURES_CTE + _COMPLETE + """
            CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against
     FROM sides WHERE league_code IN (SELECT code FROM competitions WHERE kind = 'LEAGUE')
     GROUP BY ALL
+), results_table AS (
+    SELECT league_code, team_id,
+           row_number() OVER (PARTITION BY league_code ORDER BY 3 * won + drawn DESC, goals_for - goals_against DESC,
+                                                                goals_for DESC, team_id) AS position,
+           played, won, drawn, lost, goals_for, goals_against, goals_for - goals_against AS goal_difference,
+           3 * won + drawn AS points
+    FROM t
 )
-SELECT league_code, team_id,
-       row_number() OVER (PARTITION BY league_code ORDER BY 3 * won + drawn DESC, goals_for - goals_against DESC,
-                                                            goals_for DESC, team_id) AS position,
-       played, won, drawn, lost, goals_for, goals_against, goals_for - goals_against AS goal_difference,
-       3 * won + drawn AS points
-FROM t
+"""
+
+RECOMPUTE_LEAGUE_TABLE_SQL = fx.CURRENT_FIXTURES_CTE + _RESULTS_TABLE_CTES + "SELECT * FROM results_table"
+
+STANDINGS_RECONCILIATION_SQL = fx.CURRENT_FIXTURES_CTE + _RESULTS_TABLE_CTES + ", " + st.CURRENT_STANDINGS_CTES + """
+, feed AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY league_code, team_id ORDER BY entry_index) AS n
+        FROM current_standings
+    ) WHERE n = 1
+), pairs AS (
+    SELECT coalesce(f.league_code, r.league_code) AS league_code, coalesce(f.team_id, r.team_id) AS team_id,
+           f.league_code IS NOT NULL AS in_feed, r.league_code IS NOT NULL AS in_results,
+           f.played_games AS feed_played, r.played AS results_played, f.points AS feed_points,
+           r.points AS results_points, f.goals_for AS feed_goals_for, r.goals_for AS results_goals_for,
+           f.goals_against AS feed_goals_against, r.goals_against AS results_goals_against
+    FROM feed f FULL OUTER JOIN results_table r ON f.league_code = r.league_code AND f.team_id = r.team_id
+)
+SELECT * FROM pairs
+WHERE NOT in_feed OR NOT in_results
+   OR feed_played IS DISTINCT FROM results_played OR feed_points IS DISTINCT FROM results_points
+   OR feed_goals_for IS DISTINCT FROM results_goals_for OR feed_goals_against IS DISTINCT FROM results_goals_against
 """
 
 HEAD_TO_HEAD_SQL = fx.CURRENT_FIXTURES_CTE + _COMPLETE + """

@@ -86,42 +86,52 @@ def first_entry_per_team(standings: DataFrame) -> DataFrame:
 
 # DuckDB SQL over the landed tables stating what the raw standings and
 # top-scorers tables hold, using DuckDB's own JSON functions.
-RAW_STANDINGS_SQL = r"""
-WITH d AS (
+# CTEs (without WITH, so they compose with the fixture CTEs) ending in
+# `current_standings`: the entries of each league's current TOTAL table.
+CURRENT_STANDINGS_CTES = r"""
+sd_docs AS (
     SELECT doc_id, league_code, fetched_at, CAST(body AS JSON) AS j
     FROM standing_docs WHERE http_status = 200 AND json_valid(body)
-), t AS (
-    SELECT d.*, (
+), sd_total AS (
+    SELECT sd_docs.*, (
         SELECT min(i) FROM range(CAST(coalesce(json_array_length(j, '$.standings'), 0) AS BIGINT)) r(i)
         WHERE json_extract_string(j, '$.standings[' || i || '].type') = 'TOTAL'
     ) AS ti
-    FROM d
-), latest AS (
+    FROM sd_docs
+), sd_latest AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY league_code ORDER BY fetched_at DESC, doc_id DESC) AS rn
-        FROM t WHERE ti IS NOT NULL
+        FROM sd_total WHERE ti IS NOT NULL
     ) WHERE rn = 1
-), e AS (
-    SELECT l.league_code, l.j, json_extract(l.j, '$.standings[' || l.ti || '].table[' || r.i || ']') AS x
-    FROM latest l,
+), sd_entries AS (
+    SELECT l.league_code, l.j, r.i AS entry_index,
+           json_extract(l.j, '$.standings[' || l.ti || '].table[' || r.i || ']') AS x
+    FROM sd_latest l,
          range(CAST(coalesce(json_array_length(l.j, '$.standings[' || l.ti || '].table'), 0) AS BIGINT)) r(i)
+), current_standings AS (
+    SELECT sd_entries.league_code, entry_index, c.slug AS league_name,
+           CASE WHEN regexp_matches(substr(json_extract_string(j, '$.season.startDate'), 1, 4), '^[0-9]{4}$')
+                THEN CAST(substr(json_extract_string(j, '$.season.startDate'), 1, 4) AS BIGINT) END AS season,
+           TRY_CAST(json_extract_string(x, '$.position') AS BIGINT) AS position,
+           TRY_CAST(json_extract_string(x, '$.team.id') AS BIGINT) AS team_id,
+           json_extract_string(x, '$.team.name') AS team_name,
+           TRY_CAST(json_extract_string(x, '$.playedGames') AS BIGINT) AS played_games,
+           TRY_CAST(json_extract_string(x, '$.won') AS BIGINT) AS won,
+           TRY_CAST(json_extract_string(x, '$.draw') AS BIGINT) AS draw,
+           TRY_CAST(json_extract_string(x, '$.lost') AS BIGINT) AS lost,
+           TRY_CAST(json_extract_string(x, '$.points') AS BIGINT) AS points,
+           TRY_CAST(json_extract_string(x, '$.goalsFor') AS BIGINT) AS goals_for,
+           TRY_CAST(json_extract_string(x, '$.goalsAgainst') AS BIGINT) AS goals_against,
+           TRY_CAST(json_extract_string(x, '$.goalDifference') AS BIGINT) AS goal_difference,
+           json_extract_string(x, '$.team.crest') AS team_crest_url
+    FROM sd_entries LEFT JOIN competitions c ON c.code = sd_entries.league_code
 )
-SELECT e.league_code, c.slug AS league_name,
-       CASE WHEN regexp_matches(substr(json_extract_string(j, '$.season.startDate'), 1, 4), '^[0-9]{4}$')
-            THEN CAST(substr(json_extract_string(j, '$.season.startDate'), 1, 4) AS BIGINT) END AS season,
-       TRY_CAST(json_extract_string(x, '$.position') AS BIGINT) AS position,
-       TRY_CAST(json_extract_string(x, '$.team.id') AS BIGINT) AS team_id,
-       json_extract_string(x, '$.team.name') AS team_name,
-       TRY_CAST(json_extract_string(x, '$.playedGames') AS BIGINT) AS played_games,
-       TRY_CAST(json_extract_string(x, '$.won') AS BIGINT) AS won,
-       TRY_CAST(json_extract_string(x, '$.draw') AS BIGINT) AS draw,
-       TRY_CAST(json_extract_string(x, '$.lost') AS BIGINT) AS lost,
-       TRY_CAST(json_extract_string(x, '$.points') AS BIGINT) AS points,
-       TRY_CAST(json_extract_string(x, '$.goalsFor') AS BIGINT) AS goals_for,
-       TRY_CAST(json_extract_string(x, '$.goalsAgainst') AS BIGINT) AS goals_against,
-       TRY_CAST(json_extract_string(x, '$.goalDifference') AS BIGINT) AS goal_difference,
-       json_extract_string(x, '$.team.crest') AS team_crest_url
-FROM e LEFT JOIN competitions c ON c.code = e.league_code
+"""
+
+RAW_STANDINGS_SQL = "WITH " + CURRENT_STANDINGS_CTES + """
+SELECT league_code, league_name, season, position, team_id, team_name, played_games, won, draw, lost, points,
+       goals_for, goals_against, goal_difference, team_crest_url
+FROM current_standings
 """
 
 _CURRENT_SCORERS_CTE = r"""
