@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.reference import assert_same_rows
+from tests.duckdb_compare import assert_same_rows
 from touchline.operators import audit, fixtures, form, league, standings, venue
 from touchline.plans import queries as q
 
@@ -45,6 +45,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_matches_duckdb_sql(spark, data_root, folder, query, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(query(spark, data_dir), data_dir, sql) >= 0

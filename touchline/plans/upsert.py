@@ -64,7 +64,7 @@ class FixtureStateTable:
         return None if version is None else self.spark.read.parquet(f"{self.table_dir}/{version}")
 
     def merge(self, batch: str, rows: DataFrame) -> None:
-        """Merges one batch and commits it with a single atomic pointer write."""
+        """Merges one batch and commits it with one new commit marker."""
         log = self._log()
         if batch in log["batches"]:
             return
