@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.duckdb_compare import assert_same_rows
-from touchline.operators import audit, fixtures, form, league, standings, venue
+from touchline.operators import audit, fixtures, form, history, league, standings, venue
 from touchline.plans import queries as q
 
 CASES = [
@@ -18,6 +18,7 @@ CASES = [
     (q.team_name_variants, audit.TEAM_NAME_VARIANTS_SQL),
     (q.venue_stats_fanout, audit.VENUE_STATS_FANOUT_SQL),
     (q.standings_reconciliation, league.STANDINGS_RECONCILIATION_SQL),
+    (q.standings_as_of_kickoff, history.STANDINGS_AS_OF_KICKOFF_SQL),
     (q.stage_fixtures, fixtures.STAGE_FIXTURES_SQL),
     (q.finished_fixtures, fixtures.FINISHED_FIXTURES_SQL),
     (q.upcoming_fixtures, fixtures.UPCOMING_FIXTURES_SQL),

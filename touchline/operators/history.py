@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import kickoff_instant, utc_day
 from touchline.operators.audit import distinct_fetches
+from touchline.operators import fixtures as fx
+from touchline.operators import standings as st
 from touchline.operators.league import league_fixtures
 
 HISTORY_COLUMNS = [
@@ -183,3 +185,39 @@ def standings_staleness(fixtures: DataFrame, competitions: DataFrame, usable_doc
     )
     lag = (F.unix_micros("latest_result_kickoff") - F.unix_micros("latest_standings_fetched_at")) / 3_600_000_000
     return out.withColumn("stale_hours", lag.cast("double"))
+
+
+# DuckDB SQL over the landed tables stating what the as-of standings hold.
+STANDINGS_AS_OF_KICKOFF_SQL = fx.CURRENT_FIXTURES_CTE + ", " + st.CURRENT_STANDINGS_CTES + r"""
+, usable AS (SELECT doc_id, league_code, fetched_at, j, ti FROM sd_total WHERE ti IS NOT NULL),
+hist AS (
+    SELECT u.doc_id, r.i AS entry_index,
+           TRY_CAST(json_extract_string(u.j, '$.standings[' || u.ti || '].table[' || r.i || '].team.id') AS BIGINT)
+               AS team_id,
+           TRY_CAST(json_extract_string(u.j, '$.standings[' || u.ti || '].table[' || r.i || '].position') AS BIGINT)
+               AS position,
+           TRY_CAST(json_extract_string(u.j, '$.standings[' || u.ti || '].table[' || r.i || '].points') AS BIGINT)
+               AS points
+    FROM usable u,
+         range(CAST(coalesce(json_array_length(u.j, '$.standings[' || u.ti || '].table'), 0) AS BIGINT)) r(i)
+), entry AS (
+    SELECT doc_id, team_id, arg_min(position, entry_index) AS position, arg_min(points, entry_index) AS points
+    FROM hist WHERE team_id IS NOT NULL GROUP BY ALL
+), games AS (
+    SELECT fixture_id, league_code, home_team_id, away_team_id, TRY_CAST(date AS TIMESTAMPTZ) AS kickoff FROM raw
+    WHERE regexp_matches(date, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$')
+      AND league_code IN (SELECT code FROM competitions WHERE kind = 'LEAGUE')
+), picked AS (
+    SELECT g.*, (
+        SELECT u.doc_id FROM usable u WHERE u.league_code = g.league_code AND u.fetched_at < g.kickoff
+        ORDER BY u.fetched_at DESC, u.doc_id DESC LIMIT 1
+    ) AS doc_id
+    FROM games g
+)
+SELECT a.fixture_id, a.doc_id AS standings_doc_id, u.fetched_at AS standings_fetched_at,
+       h.position AS home_position, h.points AS home_points, w.position AS away_position, w.points AS away_points
+FROM picked a
+LEFT JOIN usable u ON u.doc_id = a.doc_id
+LEFT JOIN entry h ON h.doc_id = a.doc_id AND h.team_id = a.home_team_id
+LEFT JOIN entry w ON w.doc_id = a.doc_id AND w.team_id = a.away_team_id
+"""
