@@ -168,6 +168,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 122 declared checks over the nine models built from the landed tables."""
     m = _shared(spark, data_dir)
+    team_mart = _written(m.team_performance, spark, "team_performance")
     models = {
         "stage_fixtures": m.stage_fixtures,
         "stage_standings": m.stage_standings,
@@ -175,9 +176,9 @@ def run_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "home_venue_stats": m.home_venue_stats,
         "away_venue_stats": m.away_venue_stats,
         "recent_matches_by_venue": m.recent_by_venue,
-        "team_performance": m.team_performance,
+        "team_performance": team_mart,
         "player_performance": m.player_performance,
-        "fixture_previews": m.fixture_previews(),
+        "fixture_previews": m.fixture_previews(team_mart),
     }
     out = storage.new_run_dir(spark, "run_data_checks")
     try:
