@@ -156,11 +156,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = placed.join(rekeyed(split, "key"), "key", "left_semi")
-    piece = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / PIECE)).alias("piece")
-    order = Window.partitionBy("key", "piece").orderBy("after", "doc_id")
+    # One new key for bucket and piece: on the bucket's key, the window would stay where the join left its rows.
+    piece = F.xxhash64("key", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / PIECE))).alias("piece")
+    order = Window.partitionBy("piece").orderBy("after", "doc_id")
     before = [F.struct(F.lag("doc_id", k).over(order).alias("a"), F.lag("component", k).over(order).alias("c"))
               for k in range(1, NEIGHBOURS + 1)]
-    near = placed.select("key", "doc_id", "component", "after", piece)
+    near = placed.select("doc_id", "component", "after", piece)
     near = near.select("doc_id", "component", F.array(*before).alias("before"))
     near = near.select(F.col("doc_id").alias("b"), "component", F.explode("before").alias("x"))
     more = near.where("x.a is not null and x.c != component").select(
