@@ -22,12 +22,17 @@ NEAR_WORDS = (10, 100)
 """Lines of so many words also count as the same with one other word; others only if equal."""
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """(place, words): place is (doc_id, line_no) with lines numbered from 0; words are in lower case."""
+def lines_of(docs: DataFrame, places: DataFrame | None = None) -> DataFrame:
+    """(place, words): place is (doc_id, line_no) with lines numbered from 0; words are in lower case.
+
+    On request only the lines of some places.
+    """
     lines = docs.where("text is not null").select(
         F.col("doc_id").cast("long"), F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
-    words = F.split(F.trim(F.translate("line", "\t\r", "  ")), " ")
-    return lines.select(F.struct("doc_id", "line_no").alias("place"), words.alias("words")).where(F.size("words") >= LEAST_WORDS)
+    lines = lines.select(F.struct("doc_id", "line_no").alias("place"), "line")
+    lines = lines if places is None else lines.join(places, "place", "left_semi")
+    words = F.split(F.btrim("line", F.lit(" \t\r")), " ")
+    return lines.select("place", words.alias("words")).where(F.size("words") >= LEAST_WORDS)
 
 
 def _halves() -> Column:
@@ -66,7 +71,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     halves = firsts.where("halves is not null").select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
     near = written(halves.join(rekeyed(shared, "half"), "half", "left_semi").select(F.col("first").alias("place")).distinct(), "lines")
-    near = written(lines_of(docs).join(near, "place", "left_semi").dropDuplicates(["place"]), "lines")
+    near = written(lines_of(docs, near).dropDuplicates(["place"]), "lines")
 
     # Variants with a word deleted, by the length of the line; position 0 is the whole line, one word shorter than others.
     n = F.size("words")
