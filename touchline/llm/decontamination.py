@@ -30,7 +30,7 @@ ITEMS = 1_000
 """Items that are looked for in one pass over the documents."""
 STRIDE = 32
 """A passage is two strides long, and one starts at each stride."""
-COSINE, COMMON, ANSWER = 0.2, 0.7, 0.5
+COSINE, COMMON, ANSWER = 0.25, 0.7, 0.5
 """Least cosine of a candidate; least shares of the item's words, and of its last quarter, in common order."""
 
 
@@ -130,21 +130,22 @@ def find_items(text: str | None, items: Items) -> dict[int, tuple[float, float]]
     starts = np.arange(0, len(words), STRIDE)
     both = lambda x: x + np.append(x[1:], np.zeros_like(x[:1]), axis=0)
     total = both(np.add.reduceat(weights**2, starts))
-    # Repeated words add up in a vector, so that the bound takes in their number.
     shared = both(np.add.reduceat(np.where(features >= 0, weights**2, 0), starts))
     found: dict[int, tuple[float, float]] = {}
-    for k in np.flatnonzero(shared >= COSINE**2 * total):
-        part = slice(starts[k], starts[k] + 2 * STRIDE)
-        inside = features[part] >= 0
-        at = weights[part][inside] @ items.space[features[part][inside]]
-        cosines = items.latent @ at / np.sqrt(total[k])
-        for item in np.flatnonzero(cosines >= COSINE):
-            own = items.words[item]
-            around = words[max(0, starts[k] - STRIDE): starts[k] + 2 * STRIDE + len(own)]
-            share = common_words(own, around) / len(own)
-            end = own[-max(1, len(own) // 4):]
-            if share >= COMMON and common_words(end, around) >= ANSWER * len(end):
-                found[item] = max(found.get(item, (0.0, 0.0)), (share, min(1.0, float(cosines[item]))))
+    if not (shared >= COSINE**2 * total).any():
+        return found
+    inside = np.flatnonzero(features >= 0)
+    stretches, first = np.unique(inside // STRIDE, return_index=True)
+    projected = np.zeros((len(starts), items.space.shape[1]), np.float32)
+    projected[stretches] = np.add.reduceat(items.space[features[inside]] * weights[inside, None].astype(np.float32), first)
+    cosines = both(projected) @ items.latent.T / np.sqrt(total)[:, None]
+    for k, item in zip(*np.nonzero(cosines >= COSINE)):
+        own = items.words[item]
+        around = words[max(0, starts[k] - STRIDE): starts[k] + 2 * STRIDE + len(own)]
+        share = common_words(own, around) / len(own)
+        end = own[-max(1, len(own) // 4):]
+        if share >= COMMON and common_words(end, around) >= ANSWER * len(end):
+            found[item] = max(found.get(item, (0.0, 0.0)), (share, min(1.0, float(cosines[k, item]))))
     return found
 
 
@@ -177,8 +178,8 @@ def _pass(texts: DataFrame, pending: list[tuple[int, np.ndarray]], idf: np.ndarr
     if not pending:
         return spark.createDataFrame([], schema)
     items = Items([i for i, _ in pending], [w for _, w in pending], idf)
-    items.space = latent_space(items, spark)
-    items.latent = np.array([items.vector(w) for w in items.words]) @ items.space
+    items.space = latent_space(items, spark).astype(np.float32)
+    items.latent = np.array([items.vector(w) for w in items.words]).astype(np.float32) @ items.space
     held = spark.sparkContext.broadcast(items)
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
