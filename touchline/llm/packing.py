@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from touchline.llm.workspace import map_batches
 
 KNOWN_WORDS = 700_000
-"""Words whose ids a process remembers at a time; a bound on memory, without effect on results."""
+"""Words whose ids a process remembers, the first that it meets; a bound on memory, without effect on results."""
 
 
 PLAIN_WORD = re.compile("([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,]?)")
@@ -70,18 +70,18 @@ class WordIds:
             else:
                 odd.append(word)
         plain = {p for p, _ in parts.values()}
-        new = list(plain.difference(self.known))
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list(plain)
+        ids = {p: self.known[p] for p in plain if p in self.known}
+        new = list(plain.difference(ids))
         runs, each = [" ".join(new[i: i + 200]) for i in range(0, len(new), 200)], iter(new)
         for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False):
-            ids, start = e.ids, 0
-            for end, i in enumerate(ids, 1):
+            found, start = e.ids, 0
+            for end, i in enumerate(found, 1):
                 if i in self.last:
-                    self.known[next(each)] = struct.pack(f"<{end - start}I", *ids[start:end])
+                    ids[next(each)] = struct.pack(f"<{end - start}I", *found[start:end])
                     start = end
+        self.known.update((word, ids[word]) for word in new[: max(0, KNOWN_WORDS - len(self.known))])
         found = dict(zip(odd, self._ids(odd)))
-        found.update((word, self.known[p] + self.signs[sign]) for word, (p, sign) in parts.items())
+        found.update((word, ids[p] + self.signs[sign]) for word, (p, sign) in parts.items())
         return found
 
 
