@@ -85,3 +85,12 @@ def test_scorers_without_array_are_unusable(spark):
     ])
     reasons = {r.doc_id: r.reason for r in documents.scorer_documents(docs).collect()}
     assert reasons == {1: "no_scorers", 2: "no_scorers", 3: None}
+
+
+def test_text_beside_the_json_value_makes_a_body_malformed(spark, scratch_dir):
+    good = standings_body("PL", [standing_entry(1, 1, 6, 3, 1, 2, 10, 7, 5)])
+    bodies = [good, good + " trailing", good + '{"b":2}', good + "}", good + ',"x":1', "", None, f"  {good}\n"]
+    docs = [doc(k, "PL", "2025-10-10T07:00:00Z", body) for k, body in enumerate(bodies)]
+    rows = documents.standing_documents(spark.createDataFrame(docs, FEED_DOCUMENT_SCHEMA)).collect()
+    assert {r.doc_id for r in rows if r.reason is None} == {0, 7}
+    assert {r.reason for r in rows if r.doc_id not in (0, 7)} == {"malformed_json"}

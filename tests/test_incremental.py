@@ -156,3 +156,10 @@ def test_history_append_is_idempotent(spark, history_landing, tmp_path):
     distinct = feed.select("id", "fetched_at").distinct().count()
     assert rows.count() == distinct
     assert rows.select("fixture_id", "fetched_at").distinct().count() == distinct
+
+
+def test_streams_read_a_feed_of_part_files(spark, worked_example, scratch_dir):
+    feed = spark.read.parquet(f"{worked_example}/match_feed.parquet")
+    feed.repartition(3).write.parquet(f"{scratch_dir}/match_feed.parquet")
+    rows = q.stream_fixture_state(spark, scratch_dir).select("fixture_id").collect()
+    assert sorted(r.fixture_id for r in rows) == list(range(1, 14))

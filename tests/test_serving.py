@@ -47,3 +47,16 @@ def test_team_name_with_apostrophe(spark):
             mart = mart.withColumn(c, mart.points * 0)
     rows = serving.team_summary(mart, "Newell's Old Boys").collect()
     assert [r.team_name for r in rows] == ["Newell's Old Boys"]
+
+
+def test_with_ordinal_keeps_every_row_of_a_wide_table(spark):
+    df = spark.range(0, 300_000).selectExpr("id", "(id * 7919) % 300000 AS k", "repeat('x', int(id % 90)) AS wide", "id % 7 AS more")
+    rows = with_ordinal(df, ["k"]).selectExpr("count(*) n", "count(distinct ordinal) d", "min(ordinal) low", "max(ordinal) high",
+                                              "sum(int(ordinal != k + 1)) wrong").first()
+    assert tuple(rows) == (300_000, 300_000, 1, 300_000, 0)
+
+
+def test_team_schedule_lists_both_venues_in_date_order(spark, worked_example):
+    rows = q.team_schedule(spark, worked_example, "Team 1").collect()
+    assert [r.ordinal for r in rows] == [1, 2]
+    assert [r.fixture_id for r in rows] == [9, 11]

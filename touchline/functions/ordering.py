@@ -4,8 +4,8 @@
 `with_ordinal` instead range-partitions the sort across tasks, counts rows
 per sorted partition (one small row per partition), turns the counts into
 offsets, and numbers each row as its partition's offset plus its place in
-the partition. Both branches read the same sorted exchange, which Spark
-computes once and reuses.
+the partition. The sorted rows are written once and both branches read that
+copy, so the counts and the rows always come from the same partitions.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.plans.storage import new_run_dir
+
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -29,6 +31,9 @@ def with_ordinal(df: DataFrame, order: Sequence[Column | str], name: str = "ordi
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
     )
+    path = new_run_dir(df.sparkSession, "with_ordinal")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_pid",

@@ -472,41 +472,46 @@ def upsert_fixture_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.ingest_by_fetch_day(spark, landing.match_feed(spark, data_dir), f"{out}/fixture_state")
 
 
-def resume_match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_match_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Restartable fetch-day ingestion: a run resumes from the batches its
     table log records as committed. Returns the table after the last day."""
-    out = storage.new_run_dir(spark, "resume_match_ingest")
+    out = run_dir or storage.new_run_dir(spark, "resume_match_ingest")
     return upsert.ingest_by_fetch_day(spark, landing.match_feed(spark, data_dir), f"{out}/fixture_state")
 
 
-def stream_fixture_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def _feed_files(data_dir: str) -> str:
+    """A pattern that a stream accepts both for one file and for a folder of part files."""
+    return f"{landing.table_path(data_dir, 'match_feed')[:-1]}[t]"
+
+
+def stream_fixture_state(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streams the match feed into a continuously upserted match-state table."""
-    out = storage.new_run_dir(spark, "stream_fixture_state")
-    return feed_streams.stream_fixture_state(spark, data_dir, out, "match_feed.parquet").select(
+    out = run_dir or storage.new_run_dir(spark, "stream_fixture_state")
+    return feed_streams.stream_fixture_state(spark, _feed_files(data_dir), out).select(
         *upsert.STATE_COLUMNS
     )
 
 
-def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_team_form(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streams the match feed into continuously upserted team form strings."""
-    out = storage.new_run_dir(spark, "stream_team_form")
-    return feed_streams.stream_team_form(spark, data_dir, out, "match_feed.parquet").select(
+    out = run_dir or storage.new_run_dir(spark, "stream_team_form")
+    return feed_streams.stream_team_form(spark, _feed_files(data_dir), out).select(
         "team_id", "team_form", "team_form_home", "team_form_away"
     )
 
 
-def stream_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_league_table(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streams the match feed into continuously recomputed league tables."""
-    out = storage.new_run_dir(spark, "stream_league_table")
+    out = run_dir or storage.new_run_dir(spark, "stream_league_table")
     return feed_streams.stream_league_table(
-        spark, data_dir, landing.competitions(spark, data_dir), out, "match_feed.parquet"
+        spark, _feed_files(data_dir), landing.competitions(spark, data_dir), out
     )
 
 
-def stream_fetch_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_volume(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streams the match feed into row and match counts per competition and fetch day."""
-    out = storage.new_run_dir(spark, "stream_fetch_volume")
-    return feed_streams.stream_fetch_volume(spark, data_dir, out, "match_feed.parquet").select(
+    out = run_dir or storage.new_run_dir(spark, "stream_fetch_volume")
+    return feed_streams.stream_fetch_volume(spark, _feed_files(data_dir), out).select(
         "league_code", "fetch_date", "rows", "matches"
     )
 

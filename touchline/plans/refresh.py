@@ -255,16 +255,17 @@ def append_feed_history(spark: SparkSession, feed: DataFrame, table_dir: str) ->
     bounded by the calendar) and each file is sorted by league_code, so
     Parquet statistics let readers skip other leagues' row groups without a
     folder per (league, day). New rows are found with an anti-join on
-    (fetch_date, league_code, fixture_id, fetched_at); the partition column in
-    the key lets Spark prune the history it reads to the days the batch
-    touches.
+    (fetch_date, league_code, fixture_id, fetched_at), which reads only the days
+    between the batch's first and last.
     """
     batch = history.feed_history(feed)
     if storage.exists(spark, table_dir):
         existing = spark.read.parquet(table_dir).select("fetch_date", "league_code", "fixture_id", "fetched_at")
+        days = batch.agg(F.min("fetch_date").alias("first"), F.max("fetch_date").alias("last")).first()
+        existing = existing.where(F.col("fetch_date").between(F.lit(days["first"]), F.lit(days["last"])))
         batch = batch.join(existing, ["fetch_date", "league_code", "fixture_id", "fetched_at"], "left_anti")
     (
-        batch.repartition("fetch_date")
+        batch.repartitionByRange("fetch_date", "league_code", "fixture_id")
         .sortWithinPartitions("league_code", "fixture_id", "fetched_at")
         .write.mode("append")
         .partitionBy("fetch_date")

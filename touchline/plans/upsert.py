@@ -14,10 +14,11 @@ place whole) that names the version and every batch merged so far. So:
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import utc_day
@@ -76,6 +77,11 @@ class FixtureStateTable:
         storage.commit(self.spark, self.table_dir, json.dumps(log))
 
 
+def _midnight(day: dt.date) -> Column:
+    """The start of a UTC day; a literal, so that Parquet statistics let a scan skip other days."""
+    return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+
+
 def ingest_by_fetch_day(
     spark: SparkSession,
     feed: DataFrame,
@@ -91,14 +97,13 @@ def ingest_by_fetch_day(
     """
     table = FixtureStateTable(spark, table_dir)
     done = set(table.committed_batches())
-    day = utc_day(F.col("fetched_at"))
     for d in fetch_days(feed):
         key = d.isoformat()
         if key in done:
             continue
         if before_batch is not None:
             before_batch(key)
-        table.merge(key, feed.where(day == F.lit(d)))
+        table.merge(key, feed.where((F.col("fetched_at") >= _midnight(d)) & (F.col("fetched_at") < _midnight(d + dt.timedelta(days=1)))))
     out = table.read()
     if out is None:
         return spark.createDataFrame([], fx.current_fixtures(feed).select(*STATE_COLUMNS).schema)

@@ -46,10 +46,21 @@ def _parsed(docs: DataFrame) -> DataFrame:
     return _evaluated_once(
         spread,
         [F.col(c) for c in docs.columns]
-        + [F.when(F.col("http_status") == HTTP_OK, F.try_parse_json("body")).alias("doc")],
+        + [F.when(F.col("http_status") == HTTP_OK, _one_json_value(F.col("body"))).alias("doc")],
     )
 
 
+def _one_json_value(body: Column) -> Column:
+    """The body as VARIANT, or NULL unless it is exactly one JSON value.
+
+    The parser stops after the first value. Inside an object with a known end,
+    text after the value makes the object malformed or adds keys to it.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"doc":'), body, F.lit(',"end":1}')))
+    members = F.try_variant_get(whole, "$", "map<string,variant>")
+    return F.when(F.size(members) == 2, F.try_variant_get(whole, "$.doc", "variant"))
+
+
 def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     expr = None
     for cond, reason in checks:
