@@ -44,16 +44,8 @@ def test_word_hashes_do_not_depend_on_place():
     assert len(wordhash.word_hashes(long)) == 500_000 and len(set(wordhash.word_hashes(long).tolist())) == 1
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    rng = random.Random(1)
-    texts = [None, "", "  ", "one", "One", "a b", "A  b"]
-    for _ in range(25):
-        words = sentence(rng, 60).split()
-        for edits in (0, 0, 1, 3, 6, 9):
-            copy = list(words)
-            for at in rng.sample(range(60), edits):
-                copy[at] = "zz" + str(rng.random())
-            texts.append(" ".join(copy))
+def pair_sets_and_groups(texts):
+    """Each text's set of word pairs, and the least text that it reaches over links of four fifths."""
     sets = []
     for t in texts:
         w = (t or "").lower().split()
@@ -64,13 +56,50 @@ def test_near_duplicates_equal_brute_force(spark):
         for a in range(len(texts)):
             for b in range(a):
                 if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+                    least, most = sorted((root[a], root[b]))
+                    root = [least if r == most else r for r in root]
+    return sets, root
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    rng = random.Random(1)
+    texts = [None, "", "  ", "one", "One", "a b", "A  b"]
+    for _ in range(25):
+        words = sentence(rng, 60).split()
+        for edits in (0, 0, 1, 3, 6, 9):
+            copy = list(words)
+            for at in rng.sample(range(60), edits):
+                copy[at] = "zz" + str(rng.random())
+            texts.append(" ".join(copy))
+    sets, root = pair_sets_and_groups(texts)
     rows = near_dedup.near_duplicates(documents(spark, texts), 2, 80).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in rows} == {
         (k, len(s), root[k], root[k] == k) for k, s in enumerate(sets)}
     assert near_dedup.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_a_large_group_of_loosely_linked_copies_keeps_every_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 10_000)
+    rng = random.Random(5)
+    texts = [sentence(rng, 60)]
+    for _ in range(150):  # copies of copies drift away from the first text
+        words = rng.choice(texts).split()
+        for at in rng.sample(range(60), 4):
+            words[at] = "zz" + str(rng.random())
+        texts.append(" ".join(words))
+    _, root = pair_sets_and_groups(texts)
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(documents(spark, texts), 2, 80).collect()}
+    assert found == dict(enumerate(root))
+
+
+def test_shared_counts_equal_set_intersections():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 300, n)) for n in (1, 50, 200, 400, 3)]
+    found = near_dedup.shared_counts(sets, np.array([1, 3]), portion=7)
+    for row, i in zip(found, (1, 3)):
+        assert all(row[j] == len(np.intersect1d(sets[i], sets[j])) for j in range(len(sets)) if j != i)
+
+
 def test_registers_of_a_union_are_the_larger_ones():
     a, b = wordhash.word_hashes("a b c d e"), wordhash.word_hashes("d e f g")
     both = near_dedup.registers(np.union1d(a, b))

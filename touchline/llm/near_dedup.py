@@ -7,8 +7,9 @@ and documents that agree in a band are candidates. Their similarity is then esti
 from all registers and their sizes, and what may reach the threshold is confirmed on the full sets.
 
 Equal sets are one node from the start. A band's bucket may hold a third of all documents, so pairs
-are never listed in full: each member meets the bucket's least member, and then, where a bucket still
-spans several components, its nearest neighbours in the order of another band.
+are never listed in full: each member meets the bucket's least member. Where a bucket still spans several
+components, the members outside its largest one are compared with all others on their full sets, in
+blocks of bounded size, so no link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
@@ -30,9 +31,8 @@ BANDS, ROWS = 20, 4
 """A pair of similarity 0.8 agrees in at least one of 20 bands of 4 registers with probability 0.99997."""
 STEP, TOP, RATE = 1.001, 65_534, 20.0
 """The registers' scale: its base, the largest value, and the rate of the exponential distribution."""
-NEIGHBOURS = 6
-PIECE = 500
-"""Members of a bucket that are put in order together; larger buckets are dealt out at random."""
+BLOCK, LEAST_WEIGHT = 500_000, 250
+"""Shingles of a block of documents that are compared together; a document counts as so many at least."""
 
 
 @functools.lru_cache(maxsize=1)
@@ -109,18 +109,78 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int,
     sized = sized.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
     pairs = written(map_batches(sized, likely, "a long, b long"), "near-dedup")
 
+    sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), width)
+    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
+    both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b")
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    return both.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+
+
+def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(doc_id, set) of the documents whose ids are in `wanted`."""
+
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_hashes(t.as_py(), width).view(np.int64) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "set"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    sets = written(map_batches(texts, full, "doc_id long, set array<long>"), "near-dedup")
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
-    both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.distinct(), "doc_id", "left_semi")
+    return written(map_batches(texts, full, "doc_id long, set array<long>"), "near-dedup")
+
+
+def shared_counts(sets: list[np.ndarray], rows: np.ndarray, portion: int = 4096) -> np.ndarray:
+    """How many elements each set of `rows` shares with each other set, by matrix products over some elements at a time."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times > 1
+    owner, element = owner[common[element]], (np.cumsum(common) - 1)[element[common[element]]]
+    order = np.argsort(element, kind="stable")
+    owner, element = owner[order], element[order]
+    shared = np.zeros((len(rows), len(sets)))
+    for start in range(0, int(common.sum()), portion):
+        low, high = np.searchsorted(element, [start, start + portion])
+        holds = np.zeros((len(sets), min(portion, int(common.sum()) - start)), np.float32)
+        holds[owner[low:high], element[low:high] - start] = 1
+        shared += holds[rows] @ holds.T
+    return shared
+
+
+def _links_across(placed: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between the components that a bucket still holds; one for each document and other component.
+
+    `placed` has key, doc_id and component. Members outside a bucket's largest component are its strays. Strays
+    and members are dealt out to blocks, and each pair of blocks is a group of its own.
+    """
+    placed = placed.join(nodes.select("doc_id", F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")), "doc_id")
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+    main = F.max(F.struct("n", "component", "weight"))
+    buckets = parts.groupBy("key").agg(main.alias("main"), F.sum("weight").alias("all"), F.count("*").alias("parts")).where("parts > 1")
+    blocks = lambda weight: F.ceil(weight / BLOCK).cast("int")
+    buckets = buckets.select("key", F.col("main.component").alias("main"), blocks(F.col("all")).alias("blocks"),
+                             blocks(F.col("all") - F.col("main.weight")).alias("stray_blocks"))
+    placed = written(placed.join(rekeyed(buckets, "key"), "key"), "near-dedup")
+
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    members = placed.select("*", own("blocks").alias("block"), every("stray_blocks").alias("stray_block"), F.lit(False).alias("stray"))
+    strays = placed.where("component != main").select(
+        "*", every("blocks").alias("block"), own("stray_blocks").alias("stray_block"), F.lit(True).alias("stray"))
+    group = F.xxhash64("key", "block", "stray_block").alias("group")
+    dealt = members.unionByName(strays).select(group, "doc_id", "component", "stray")
+    dealt = dealt.join(_full_sets(docs, placed.select("doc_id"), width), "doc_id")
+
+    def compared(table: pa.Table) -> pa.Table:
+        ids, component, stray = (table[c].to_numpy() for c in ("doc_id", "component", "stray"))
+        sets = [s.values.to_numpy() for s in table["set"]]
+        rows, size = np.flatnonzero(stray), np.array([len(s) for s in sets])
+        shared = shared_counts(sets, rows)
+        linked = 100 * shared >= percent * (size[rows, None] + size[None, :] - shared)
+        found = {}
+        for i, j in zip(*np.nonzero(linked & (component[rows, None] != component[None, :]))):
+            found[ids[rows[i]], component[j]] = ids[j]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array(found.values(), pa.int64())})
+
+    return dealt.groupBy("group").applyInArrow(compared, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -140,10 +200,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes = written(base.join(members.where("doc_id = node").select("doc_id").distinct(), "doc_id", "left_semi")
                     .dropDuplicates(["doc_id"]), "near-dedup")
 
-    banded = nodes.select("doc_id", "bands", F.posexplode("bands").alias("band", "value"))
+    banded = nodes.select("doc_id", F.posexplode("bands").alias("band", "value"))
     key = F.xxhash64("band", "value").alias("key")
-    after = F.element_at("bands", (F.col("band") + 1) % BANDS + 1).alias("after")
-    entries = banded.select(key, "doc_id", after)
+    entries = banded.select(key, "doc_id")
     heads = entries.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("size")).where("size > 1")
     entries = written(entries.join(rekeyed(heads, "key"), "key"), "near-dedup")
 
@@ -151,23 +210,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = written(_confirmed(pairs, nodes, docs, width, percent), "near-dedup")
     found = connected_components(links)
 
-    # Buckets that still span several components: each member meets its neighbours in another order.
-    placed = entries.where("size > 2").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    placed = entries.where("size > 2").select("key", "doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(rekeyed(split, "key"), "key", "left_semi")
-    # One new key for bucket and piece: on the bucket's key, the window would stay where the join left its rows.
-    piece = F.xxhash64("key", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / PIECE))).alias("piece")
-    order = Window.partitionBy("piece").orderBy("after", "doc_id")
-    before = [F.struct(F.lag("doc_id", k).over(order).alias("a"), F.lag("component", k).over(order).alias("c"))
-              for k in range(1, NEIGHBOURS + 1)]
-    near = placed.select("doc_id", "component", "after", piece)
-    near = near.select("doc_id", "component", F.array(*before).alias("before"))
-    near = near.select(F.col("doc_id").alias("b"), "component", F.explode("before").alias("x"))
-    more = near.where("x.a is not null and x.c != component").select(
-        F.least("x.a", "b").alias("a"), F.greatest("x.a", "b").alias("b")).distinct()
-    more = more.join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(_confirmed(more, nodes, docs, width, percent))
+    links = links.unionByName(_links_across(placed, nodes, docs, width, percent))
     found = connected_components(links.unionByName(members.select(F.col("node").alias("a"), F.col("doc_id").alias("b"))))
 
     joined = base.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
