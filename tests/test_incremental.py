@@ -70,7 +70,7 @@ def test_resume_after_stops_equals_uninterrupted(spark, history_landing, tmp_pat
         with pytest.raises(Stop):
             upsert.ingest_by_fetch_day(spark, feed, table_dir, before_batch=stop_at(batch))
     table = upsert.FixtureStateTable(spark, table_dir)
-    committed = table.committed_batches()
+    committed = list(table.committed_batches())
     assert committed == sorted(committed) and len(committed) == 1 + 2 + 1
     final = upsert.ingest_by_fetch_day(spark, feed, table_dir)
     expected = sorted_rows(fx.current_fixtures(feed), upsert.STATE_COLUMNS)
@@ -82,13 +82,23 @@ def test_half_written_batch_leaves_no_trace(spark, history_landing, tmp_path):
     feed = q.landing.match_feed(spark, history_landing)
     table_dir = str(tmp_path / "state")
     table = upsert.FixtureStateTable(spark, table_dir)
-    days = upsert.fetch_days(feed)
+    days = list(upsert.fetch_days(feed))
     table.merge(days[0].isoformat(), feed.where("fetched_at < '2025-08-02'"))
     before = sorted_rows(table.read(), upsert.STATE_COLUMNS)
     # A stop between writing a version and committing it: the version is written, the log is not.
     upsert.merge_rows(table.read(), feed).write.parquet(f"{table_dir}/v-orphan")
     assert sorted_rows(table.read(), upsert.STATE_COLUMNS) == before
-    assert table.committed_batches() == [days[0].isoformat()]
+    assert list(table.committed_batches()) == [days[0].isoformat()]
+
+
+def test_rows_that_land_late_for_a_committed_day_are_merged(spark, history_landing, tmp_path):
+    feed, table_dir = q.landing.match_feed(spark, history_landing), str(tmp_path / "state")
+    upsert.ingest_by_fetch_day(spark, feed.where("id != 103 and fetched_at < '2025-08-22'"), table_dir)
+    merged = []
+    late = upsert.ingest_by_fetch_day(spark, feed.where("fetched_at < '2025-08-22'"), table_dir, before_batch=merged.append)
+    assert merged == ["2025-08-01", "2025-08-10", "2025-08-21"]
+    expected = fx.current_fixtures(feed.where("fetched_at < '2025-08-22'"))
+    assert sorted_rows(late, upsert.STATE_COLUMNS) == sorted_rows(expected, upsert.STATE_COLUMNS)
 
 
 @pytest.fixture(scope="module")
@@ -163,3 +173,25 @@ def test_streams_read_a_feed_of_part_files(spark, worked_example, scratch_dir):
     feed.repartition(3).write.parquet(f"{scratch_dir}/match_feed.parquet")
     rows = q.stream_fixture_state(spark, scratch_dir).select("fixture_id").collect()
     assert sorted(r.fixture_id for r in rows) == list(range(1, 14))
+
+
+def test_a_stop_before_the_output_loses_no_team(spark, tmp_path, monkeypatch):
+    """A match moves to other teams; the run stops before the forms are replaced, and is started again."""
+    landing = str(tmp_path / "landing")
+    first = [match_row(1, "PL", "2025-08-21T07:00:00Z", "2025-08-20T14:00:00Z", "FINISHED", 1, 2, 2, 1),
+             match_row(2, "PL", "2025-08-21T07:00:00Z", "2025-08-19T14:00:00Z", "FINISHED", 1, 2, 0, 1)]
+    moved = [match_row(1, "PL", "2025-08-22T07:00:00Z", "2025-08-20T14:00:00Z", "FINISHED", 3, 4, 2, 1)]
+    write = lambda rows: spark.createDataFrame(rows, MATCH_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    write(first)
+    streams.stream_team_form(spark, landing, str(tmp_path / "out"))
+    write(moved)
+
+    def stop(*args):
+        raise Stop
+
+    with monkeypatch.context() as patched:
+        patched.setattr(streams, "replace_groups", stop)
+        with pytest.raises(Exception, match="Stop"):
+            streams.stream_team_form(spark, landing, str(tmp_path / "out"))
+    forms = streams.stream_team_form(spark, landing, str(tmp_path / "out"))
+    assert sorted_rows(forms, ["team_id", "team_form"]) == [(1, "L"), (2, "W"), (3, "W"), (4, "L")]

@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import fixtures as fx
 from touchline.operators import form, marts, standings, venue
@@ -28,7 +29,7 @@ from touchline.sources import landing
 class Models:
     """Lazily built models over four landed tables.
 
-    `leagues` restricts the match feed to requested competition codes; None
+    `leagues` restricts all three feeds to requested competition codes; None
     ingests every code present.
     """
 
@@ -45,6 +46,9 @@ class Models:
         self.scorer_docs = scorer_docs
         self.competitions = competitions
         self.leagues = None if leagues is None else list(leagues)
+        if self.leagues is not None:
+            wanted = F.col("league_code").isin(self.leagues)
+            self.standing_docs, self.scorer_docs = standing_docs.where(wanted), scorer_docs.where(wanted)
 
     @classmethod
     def from_landing(cls, spark: SparkSession, data_dir: str, leagues: Iterable[str] | None = None) -> Models:

@@ -267,10 +267,12 @@ def duplicate_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validates every fetched match row, writes the invalid ones with their
-    reasons to a quarantine table in a fresh run folder, and returns it."""
+    reasons to a quarantine table in a fresh run folder, ingests the others
+    beside it, and returns the quarantine table."""
     out = storage.new_run_dir(spark, "quarantine_invalid_matches")
-    quarantine_dir = refresh.quarantine_matches(spark, landing.match_feed(spark, data_dir), out).quarantine_dir
-    return storage.read_table(spark, quarantine_dir)
+    checked = refresh.quarantine_matches(spark, landing.match_feed(spark, data_dir), out)
+    refresh.ingest_match_feed(spark, checked.valid, out)
+    return storage.read_table(spark, checked.quarantine_dir)
 
 
 def invalid_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

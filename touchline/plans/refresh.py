@@ -45,6 +45,8 @@ class DataCheckFailure(RuntimeError):
 
 @dataclass
 class Ingested:
+    """A written raw table, and the written report of its rows per league and in total."""
+
     table_dir: str
     counts: DataFrame
 
@@ -57,6 +59,10 @@ def table_dirs(out_root: str) -> dict[str, str]:
         "top_scorers": f"{root}/raw/top_scorers",
         "standings_rejects": f"{root}/raw/standings_rejects",
         "top_scorers_rejects": f"{root}/raw/top_scorers_rejects",
+        "fixtures_counts": f"{root}/raw/fixtures_counts",
+        "standings_counts": f"{root}/raw/standings_counts",
+        "top_scorers_counts": f"{root}/raw/top_scorers_counts",
+        "load_report": f"{root}/raw/load_report",
         "team_performance": f"{root}/marts/team_performance",
         "player_performance": f"{root}/marts/player_performance",
         "fixture_previews": f"{root}/marts/fixture_previews",
@@ -64,6 +70,22 @@ def table_dirs(out_root: str) -> dict[str, str]:
     }
 
 
+def read_mart(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """A table that `refresh` published, by its name in `table_dirs`; the dashboard's operators run on it."""
+    return storage.read_table(spark, table_dirs(out_root)[name])
+
+
+def _reported(counts: DataFrame, report_dir: str) -> DataFrame:
+    """`counts`, written as a report table (a row per league)."""
+    storage.replace_table(counts.coalesce(1), report_dir)
+    return storage.read_table(counts.sparkSession, report_dir)
+
+
+def _write_rejects(docs: DataFrame, table_dir: str) -> None:
+    """Writes the documents that cannot be used, with their reasons."""
+    storage.replace_table(docs.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), table_dir)
+
+
 def _requested(spark: SparkSession, competitions: DataFrame, leagues: Iterable[str] | None, kinds=None) -> DataFrame:
     if leagues is None:
         return requested_leagues(competitions, kinds)
@@ -87,7 +109,7 @@ def ingest_match_feed(
     requested = (
         feed.select("league_code").distinct() if leagues is None else leagues_frame(spark, leagues)
     )
-    return Ingested(dirs["fixtures"], ingest_counts(table, requested, "fixtures"))
+    return Ingested(dirs["fixtures"], _reported(ingest_counts(table, requested, "fixtures"), dirs["fixtures_counts"]))
 
 
 def ingest_standings_feed(
@@ -97,14 +119,14 @@ def ingest_standings_feed(
     dirs = table_dirs(out_root)
     docs = documents.standing_documents(standing_docs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        storage.replace_table(docs.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), dirs["standings_rejects"])
+        _write_rejects(docs, dirs["standings_rejects"])
         entries = documents.standing_entries(documents.latest_usable(docs), competitions)
         storage.replace_table(entries, dirs["standings"])
     finally:
         docs.unpersist()
     table = storage.read_table(spark, dirs["standings"])
     requested = standing_docs.select("league_code").distinct()
-    return Ingested(dirs["standings"], ingest_counts(table, requested, "standings"))
+    return Ingested(dirs["standings"], _reported(ingest_counts(table, requested, "standings"), dirs["standings_counts"]))
 
 
 def ingest_scorers_feed(spark: SparkSession, scorer_docs: DataFrame, out_root: str) -> Ingested:
@@ -112,15 +134,13 @@ def ingest_scorers_feed(spark: SparkSession, scorer_docs: DataFrame, out_root: s
     dirs = table_dirs(out_root)
     docs = documents.scorer_documents(scorer_docs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        storage.replace_table(
-            docs.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), dirs["top_scorers_rejects"]
-        )
+        _write_rejects(docs, dirs["top_scorers_rejects"])
         storage.replace_table(documents.scorer_entries(documents.latest_usable(docs)), dirs["top_scorers"])
     finally:
         docs.unpersist()
     table = storage.read_table(spark, dirs["top_scorers"])
     requested = scorer_docs.select("league_code").distinct()
-    return Ingested(dirs["top_scorers"], ingest_counts(table, requested, "scorers"))
+    return Ingested(dirs["top_scorers"], _reported(ingest_counts(table, requested, "scorers"), dirs["top_scorers_counts"]))
 
 
 def feed_row_counts(
@@ -165,7 +185,7 @@ def run_data_checks(models: dict[str, DataFrame], report_dir: str, fail_on_error
     if fail_on_error:
         failed = quality.failed_errors(written)
         if not failed.isEmpty():
-            names = [f"{r.model}.{r.column_name}:{r.check_name}" for r in failed.limit(20).collect()]
+            names = [f"{r.model}.{r.column_name}:{r.check_name}" for r in failed.collect()]
             raise DataCheckFailure(f"error-severity checks failed: {', '.join(names)}", report_dir)
     return written
 
@@ -182,7 +202,8 @@ def refresh(
 
     1. Stops before writing anything if a requested league has no rows in a
        feed, unless `allow_empty`.
-    2. Writes the three raw tables.
+    2. Writes the three raw tables, the report of their rows per league, and
+       the documents that could not be used.
     3. Publishes staging and intermediate models as views over them.
     4. Writes the team mart, then the fixture mart over the written team
        mart, and the player mart.
@@ -203,10 +224,13 @@ def refresh(
         counts = feed_row_counts(spark, feeds, leagues)
         empties = counts.where(F.col("empty"))
         if not allow_empty and not empties.isEmpty():
-            sample = [f"{r.feed}/{r.league_code}" for r in empties.limit(20).collect()]
-            raise EmptyFeedError(f"requested leagues without rows: {', '.join(sample)}")
+            names = [f"{r.feed}/{r.league_code}" for r in empties.collect()]
+            raise EmptyFeedError(f"requested leagues without rows: {', '.join(names)}")
         for name, df in raws.items():
             storage.replace_table(df, dirs[name])
+        _reported(counts, dirs["load_report"])
+        _write_rejects(documents.standing_documents(feeds.standing_docs), dirs["standings_rejects"])
+        _write_rejects(documents.scorer_documents(feeds.scorer_docs), dirs["top_scorers_rejects"])
     finally:
         for df in raws.values():
             df.unpersist()

@@ -93,21 +93,25 @@ def new_version_name() -> str:
     return f"v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
+def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
+    """Writes `df` as a new version of the table that is not current yet; returns the version's name for `commit`."""
+    version = new_version_name()
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table_dir.rstrip('/')}/{version}")
+    return version
+
+
 def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Writes `df` as a new version of the table and then makes it current.
 
     Returns the version folder. The previous version stays intact until the
     new one is complete, so a failed run never leaves a half-written table.
     """
-    spark = df.sparkSession
-    version = new_version_name()
-    target = f"{table_dir.rstrip('/')}/{version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    commit(spark, table_dir, version)
-    return target
+    version = write_version(df, table_dir, partition_by)
+    commit(df.sparkSession, table_dir, version)
+    return f"{table_dir.rstrip('/')}/{version}"
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:

@@ -9,6 +9,8 @@ place whole) that names the version and every batch merged so far. So:
   written before a stop is never pointed to);
 - a restart reads the latest marker, skips the batches it lists and redoes the
   first one that is missing;
+- the marker also keeps a fingerprint of each batch's rows, so a day for which
+  rows landed later is merged again;
 - merging a batch twice changes nothing, because the newest fetch wins.
 """
 
@@ -28,10 +30,14 @@ from touchline.plans import storage
 STATE_COLUMNS = fx.RAW_FIXTURE_COLUMNS + ["fetched_at"]
 
 
-def fetch_days(feed: DataFrame) -> list:
-    """The UTC calendar days of fetched_at, oldest first (one per batch)."""
-    days = feed.select(utc_day(F.col("fetched_at")).alias("day")).distinct().orderBy("day")
-    return [r.day for r in days.collect()]
+def fetch_days(feed: DataFrame) -> dict[dt.date | None, str]:
+    """The UTC calendar days of fetched_at, oldest first (one per batch), each with a fingerprint of its rows.
+
+    Rows without a fetch time are a batch of their own, None.
+    """
+    rows = feed.select(utc_day(F.col("fetched_at")).alias("day"), F.xxhash64("id", "fetched_at").cast("decimal(20,0)").alias("row"))
+    days = rows.groupBy("day").agg(F.count("*").alias("n"), F.sum("row").alias("total")).orderBy("day")
+    return {r.day: f"{r.n}:{r.total}" for r in days.collect()}
 
 
 def merge_rows(current: DataFrame | None, rows: DataFrame) -> DataFrame:
@@ -55,28 +61,33 @@ class FixtureStateTable:
 
     def _log(self) -> dict:
         text = storage.latest_commit(self.spark, self.table_dir)
-        return json.loads(text) if text else {"version": None, "batches": []}
+        return json.loads(text) if text else {"version": None, "batches": {}}
 
-    def committed_batches(self) -> list[str]:
-        return list(self._log()["batches"])
+    def committed_batches(self) -> dict[str, str]:
+        """Fingerprints by batch."""
+        return self._log()["batches"]
 
     def read(self) -> DataFrame | None:
         version = self._log()["version"]
         return None if version is None else self.spark.read.parquet(f"{self.table_dir}/{version}")
 
-    def merge(self, batch: str, rows: DataFrame) -> None:
-        """Merges one batch and commits it with one new commit marker."""
+    def merge(self, batch: str, rows: DataFrame, fingerprint: str = "") -> None:
+        """Merges one batch and commits it with one new commit marker, unless it was committed with this fingerprint."""
         log = self._log()
-        if batch in log["batches"]:
+        if log["batches"].get(batch) == fingerprint:
             return
         current = None if log["version"] is None else self.spark.read.parquet(f"{self.table_dir}/{log['version']}")
         merged = merge_rows(current, rows)
-        version = storage.new_version_name()
-        merged.write.mode("errorifexists").parquet(f"{self.table_dir}/{version}")
-        log = {"version": version, "batches": log["batches"] + [batch]}
+        log = {"version": storage.write_version(merged, self.table_dir), "batches": {**log["batches"], batch: fingerprint}}
         storage.commit(self.spark, self.table_dir, json.dumps(log))
 
 
+def _fetched_on(day: dt.date | None) -> Column:
+    """Whether a row was fetched on a UTC day."""
+    at = F.col("fetched_at")
+    return at.isNull() if day is None else (at >= _midnight(day)) & (at < _midnight(day + dt.timedelta(days=1)))
+
+
 def _midnight(day: dt.date) -> Column:
     """The start of a UTC day; a literal, so that Parquet statistics let a scan skip other days."""
     return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
@@ -90,20 +101,20 @@ def ingest_by_fetch_day(
 ) -> DataFrame:
     """Merges the feed into the table one fetch day at a time, in day order.
 
-    Batches already committed (from an earlier, stopped run) are skipped.
+    Batches already committed are skipped, unless rows landed for their day since.
     `before_batch` is called with each batch key before it is merged; a stop
     raised there, or anywhere during a merge, leaves the table at its last
     committed batch. Returns the table after the last batch.
     """
     table = FixtureStateTable(spark, table_dir)
-    done = set(table.committed_batches())
-    for d in fetch_days(feed):
-        key = d.isoformat()
-        if key in done:
+    done = table.committed_batches()
+    for d, fingerprint in fetch_days(feed).items():
+        key = "undated" if d is None else d.isoformat()
+        if done.get(key) == fingerprint:
             continue
         if before_batch is not None:
             before_batch(key)
-        table.merge(key, feed.where((F.col("fetched_at") >= _midnight(d)) & (F.col("fetched_at") < _midnight(d + dt.timedelta(days=1)))))
+        table.merge(key, feed.where(_fetched_on(d)), fingerprint)
     out = table.read()
     if out is None:
         return spark.createDataFrame([], fx.current_fixtures(feed).select(*STATE_COLUMNS).schema)

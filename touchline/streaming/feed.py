@@ -65,10 +65,17 @@ def run_until_caught_up(
     updates: DataFrame, checkpoint_dir: str, on_batch: Callable[[DataFrame, int], None]
 ) -> None:
     """Runs a streaming query over everything available now, then stops."""
+    def kept_for_the_batch(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.persist()  # else every use computes the stateful aggregate anew
+        try:
+            on_batch(rows, batch_id)
+        finally:
+            rows.unpersist()
+
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(on_batch)
+        .foreachBatch(kept_for_the_batch)
         .trigger(availableNow=True)
         .start()
     )
@@ -100,18 +107,21 @@ def replace_groups(
     return storage.read_table(spark, table_dir)
 
 
-def _apply_state_updates(spark: SparkSession, state_dir: str, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upserts changed match states; returns (previous rows of the changed ids, new state)."""
+def _merged_state(spark: SparkSession, state_dir: str, updates: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+    """Merges changed match states: (previous rows of the changed ids, new state, its version).
+
+    The new state is written but not current. Commit the version after the output is replaced: a batch that
+    is replayed after a stop in between then still finds the previous rows, and their old teams and leagues.
+    """
     updates = updates.select(*STATE_COLUMNS)
     current = _read_or_none(spark, state_dir)
     if current is None:
-        previous = spark.createDataFrame([], updates.schema)
+        previous, merged = spark.createDataFrame([], updates.schema), updates
     else:
         previous = current.join(updates.select("fixture_id"), "fixture_id", "left_semi")
-    previous = previous.persist()
-    previous.count()
-    state = upsert(spark, state_dir, updates, ["fixture_id"])
-    return previous, state
+        merged = current.join(updates.select("fixture_id"), "fixture_id", "left_anti").unionByName(updates)
+    version = storage.write_version(merged, state_dir)
+    return previous, spark.read.schema(merged.schema).parquet(f"{state_dir}/{version}"), version
 
 
 def stream_fixture_state(spark: SparkSession, feed_dir: str, out_dir: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -144,7 +154,7 @@ def stream_team_form(spark: SparkSession, feed_dir: str, out_dir: str, file_glob
     state_dir, forms_dir = f"{out_dir}/fixture_state", f"{out_dir}/team_form"
 
     def on_batch(updates: DataFrame, batch_id: int) -> None:
-        previous, state = _apply_state_updates(spark, state_dir, updates)
+        previous, state, version = _merged_state(spark, state_dir, updates)
         touched = _teams_of(updates).unionByName(_teams_of(previous)).distinct().persist()
         finished = fx.finished_fixtures(fx.stage_fixtures(state))
         involved = finished.join(
@@ -155,8 +165,8 @@ def stream_team_form(spark: SparkSession, feed_dir: str, out_dir: str, file_glob
         forms = form.form_strings(form.recent_by_venue(form.team_match_results(involved)))
         forms = forms.join(touched, "team_id", "left_semi")
         replace_groups(spark, forms_dir, touched, forms, ["team_id"])
+        storage.commit(spark, state_dir, version)
         touched.unpersist()
-        previous.unpersist()
 
     run_until_caught_up(
         latest_match_states(read_feed_stream(spark, feed_dir, file_glob, files_per_batch)), f"{out_dir}/_checkpoint", on_batch
@@ -176,15 +186,15 @@ def stream_league_table(
     state_dir, table_dir = f"{out_dir}/fixture_state", f"{out_dir}/league_table"
 
     def on_batch(updates: DataFrame, batch_id: int) -> None:
-        previous, state = _apply_state_updates(spark, state_dir, updates)
+        previous, state, version = _merged_state(spark, state_dir, updates)
         touched = (
             updates.select("league_code").unionByName(previous.select("league_code")).distinct().persist()
         )
         finished = fx.finished_fixtures(fx.stage_fixtures(state)).join(touched, "league_code", "left_semi")
         tables = league.recompute_league_table(finished, competitions)
         replace_groups(spark, table_dir, touched, tables, ["league_code"])
+        storage.commit(spark, state_dir, version)
         touched.unpersist()
-        previous.unpersist()
 
     run_until_caught_up(
         latest_match_states(read_feed_stream(spark, feed_dir, file_glob, files_per_batch)), f"{out_dir}/_checkpoint", on_batch
