@@ -209,6 +209,15 @@ def test_benchmark_items_are_found_reworded_and_only_they(spark):
     assert decontamination.contaminated(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_a_thousand_verbatim_benchmark_items_are_all_found(spark):
+    rng = random.Random(9)
+    items = [sentence(rng, 30) for _ in range(1000)]
+    texts = [" ".join(sentence(rng, 70) + " " + item for item in items[k: k + 4]) for k in range(0, 1000, 4)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k // 4, k) for k in range(1000)}
+
+
 def test_common_subsequence():
     a, b = np.array([1, 2, 3, 4, 5], np.uint64), np.array([9, 2, 1, 3, 5, 4], np.uint64)
     assert decontamination.common_words(a, b) == 3 and decontamination.common_words(a, a) == 5

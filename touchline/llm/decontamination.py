@@ -26,6 +26,7 @@ from touchline.llm.workspace import map_batches
 BUCKETS = 1 << 16
 """Counters of document frequencies; words share them by hash."""
 RANK = 256
+"""Items that share a latent space, and its most dimensions: each item keeps its whole length in it."""
 ITEMS = 1_000
 """Items that are looked for in one pass over the documents."""
 STRIDE = 32
@@ -121,9 +122,8 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def find_items(text: str | None, items: Items) -> dict[int, tuple[float, float]]:
-    """By item number: the largest cosine and share of common words among the passages that hold the item."""
-    words = word_hashes(text)
+def find_items(words: np.ndarray, items: Items) -> dict[int, tuple[float, float]]:
+    """By item number: the largest share of common words and cosine among the passages that hold the item."""
     if not len(words):
         return {}
     weights, features = items.idf[_bucket(words)], items.features(words)
@@ -177,15 +177,21 @@ def _pass(texts: DataFrame, pending: list[tuple[int, np.ndarray]], idf: np.ndarr
     schema = "doc_id long, item_id long, common_share double, cosine double"
     if not pending:
         return spark.createDataFrame([], schema)
-    items = Items([i for i, _ in pending], [w for _, w in pending], idf)
-    items.space = latent_space(items, spark).astype(np.float32)
-    items.latent = np.array([items.vector(w) for w in items.words]).astype(np.float32) @ items.space
-    held = spark.sparkContext.broadcast(items)
+    blocks = []
+    for k in range(0, len(pending), RANK):
+        ids, words = zip(*pending[k: k + RANK])
+        items = Items(list(ids), list(words), idf)
+        items.space = latent_space(items, spark).astype(np.float32)
+        items.latent = np.array([items.vector(w) for w in items.words]).astype(np.float32) @ items.space
+        blocks.append(items)
+    held = spark.sparkContext.broadcast(blocks)
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc.as_py(), held.value.ids[k], *hit) for doc, text in zip(batch["doc_id"], batch["text"])
-                    for k, hit in find_items(text.as_py(), held.value).items()]
+            rows = []
+            for doc, text in zip(batch["doc_id"], batch["text"]):
+                words = word_hashes(text.as_py())
+                rows += [(doc.as_py(), items.ids[k], *hit) for items in held.value for k, hit in find_items(words, items).items()]
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
                                              ["doc_id", "item_id", "common_share", "cosine"])
