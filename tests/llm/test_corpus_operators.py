@@ -187,6 +187,15 @@ def test_domain_scores_prefer_the_target(spark):
     assert rows[200].score is None and rows[201].n_words == 0
 
 
+def test_domain_scores_know_rare_words_of_a_large_vocabulary(spark):
+    common = [" ".join(f"common{k + i}" for i in range(1000)) for k in range(0, 40_000, 1000)] * 3
+    rare = [" ".join(f"rare{k}x{i}" for i in range(50)) for k in range(40)]
+    target = spark.createDataFrame([(120 + k,) for k in range(0, 40, 2)], "doc_id long")
+    rows = {r.doc_id: r.score for r in lm_scoring.score_by_cross_entropy(documents(spark, common + rare + rare), target).collect()}
+    assert len(rows) == 200 and max(rows[160 + k] for k in range(0, 40, 2)) < min(rows[160 + k] for k in range(1, 40, 2))
+    assert lm_scoring.score_by_cross_entropy(documents(spark, rare).limit(0), target).count() == 0
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(5)
     texts = [(k, sentence(rng, 30, ("abcde", "vwxyz")[k % 2]), ("aa", "vv")[k % 2] if k % 7 else None) for k in range(300)]

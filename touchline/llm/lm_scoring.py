@@ -1,9 +1,12 @@
 """Domain scores of documents by cross-entropy difference of two n-gram models.
 
-One model is trained on target documents, the other on all documents. Both share the vocabulary, the
-hashing of word pairs and the smoothing, so their losses on a word differ only by what they have read. A
-document's score is the mean difference per word: below zero, it reads more like the target than like the
-rest. Counts are summed per task before they are shuffled, and cover all documents.
+One model is trained on target documents, the other on all documents. Both share the vocabulary and the
+smoothing, so their losses on a word differ only by what they have read. A document's score is the mean
+difference per word: below zero, it reads more like the target than like the rest.
+
+Every word and every pair of words has counts of its own, in a table that grows with the corpus. Documents are
+read once, in portions. Each portion counts its words and pairs before they are shuffled, and gets back the
+corpus's counts of those that other portions hold too; of all others its own counts are the corpus's.
 """
 
 from __future__ import annotations
@@ -13,85 +16,86 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.wordhash import mixed, word_hashes
-from touchline.llm.workspace import map_batches
+from touchline.llm.wordhash import BASE, mixed, word_hashes
+from touchline.llm.workspace import map_batches, written
 
-VOCABULARY = 30_000
-"""The most frequent words; all others are one word, the unknown."""
-PAIRS = 1 << 18
-"""Counters for word pairs; pairs share them by hash."""
+PORTION_WORDS = 1 << 19
+"""Words after which a portion ends with its document; a bound on memory, without effect on results."""
 SMOOTHING = 50.0
-
-
-def _summed(found: dict[int, int] | tuple[np.ndarray, np.ndarray], names: list[str], *more: pa.Array) -> pa.RecordBatch:
-    keys, values = found
-    return pa.RecordBatch.from_arrays([*more, pa.array(keys, pa.int64()), pa.array(values, pa.int64())], names)
-
-
-def learn_vocabulary(docs: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Sorted hashes of the most frequent words of all texts."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [word_hashes(t.as_py()) for t in batch["text"]]
-            keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *words]), return_counts=True)
-            yield _summed((keys.view(np.int64), counts), ["word", "n"])
-
-    words = map_batches(docs.select("text"), counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = words.orderBy(F.desc("n"), "word").limit(size).toArrow()
-    return np.sort(np.asarray(top["word"], np.int64).view(np.uint64))
-
-
-def pair_slots(text: str | None, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word of a text: the number of the word before it, its own, and the pair's counter.
-
-    Unknown words have the number after the last, and so has the start of a text.
-    """
-    words = word_hashes(text)
-    at = np.searchsorted(vocabulary, words)
-    known = np.append(vocabulary, np.uint64(0))[at] == words
-    own = np.where(known & (at < len(vocabulary)), at, len(vocabulary))
-    before = np.concatenate([[len(vocabulary)], own])[:-1] if len(own) else own
-    pair = mixed(before.astype(np.uint64) * np.uint64(len(vocabulary) + 1) + own.astype(np.uint64))
-    return before, own, (pair >> np.uint64(46)).astype(np.int64)
+ROWS = pa.schema({"portion": pa.int64(), "doc_id": pa.int64(), "target": pa.bool_(), "words": pa.binary(), "slot": pa.int32(),
+                  "gram": pa.int64(), "is_word": pa.bool_(), "n": pa.int64(), "n_target": pa.int64()})
+"""A document has doc_id, target and its words as numbers; a word or pair of a portion has the columns from slot on."""
 
 
 @dataclass
-class PairModel:
-    """Word-pair probabilities, smoothed towards those of single words."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-
-    def losses(self, before: np.ndarray, own: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        single = (self.words[own] + 1) / (self.words.sum() + len(self.words))
-        return -np.log((self.pairs[pair] + SMOOTHING * single) / (np.maximum(self.words[before], self.pairs[pair]) + SMOOTHING))
-
-
-def train_pair_models(docs: DataFrame, vocabulary: np.ndarray) -> tuple[PairModel, PairModel]:
-    """The models of the target and of all texts, from (text, target)."""
-    single = len(vocabulary) + 1
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, single + PAIRS), np.int64)
+class Portion:
+    """Texts as numbers of their words, with a count for each word, for the start of a text, and for each pair."""
+
+    texts: list[np.ndarray]
+    target: list[bool]
+
+    def __post_init__(self):
+        self.own = np.concatenate(self.texts).astype(np.int64)
+        self.start = int(self.own.max(initial=-1)) + 1
+        first = np.array([self.start])
+        self.before = np.concatenate([self.own[:0], *(part for t in self.texts if len(t) for part in (first, t[:-1]))])
+        self.pairs, pair = np.unique(self.before * (self.start + 1) + self.own, return_inverse=True)
+        self.pair = pair + self.start + 1
+        wanted = np.repeat(np.array(self.target, bool), [len(t) for t in self.texts])
+        self.counts = np.array([self._count(wanted), self._count(np.ones_like(wanted))])
+
+    def _count(self, chosen: np.ndarray) -> np.ndarray:
+        starts = self.before[chosen & (self.before == self.start)]
+        return np.bincount(np.concatenate([self.own[chosen], starts, self.pair[chosen]]), minlength=self.start + 1 + len(self.pairs))
+
+    def losses(self, side: int, words: int, vocabulary: int) -> np.ndarray:
+        """The loss of each word in a model that has read so many words, smoothed towards single words."""
+        n = self.counts[side]
+        single = (n[self.own] + 1) / (words + vocabulary)
+        return -np.log((n[self.pair] + SMOOTHING * single) / (n[self.before] + SMOOTHING))
+
+
+def portion_rows(number: int, docs: list[tuple[int | None, bool, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Rows of `ROWS` for documents, given by doc_id, target and the hashes of their words."""
+    ids, target, hashes = zip(*docs)
+    vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
+    texts = np.split(words.astype(np.int32), np.cumsum([len(h) for h in hashes])[:-1])
+    yield _rows(number, len(ids), doc_id=ids, target=target, words=[t.tobytes() for t in texts])
+    portion = Portion(texts, target)
+    known = np.append(vocabulary, np.uint64(0))
+    before, own = np.divmod(portion.pairs, portion.start + 1)
+    grams = np.concatenate([known, mixed(known[before] * np.uint64(BASE) + known[own])])
+    slots = np.arange(len(grams))
+    yield _rows(number, len(grams), slot=slots, gram=grams.view(np.int64), is_word=slots < portion.start,
+                n=portion.counts[1], n_target=portion.counts[0])
+
+
+def _rows(number: int, length: int, **columns) -> pa.RecordBatch:
+    columns["portion"] = np.full(length, number)
+    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(length, f.type) for f in ROWS], schema=ROWS)
+
+
+def in_portions(docs: DataFrame) -> DataFrame:
+    """The rows of all portions, from (doc_id, text, target)."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            for text, target in zip(batch["text"], batch["target"]):
-                _, own, pair = pair_slots(text.as_py(), vocabulary)
-                for side in (0, 1) if target.as_py() else (1,):
-                    np.add.at(counts[side], own, 1)
-                    np.add.at(counts[side], single + pair, 1)
-        for side in (0, 1):
-            slots = np.flatnonzero(counts[side])
-            yield _summed((slots, counts[side][slots]), ["side", "slot", "n"], pa.array(np.full(len(slots), side), pa.int32()))
-
-    found = map_batches(docs.select("text", "target"), counted, "side int, slot long, n long")
-    found = found.groupBy("side", "slot").agg(F.sum("n").alias("n")).toArrow()  # at most the counters of both models
-    counts = np.zeros((2, single + PAIRS))
-    counts[np.asarray(found["side"]), np.asarray(found["slot"])] = np.asarray(found["n"])
-    return tuple(PairModel(c[:single], c[single:]) for c in counts)
+            for doc, text, target in zip(batch["doc_id"], batch["text"], batch["target"]):
+                held.append((doc.as_py(), bool(target.as_py()), word_hashes(text.as_py())))
+                size += len(held[-1][2]) + 1
+                if size >= PORTION_WORDS:
+                    yield from portion_rows(number, held)
+                    number, held, size = number + 1, [], 0
+        if held:
+            yield from portion_rows(number, held)
+
+    schema = "portion long, doc_id long, target boolean, words binary, slot int, gram long, is_word boolean, n long, n_target long"
+    return written(map_batches(docs.select("doc_id", "text", "target"), cut, schema), "scoring")
 
 
 def score_by_cross_entropy(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -102,23 +106,26 @@ def score_by_cross_entropy(docs: DataFrame, target: DataFrame) -> DataFrame:
     Repeated rows get a row each; columns other than doc_id and text are not read. An empty table gives an
     empty result.
     """
-    vocabulary = learn_vocabulary(docs)
     wanted = target.select(F.col("doc_id").cast("long")).distinct().withColumn("target", F.lit(True))
-    flagged = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left")
-    models = docs.sparkSession.sparkContext.broadcast((vocabulary, *train_pair_models(flagged, vocabulary)))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, near, far = models.value
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                slots = pair_slots(text.as_py(), known)
-                n = len(slots[0])
-                rows.append((n, near.losses(*slots).mean(), far.losses(*slots).mean()) if n else (0, None, None))
-            columns = [batch["doc_id"], pa.array([r[0] for r in rows], pa.int64()),
-                       *(pa.array([r[k] for r in rows], pa.float64()) for k in (1, 2))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "target_loss", "background_loss"])
-
-    found = map_batches(docs.select(F.col("doc_id").cast("long"), "text"), scored,
-                        "doc_id long, n_words long, target_loss double, background_loss double")
+    rows = in_portions(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left"))
+    total = rows.where("is_word").agg(F.sum("n_target"), F.sum("n"), F.count_distinct("gram")).first()
+    read, vocabulary = [n or 0 for n in total[:2]], total[2]
+
+    everywhere = Window.partitionBy("gram")
+    grams = rows.where("slot is not null").select(
+        F.col("portion").alias("holder"), "slot", F.count("*").over(everywhere).alias("holders"),
+        F.sum("n_target").over(everywhere).alias("n_target"), F.sum("n").over(everywhere).alias("n"))
+    grams = grams.where("holders > 1").drop("holders")
+
+    def scored(texts: pa.Table, found: pa.Table) -> pa.Table:
+        words = [np.frombuffer(t.as_py(), np.int32) for t in texts["words"]]
+        portion = Portion(words, texts["target"].to_pylist())
+        portion.counts[:, found["slot"].to_numpy()] = [found["n_target"].to_numpy(), found["n"].to_numpy()]
+        ends = np.cumsum([len(t) for t in words])[:-1]
+        means = [[part.mean() if len(part) else None for part in np.split(portion.losses(side, read[side], vocabulary), ends)] for side in (0, 1)]
+        return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array([len(t) for t in words], pa.int64()),
+                         "target_loss": pa.array(means[0], pa.float64()), "background_loss": pa.array(means[1], pa.float64())})
+
+    texts = rows.where("words is not null").select("portion", "doc_id", "target", "words").groupBy("portion")
+    found = texts.cogroup(grams.groupBy("holder")).applyInArrow(scored, "doc_id long, n_words long, target_loss double, background_loss double")
     return found.withColumn("score", F.col("target_loss") - F.col("background_loss"))
