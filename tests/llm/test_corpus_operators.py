@@ -117,6 +117,21 @@ def test_repeated_lines(spark):
     assert line_dedup.repeated_lines(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_long_lines_repeat_with_one_other_word(spark):
+    rng, texts, expected = random.Random(10), [], {}
+    for n in (99, 100, 101, 102, 150, 1000, 3001):
+        words = sentence(rng, n).split()
+        first = len(texts)
+        texts.append(" ".join(words))
+        for at in (0, n // 2, n - 1, rng.randrange(n)):
+            for changed in (words[:at] + ["other"] + words[at + 1:], words[:at] + ["more"] + words[at:], words[:at] + words[at + 1:]):
+                expected[len(texts)] = first
+                texts.append(" ".join(changed))
+        texts.append(" ".join(["two", *words[1:-1], "others"]))
+    found = {r.doc_id: r.first_doc_id for r in line_dedup.repeated_lines(documents(spark, texts)).collect()}
+    assert found == expected
+
+
 def test_packing_gives_back_every_token(spark):
     from tokenizers import Tokenizer
 

@@ -4,9 +4,10 @@ Two lines that differ in one word inserted, left out or replaced become equal on
 the longer or from both. So every line is keyed by the hashes of all its variants with one word deleted;
 equal variants meet, the words are compared to verify the edit distance, and the earliest line stays.
 
-Three things keep this small. Equal lines are one from the start. A line can only be one word from another
-if it shares its first or second half with it, so variants are written only for lines that do. And a group of
-equal variants needs no pairs: all but its earliest line go, which takes a minimum.
+Four things keep this small. Equal lines are one from the start. A line can only be one word from another
+if it shares its first or second half with it, so variants are written only for lines that do. A long line is
+cut into segments, and only a segment of which another line shares all that surrounds it gets variants. And a
+group of equal variants needs no pairs: all but its earliest line go, which takes a minimum.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from touchline.llm.workspace import rekeyed, written
 
 LEAST_WORDS = 5
 """Shorter lines repeat in many texts by nature and always stay."""
-NEAR_WORDS = (10, 100)
-"""Lines of so many words also count as the same with one other word; others only if equal."""
+NEAR_WORDS = 10
+"""Lines of so many words or more also count as the same with one other word; shorter ones only if equal."""
+LONG_WORDS = 100
+"""Lines of so many words or more are compared by segments, which keeps their variants few; without effect on results."""
 
 
 def lines_of(docs: DataFrame, places: DataFrame | None = None) -> DataFrame:
@@ -42,7 +45,29 @@ def _halves() -> Column:
         first, last = F.floor(longer / 2).cast("int"), F.ceil(longer / 2).cast("int")
         found += [F.xxhash64(longer, F.lit(1), F.slice("words", 1, first)),
                   F.xxhash64(longer, F.lit(2), F.slice("words", n - last + 1, last))]
-    return F.when(n.between(*NEAR_WORDS), F.array(*found))
+    return F.when(n >= NEAR_WORDS, F.array(*found))
+
+
+def _segments() -> Column:
+    """The segments of a line, each with a key of all words around it, which lines share if they differ only inside.
+
+    A segment is about as long as there are segments. They are counted in the longer of two lines, which has as
+    many words as this one or one more.
+    """
+    n = F.size("words")
+
+    def counted_in(longer: Column) -> Column:
+        width = F.ceil(F.sqrt(longer)).cast("int")
+
+        def segment(k: Column) -> Column:
+            before = k * width
+            after = F.greatest(longer - before - width, F.lit(0))
+            around = F.xxhash64(longer, k, F.slice("words", F.lit(1), before), F.slice("words", n - after + 1, after))
+            return F.struct(around.alias("around"), F.slice("words", before + 1, n - before - after).alias("words"))
+
+        return F.transform(F.sequence(F.lit(0), F.ceil(longer / width).cast("int") - 1), segment)
+
+    return F.concat(counted_in(n), counted_in(n + 1))
 
 
 def _one_apart(a: str, b: str) -> Column:
@@ -56,7 +81,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, first_doc_id, first_line_no) of every line that an earlier one makes redundant.
 
     Earlier means a smaller (doc_id, line_no). Lines of 5 words or more repeat another if all words are
-    equal, and lines of 10 to 100 words also if one word is inserted, left out or replaced. Words are what
+    equal, and lines of 10 words or more also if one word is inserted, left out or replaced. Words are what
     stands between spaces; case and white space at the ends of a line are ignored. Null texts have no
     lines. Rows that repeat a doc_id are one document. Columns other than doc_id and text are not read. An
     empty table gives an empty result.
@@ -73,11 +98,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = written(halves.join(rekeyed(shared, "half"), "half", "left_semi").select(F.col("first").alias("place")).distinct(), "lines")
     near = written(lines_of(docs, near).dropDuplicates(["place"]), "lines")
 
-    # Variants with a word deleted, by the length of the line; position 0 is the whole line, one word shorter than others.
+    # What is compared: short lines as a whole, and the segments of long ones that another line has in the same place.
+    segments = near.where(F.size("words") >= LONG_WORDS).select("place", F.explode(_segments()).alias("s"))
+    segments = written(segments.select("place", "s.around", "s.words"), "lines")
+    around = segments.groupBy("around").count().where("count > 1").select("around")
+    parts = near.where(F.size("words") <= LONG_WORDS).select("place", F.lit(0).cast("long").alias("around"), "words")
+    parts = parts.unionByName(segments.join(rekeyed(around, "around"), "around", "left_semi"))
+
+    # Variants with a word deleted, by the length of the part; position 0 is the whole part, one word shorter than others.
     n = F.size("words")
-    variant = lambda i: F.struct(i.alias("gap"), F.xxhash64(F.when(i == 0, n + 1).otherwise(n), F.concat(
+    variant = lambda i: F.struct(i.alias("gap"), F.xxhash64("around", F.when(i == 0, n + 1).otherwise(n), F.concat(
         F.slice("words", 1, F.greatest(i - 1, F.lit(0))), F.slice("words", i + 1, n))).alias("variant"))
-    variants = near.select("place", F.explode(F.transform(F.sequence(F.lit(0), n), variant)).alias("v")).select("place", "v.*")
+    variants = parts.select("place", F.explode(F.transform(F.sequence(F.lit(0), n), variant)).alias("v")).select("place", "v.*")
     whole, cut = F.when(F.col("gap") == 0, F.col("place")), F.when(F.col("gap") > 0, F.col("place"))
     met = variants.groupBy("variant").agg(F.count("*").alias("n"), F.min(whole).alias("whole"), F.min(cut).alias("cut"))
     met = written(variants.join(rekeyed(met.where("n > 1").drop("n"), "variant"), "variant"), "lines")
