@@ -175,6 +175,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(docs, marks.limit(0), F.col("doc_id") > 0).where("score > 0.5").count() == 0
 
 
+def test_beginnings_count_word_forms_that_come_late(spark):
+    # The insults and texts are made up for the test.
+    bad = [f"before{k} grobnik{'a' if k < 40 else 'eiou'[k % 4]}" for k in range(48)]
+    rows = [(text, 1) for text in bad] + [(f"harmless{k} text", 0) for k in range(200)]
+    _, beginnings = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int").coalesce(1))
+    assert any("grobnik".startswith(b) for b in beginnings)
+
+
 def test_quotation_is_told_from_abuse():
     model = toxicity.ToxicityModel(["grobnik"], [], set())
     kind = lambda text: [m[2] for m in model.matches(text)]

@@ -178,6 +178,7 @@ def learn_lexicon(texts: DataFrame, least: int = 2, odds: float = 20.0) -> tuple
                     docs.add(k)
                     if len(befores) < 32:
                         befores.add(before)
+                    if len(words) < 3:
                         words.add(word)
             rows = [(*key, len(x), list(y), list(z)) for key, (x, y, z) in found.items()]
             kinds = [pa.string(), pa.bool_(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.string())]
