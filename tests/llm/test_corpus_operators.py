@@ -150,6 +150,18 @@ def test_packing_gives_back_every_token(spark):
             assert p.ids_crc32 == zlib.crc32(np.array(p.tokens, "<u4").tobytes())
 
 
+def test_sequences_are_written_by_length(spark, tmp_path):
+    rng = random.Random(11)
+    packed = packing.pack_documents(documents(spark, [sentence(rng, n) for n in (3, 40, 700)]), queries.tokenizer_path())
+    packing.write_by_length(packed, str(tmp_path / "sequences"))
+    rows = {(r.sequence_id, r.length, tuple(r.tokens)) for r in packed.collect()}
+    found = set()
+    for folder in (tmp_path / "sequences").glob("length=*"):
+        length = int(folder.name.split("=")[1])
+        found |= {(r.sequence_id, length, tuple(r.tokens)) for r in spark.read.parquet(str(folder)).collect()}
+    assert found == rows and all(len(tokens) == length for _, length, tokens in found)
+
+
 def test_lexicon_accepts_one_edit():
     match = toxicity.Lexicon(["idiot"], ["abcd"]).match
     assert [match(w) for w in ("idiot", "idot", "idjot", "idiiot", "diot", "idiots", "idi", "idjjot", "abcdxyz", "abc", "")] == [1, 3, 3, 3, 3, 3, 0, 0, 2, 0, 0]
