@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import (decontamination, embedding_dedup, language_id, license_scan, line_dedup, lm_scoring,
+from touchline.llm import (decontamination, embedding_dedup, filter_audit, language_id, license_scan, line_dedup, lm_scoring,
                            near_dedup, packing, toxicity, url_filter)
 
 
@@ -73,3 +73,10 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each crawled page, by its address."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source in every order: A few words, B repetitive, C capitals, D symbols, E copies."""
+    rows = filter_audit.quality_failures(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    filters = dict(zip("ABCDE", map(F.col, ("few_words", "repetitive", "capitals", "symbols", "copy"))))
+    return filter_audit.audit_filters(rows, F.col("source"), filters, F.col("good"), F.col("toxic"))
