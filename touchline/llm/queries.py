@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import (decontamination, embedding_dedup, filter_audit, language_id, license_scan, line_dedup, lm_scoring,
-                           near_dedup, packing, toxicity, url_filter)
+                           near_dedup, packing, phrases, toxicity, url_filter)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = filter_audit.quality_failures(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
     filters = dict(zip("ABCDE", map(F.col, ("few_words", "repetitive", "capitals", "symbols", "copy"))))
     return filter_audit.audit_filters(rows, F.col("source"), filters, F.col("good"), F.col("toxic"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
