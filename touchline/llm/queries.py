@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import (decontamination, embedding_dedup, filter_audit, language_id, license_scan, line_dedup, lm_scoring,
-                           near_dedup, packing, phrases, toxicity, url_filter)
+                           near_dedup, packing, phrases, repeated_passages, toxicity, url_filter)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,11 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every passage of 400 bytes that stands elsewhere too is removed."""
+    left = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"), 400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
