@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from touchline.llm import repeated_passages as rp
@@ -55,11 +56,13 @@ def test_equals_a_comparison_of_all_windows(spark, monkeypatch, most):
     assert removed(spark, texts, length) == by_windows(texts, length)
 
 
-def test_a_long_text_has_the_same_runs_in_portions(monkeypatch):
-    text = (noise(random.Random(9), 5_000) + "ab" * 900).encode()
+def test_portions_change_no_run(monkeypatch):
+    rng = random.Random(9)
+    texts = [noise(rng, n).encode()[:n] for n in (5_000, 0, 399, 400, 401, 3, 2_000)] + [b"ab" * 900]
     everything = np.full(1 << 21, -1)
-    runs = lambda: [(r.last, r.content) for r in rp.runs_of(text, 400, (64, 8), [everything] * 2)]
+    runs = lambda: [c.tolist() for c in rp.runs_of(rp.Texts(pa.array(texts, pa.binary())), 400, (64, 8), [everything] * 2)]
     whole = runs()
+    assert set(whole[0]) == {0, 3, 4, 6, 7}
     for portion in (1_000, 1_003, 37):
         monkeypatch.setattr(rp, "PORTION", portion)
         assert runs() == whole

@@ -19,10 +19,9 @@ compared in one task. Its runs are divided into shorter ones, whose cores are lo
 
 from __future__ import annotations
 
-import hashlib
-import struct
 from collections.abc import Iterator
 from itertools import zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,25 +29,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.hash_filter import hash_filter, may_hold
-from touchline.llm.wordhash import BASE, mixed
-from touchline.llm.workspace import map_batches, rekeyed, written
+from touchline.llm.wordhash import BASE, _powers, mixed
+from touchline.llm.workspace import map_batches, written
 
 WIDTHS = (64, 8, 1)
 """Windows in a run; the smaller ones divide runs whose core has too many surroundings."""
-MOST_SURROUNDINGS = 2_000
-"""Different surroundings of one core that a task compares."""
+MOST_SURROUNDINGS = 10_000
+"""Different surroundings of one core that a task compares, for which it takes about 200 MB."""
 GRAM = 32
 """Bytes whose hash makes a place an anchor."""
-PLACE_BITS = 20
-"""An anchor is kept as the upper bits of its hash and, in so many lower bits, its place."""
-PORTION = (1 << PLACE_BITS) - 100_000
-"""Windows of a text that are looked at together; without effect on results."""
+PLACE_BITS = 18
+"""An anchor is kept as the upper bits of its hash and, in so many lower bits, its place in the portion."""
+PORTION = 250_000
+"""Windows that are looked at together, of many short texts or a part of a long one; without effect on results."""
 SYMBOLS = 500_000
 """Symbols of a Burrows-Wheeler transform, about."""
 
-KEY, CONTENT = ["core", "core_2"], ["content", "content_2"]
-"""A digest of 128 bits in two columns."""
-
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
     """Places at which any column differs from the place before; the first place is one."""
@@ -57,56 +53,98 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, np.logical_or.reduce([c[1:] != c[:-1] for c in columns])))
 
 
-def anchored_windows(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Starts of windows, the place of each one's anchor, and the anchor's hash, in portions of the text."""
-    for offset in range(0, len(text) - length + 1, PORTION):
-        data = np.frombuffer(text, np.uint8, min(PORTION + length - 1, len(text) - offset), offset)
-        hashes, size = mixed(data.astype(np.uint64) + np.uint64(1)), 1
+class Texts:
+    """The bytes of many texts, one after the other."""
+
+    def __init__(self, texts: pa.BinaryArray):
+        _, ends, data = texts.buffers()
+        self.bounds = np.frombuffer(ends, np.int32)[texts.offset: texts.offset + len(texts) + 1].astype(np.int64)
+        self.data = np.frombuffer(data or b"", np.uint8)
+
+    def text_at(self, places: np.ndarray) -> np.ndarray:
+        """Which text each place lies in."""
+        return np.searchsorted(self.bounds, places, "right") - 1
+
+    def gram_hashes(self, start: int, end: int) -> np.ndarray:
+        """A hash of the `GRAM` bytes at each place from `start`, as far as they lie before `end`."""
+        hashes, size = mixed(np.arange(1, 257, dtype=np.uint64))[self.data[start:end]], 1
         while size < GRAM:
             hashes = hashes[:-size] * np.uint64(pow(BASE, size, 1 << 64)) + hashes[size:]
             size *= 2
-        hashes = mixed(hashes) >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
-        # The least value of each window: of the rest of a block from its start, and of the next block up to its end.
-        width, n = length - GRAM + 1, len(data) - length + 1
-        blocks = np.full((-(-len(hashes) // width), width), np.iinfo(np.uint64).max)
-        blocks.ravel()[: len(hashes)] = hashes
-        ahead = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()[:n]
-        least = np.minimum(ahead, np.minimum.accumulate(blocks, axis=1).ravel()[width - 1: width - 1 + n])
-        place = (least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64) + offset
-        yield np.arange(offset, offset + n), place, least >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)
-
-
-class Run:
-    """The windows of a text that start at `last` or up to width - 1 bytes before, and have their anchor `step` widths after `last`."""
-
-    def __init__(self, text: bytes, length: int, width: int, last: int, step: int):
-        first, place = last - width + 1, b"%d " % step
-        self.last, self.before, self.after = last, text[max(0, first): last], text[first + length: last + length]
-        core = text[last: first + length]
-        self.core = struct.unpack("<2q", hashlib.blake2b(place + core, digest_size=16).digest())
-        whole = b"%b%d " % (place, len(self.before)) + self.before + core + self.after
-        self.content = struct.unpack("<2q", hashlib.blake2b(whole, digest_size=16).digest())
-
-
-def runs_of(text: bytes, length: int, widths: tuple[int, ...], filters: list[np.ndarray]) -> Iterator[Run]:
+        return mixed(hashes)
+
+    def windows(self, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Starts of windows within a text, the place of each one's anchor, and the anchor's hash, in portions."""
+        shift, width = np.uint64(PLACE_BITS), length - GRAM + 1
+        for start in range(int(self.bounds[0]), int(self.bounds[-1]) - length + 1, PORTION):
+            hashes = self.gram_hashes(start, min(start + PORTION + length - 1, int(self.bounds[-1])))
+            hashes = hashes >> shift << shift | np.arange(len(hashes), dtype=np.uint64)
+            n = len(hashes) - width + 1
+            # The least value of each window: of the rest of a block from its start, and of the next block up to its end.
+            blocks = np.full((-(-len(hashes) // width), width), np.iinfo(np.uint64).max)
+            blocks.ravel()[: len(hashes)] = hashes
+            ahead = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()[:n]
+            least = np.minimum(ahead, np.minimum.accumulate(blocks, axis=1).ravel()[width - 1: width - 1 + n])
+            within = np.ones(n, bool)
+            for end in (self.bounds[slice(*np.searchsorted(self.bounds, [start, start + n + length]))] - start).tolist():
+                within[max(0, end - length + 1): max(0, end)] = False
+            least, starts = least[within], np.flatnonzero(within) + start
+            yield starts, (least & ((np.uint64(1) << shift) - np.uint64(1))).astype(np.int64) + start, least >> shift << shift
+
+
+class Runs(NamedTuple):
+    """Runs of windows with one anchor in some texts.
+
+    The windows of a run start at `last` or up to width - 1 bytes before, and its anchor stands `step` widths after
+    `last`. All of them share a core. `core` is a digest of it, and of the step; `content` is one of all bytes of
+    the run. Runs with one content agree in both, which makes 128 bits.
+    """
+
+    text: np.ndarray
+    last: np.ndarray
+    step: np.ndarray
+    core: np.ndarray
+    content: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Runs:
+        return Runs(*(c[chosen] for c in self))
+
+
+def _runs(texts: Texts, length: int, width: int, last: np.ndarray, step: np.ndarray) -> Runs:
+    """Runs by their `last` and `step`, which come in the order of the texts and lie near each other."""
+    text = texts.text_at(last)
+    low, high = texts.bounds[text], texts.bounds[text + 1]
+    core_end, first, end = last - width + 1 + length, np.maximum(last - width + 1, low), np.minimum(last + length, high)
+    if not len(last):
+        return Runs(text, last, step, *np.empty((2, 0), np.uint64))
+    start = int(first.min())
+    hashes = texts.gram_hashes(start, int(end.max()))
+    up, down = _powers(1 << len(hashes).bit_length())
+    sums = np.append(np.uint64(0), np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64))
+    digest = lambda a, b: mixed((sums[b - GRAM + 1 - start] - sums[a - start]) * down[a - start])
+    core = mixed(digest(last, core_end) + step.astype(np.uint64))
+    return Runs(text, last, step, core, mixed(digest(first, end) + (last - first).astype(np.uint64)))
+
+
+def runs_of(texts: Texts, length: int, widths: tuple[int, ...], filters: list[np.ndarray]) -> Runs:
     """The runs of the last of `widths`. The first filter chooses among anchors, and the others among the cores at each width."""
-    previous = None
-    for starts, anchors, hashes in anchored_windows(text, length):
+    found = []
+    for starts, anchors, hashes in texts.windows(length):
         first = _changes(anchors)
         left = np.repeat(may_hold(filters[0], hashes[first]), np.diff(first, append=len(starts)))
         for width, chosen in zip_longest(widths, filters[1:]):
             starts, anchors = starts[left], anchors[left]
             steps = (anchors - starts) // width
             first = _changes(anchors, steps)
-            runs = [Run(text, length, width, a - k * width, k) for a, k in zip(anchors[first].tolist(), steps[first].tolist())]
+            runs = _runs(texts, length, width, anchors[first] - steps[first] * width, steps[first])
             if chosen is not None:
-                passes = may_hold(chosen, np.array([r.core[0] for r in runs], np.int64).view(np.uint64))
-                left = np.repeat(passes, np.diff(first, append=len(starts)))
-                runs = [r for r, p in zip(runs, passes) if p]
-        for run in runs:
-            if (run.last, run.content) != previous:  # a run may go on in the next portion
-                yield run
-            previous = run.last, run.content
+                passes = may_hold(chosen, runs.core)
+                left, runs = np.repeat(passes, np.diff(first, append=len(starts))), runs.where(passes)
+        found.append(runs)
+    if not found:
+        return Runs(*np.empty((3, 0), np.int64), *np.empty((2, 0), np.uint64))
+    runs = Runs(*map(np.concatenate, zip(*found)))
+    return runs.where(_changes(runs.last, runs.step))  # a run may go on in the next portion
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -159,35 +197,34 @@ def repeated_in_runs(groups: list[list[tuple[bytes, bytes]]], width: int) -> lis
     return found.view(np.int64).tolist()
 
 
-def _columns(rows: list[tuple], names: list[str], kind: pa.DataType = pa.int64()) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c in zip(*rows)] if rows else [pa.array([], kind)] * len(names), names)
-
-
 def _surroundings(texts: DataFrame, length: int, widths: tuple[int, ...], filters: list) -> DataFrame:
     """core, content, and the bytes before and after the core, once for each content that the filters let pass."""
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [f.value for f in filters]
+        tables, width = [f.value for f in filters], widths[-1]
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                if found := {r.content: r for r in runs_of(text, length, widths, tables)}:
-                    table = _columns([(*r.core, *r.content) for r in found.values()], KEY + CONTENT)
-                    table = table.append_column("before", pa.array([r.before for r in found.values()], pa.binary()))
-                    yield table.append_column("after", pa.array([r.after for r in found.values()], pa.binary()))
+            texts = Texts(batch["text"])
+            runs = runs_of(texts, length, widths, tables)
+            runs = runs.where(np.unique(runs.content, return_index=True)[1])
+            first, data = runs.last - width + 1, texts.data
+            before = [data[a:b].tobytes() for a, b in zip(np.maximum(first, texts.bounds[runs.text]).tolist(), runs.last.tolist())]
+            ends = np.minimum(runs.last + length, texts.bounds[runs.text + 1])
+            after = [data[a:b].tobytes() for a, b in zip((first + length).tolist(), ends.tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(runs.core.view(np.int64)), pa.array(runs.content.view(np.int64)),
+                                              pa.array(before, pa.binary()), pa.array(after, pa.binary())], ["core", "content", "before", "after"])
 
-    types = ", ".join(f"{c} long" for c in KEY + CONTENT) + ", before binary, after binary"
-    found = map_batches(texts.select("text"), surroundings, types)
-    return found.groupBy(*KEY, *CONTENT).agg(F.first("before").alias("before"), F.first("after").alias("after"))
+    found = map_batches(texts.select("text"), surroundings, "core long, content long, before binary, after binary")
+    return found.groupBy("core", "content").agg(F.first("before").alias("before"), F.first("after").alias("after"))
 
 
 def _compared(surroundings: DataFrame, width: int) -> DataFrame:
-    """content and the repeated windows of each run, comparing those with one core."""
+    """core, content and the repeated windows of each run, comparing those with one core."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
-            for group in batch["runs"].to_pylist():
-                held.append(group)
+            for core, group in zip(batch["core"].to_pylist(), batch["runs"].to_pylist()):
+                held.append((core, group))
                 n += 2 * width * len(group)
                 if n > SYMBOLS:
                     yield compared(held)
@@ -196,11 +233,12 @@ def _compared(surroundings: DataFrame, width: int) -> DataFrame:
             yield compared(held)
 
     def compared(groups: list) -> pa.RecordBatch:
-        found = repeated_in_runs([[(r["before"], r["after"]) for r in group] for group in groups], width)
-        return _columns([(*(r[c] for c in CONTENT), windows) for r, windows in zip((r for g in groups for r in g), found)], [*CONTENT, "windows"])
+        windows = repeated_in_runs([[(r["before"], r["after"]) for r in group] for _, group in groups], width)
+        core, content = zip(*((core, r["content"]) for core, group in groups for r in group))
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (core, content, windows)], ["core", "content", "windows"])
 
-    grouped = surroundings.groupBy(*KEY).agg(F.collect_list(F.struct(*CONTENT, "before", "after")).alias("runs"))
-    return map_batches(grouped.select("runs"), compare, ", ".join(f"{c} long" for c in CONTENT) + ", windows long")
+    grouped = surroundings.groupBy("core").agg(F.collect_list(F.struct("content", "before", "after")).alias("runs"))
+    return map_batches(grouped, compare, "core long, content long, windows long")
 
 
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
@@ -208,32 +246,36 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [hashes[_changes(places)] for text in batch["text"].to_pylist() for _, places, hashes in anchored_windows(text, length)]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["anchor"])
+            for _, places, hashes in Texts(batch["text"]).windows(length):
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[_changes(places)].view(np.int64))], ["anchor"])
 
     shared = map_batches(texts.select("text"), anchors, "anchor long").groupBy("anchor").count().where("count > 1")
     filters, parts = [hash_filter(shared, "anchor")], []
     for depth, width in enumerate(WIDTHS, 1):
         def members(batches: Iterator[pa.RecordBatch], widths=WIDTHS[:depth], filters=tuple(filters)) -> Iterator[pa.RecordBatch]:
-            tables, names = [f.value for f in filters], ["doc_id", "text_hash", "last", *KEY, *CONTENT]
+            tables = [f.value for f in filters]
             for batch in batches:
-                for doc_id, text_hash, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_hash", "text"))):
-                    yield _columns([(doc_id, text_hash, r.last, *r.core, *r.content) for r in runs_of(text, length, widths, tables)], names)
-
-        runs = written(map_batches(texts, members, ", ".join(f"{c} long" for c in ["doc_id", "text_hash", "last", *KEY, *CONTENT])), "passages")
-        contents = written(runs.groupBy(*KEY, *CONTENT).agg(F.count("*").alias("n")), "passages")
-        cores = written(contents.groupBy(*KEY).agg(F.count("*").alias("n")).where("n > 1"), "passages")
+                texts = Texts(batch["text"])
+                runs = runs_of(texts, length, widths, tables)
+                of = pa.array(runs.text)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(of), batch["text_hash"].take(of), pa.array(runs.last - texts.bounds[runs.text]),
+                                                  pa.array(runs.core.view(np.int64)), pa.array(runs.content.view(np.int64))], names)
+
+        names = ["doc_id", "text_hash", "last", "core", "content"]
+        runs = written(map_batches(texts, members, ", ".join(f"{c} long" for c in names)), "passages")
+        contents = written(runs.groupBy("core", "content").agg(F.count("*").alias("n")), "passages")
+        cores = written(contents.groupBy("core").agg(F.count("*").alias("n")).where("n > 1"), "passages")
         few = cores.where(F.col("n") <= MOST_SURROUNDINGS)
-        around = _surroundings(texts, length, WIDTHS[:depth], [*filters, hash_filter(few, KEY[0])])
-        compared = _compared(around.join(few.select(*KEY), KEY, "left_semi"), width)
-        whole = contents.where("n > 1").select(*CONTENT, F.lit((1 << width) - 1 if width < 64 else -1).cast("long").alias("windows"))
-        found = written(whole.unionByName(compared.where("windows != 0")).groupBy(*CONTENT).agg(F.bit_or("windows").alias("windows")), "passages")
-        parts.append(runs.join(rekeyed(found, *CONTENT), CONTENT).select("doc_id", "text_hash", "last", "windows"))
+        around = _surroundings(texts, length, WIDTHS[:depth], [*filters, hash_filter(few, "core")])
+        compared = _compared(around.join(few.select("core"), "core", "left_semi"), width)
+        whole = contents.where("n > 1").select("core", "content", F.lit((1 << width) - 1 if width < 64 else -1).cast("long").alias("windows"))
+        found = whole.unionByName(compared.where("windows != 0")).groupBy("core", "content").agg(F.bit_or("windows").alias("windows"))
+        found = written(found, "passages")
+        parts.append(runs.join(found, ["core", "content"]).select("doc_id", "text_hash", "last", "windows"))
         many = cores.where(F.col("n") > MOST_SURROUNDINGS)
         if many.isEmpty():
             break
-        filters.append(hash_filter(many, KEY[0]))
+        filters.append(hash_filter(many, "core"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
