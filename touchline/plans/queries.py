@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from touchline.operators import audit, form, history, league, quality, ratings, serving, sketches, standings
 from touchline.operators import fixtures as fx
-from touchline.plans import refresh, storage, upsert
+from touchline.operators.versions import VERSION_COLUMNS
+from touchline.plans import refresh, storage, upsert, version_history
 from touchline.streaming import feed as feed_streams
 from touchline.plans.models import Models
 from touchline.sources import documents, landing
@@ -385,6 +386,13 @@ def dedupe_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(*history.HISTORY_COLUMNS)
 
 
+def fixture_version_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Every version each match went through and when it was current, from a
+    stored history (by default a fresh one) to which the match feed is added."""
+    table_dir = table_dir or f"{storage.new_run_dir(spark, 'fixture_version_history')}/versions"
+    return version_history.add_fetches(spark, landing.match_feed(spark, data_dir), table_dir).select(*VERSION_COLUMNS)
+
+
 def flatten_standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries of the first TOTAL table of every usable standings document."""
     docs = documents.standing_documents(landing.standing_docs(spark, data_dir))

@@ -25,6 +25,7 @@ from touchline.plans import storage
 from touchline.plans.checks import SUITE
 from touchline.plans.models import Models
 from touchline.sources import documents
+from touchline.sources import match_documents as md
 
 STANDINGS_KINDS = ("LEAGUE",)
 
@@ -57,6 +58,7 @@ def table_dirs(out_root: str) -> dict[str, str]:
         "fixtures": f"{root}/raw/fixtures",
         "standings": f"{root}/raw/standings",
         "top_scorers": f"{root}/raw/top_scorers",
+        "fixtures_rejects": f"{root}/raw/fixtures_rejects",
         "standings_rejects": f"{root}/raw/standings_rejects",
         "top_scorers_rejects": f"{root}/raw/top_scorers_rejects",
         "fixtures_counts": f"{root}/raw/fixtures_counts",
@@ -96,22 +98,38 @@ def _requested(spark: SparkSession, competitions: DataFrame, leagues: Iterable[s
 
 
 def ingest_match_feed(
-    spark: SparkSession, feed: DataFrame, out_root: str, leagues: Iterable[str] | None = None
+    spark: SparkSession, feed: DataFrame, out_root: str, leagues: Iterable[str] | None = None,
+    requested: DataFrame | None = None,
 ) -> Ingested:
     """Writes the raw fixtures table (plus fetched_at) and counts rows per league.
 
-    `leagues` None ingests and reports every code present in the feed.
+    `leagues` None ingests every code present in the feed; it reports those, or
+    the codes in `requested` (league_code).
     """
     dirs = table_dirs(out_root)
     raw = fx.current_fixtures(feed, leagues)
     storage.replace_table(raw, dirs["fixtures"])
     table = storage.read_table(spark, dirs["fixtures"])
-    requested = (
-        feed.select("league_code").distinct() if leagues is None else leagues_frame(spark, leagues)
-    )
+    if requested is None:
+        requested = feed.select("league_code").distinct() if leagues is None else leagues_frame(spark, leagues)
     return Ingested(dirs["fixtures"], _reported(ingest_counts(table, requested, "fixtures"), dirs["fixtures_counts"]))
 
 
+def ingest_match_documents(spark: SparkSession, folder: str, out_root: str) -> Ingested:
+    """Writes the raw fixtures table from landed JSON responses (see `match_documents`).
+
+    Responses that cannot be used are written with their reason. The report has
+    every league with a landed response, also if none of them can be used.
+    """
+    docs = md.match_documents(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = docs.where("reason is not null").select("league_code", "fetched_at", "reason", "body")
+        storage.replace_table(rejects, table_dirs(out_root)["fixtures_rejects"])
+        return ingest_match_feed(spark, md.matches_in(docs), out_root, requested=docs.select("league_code").distinct())
+    finally:
+        docs.unpersist()
+
+
 def ingest_standings_feed(
     spark: SparkSession, standing_docs: DataFrame, competitions: DataFrame, out_root: str
 ) -> Ingested:

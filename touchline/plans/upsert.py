@@ -1,12 +1,12 @@
 """Incremental, restartable ingestion of the match feed.
 
 The raw fixtures table is kept current by merging fetch-day batches into it,
-keyed by fixture id, the newest fetch winning. Each merge writes a complete
-new version of the table; the commit is one new marker file (renamed into
-place whole) that names the version and every batch merged so far. So:
+keyed by fixture id, the newest fetch winning. Each merge appends the batch's
+newest rows only (see `changes`); the commit is one new marker file (renamed
+into place whole) that names every part and every batch merged so far. So:
 
-- a batch is either fully committed or leaves no trace (a version folder
-  written before a stop is never pointed to);
+- a batch is either fully committed or leaves no trace (a part written before
+  a stop is never pointed to);
 - a restart reads the latest marker, skips the batches it lists and redoes the
   first one that is missing;
 - the marker also keeps a fingerprint of each batch's rows, so a day for which
@@ -17,7 +17,6 @@ place whole) that names the version and every batch merged so far. So:
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import utc_day
 from touchline.operators import fixtures as fx
-from touchline.plans import storage
+from touchline.plans.changes import ChangeTable
 
 STATE_COLUMNS = fx.RAW_FIXTURE_COLUMNS + ["fetched_at"]
 
@@ -52,34 +51,16 @@ def merge_rows(current: DataFrame | None, rows: DataFrame) -> DataFrame:
     return fx.latest_per_fixture(current.select(*STATE_COLUMNS).unionByName(incoming))
 
 
-class FixtureStateTable:
+class FixtureStateTable(ChangeTable):
     """A raw fixtures table (plus fetched_at) merged batch by batch."""
 
     def __init__(self, spark: SparkSession, table_dir: str):
-        self.spark = spark
-        self.table_dir = table_dir.rstrip("/")
-
-    def _log(self) -> dict:
-        text = storage.latest_commit(self.spark, self.table_dir)
-        return json.loads(text) if text else {"version": None, "batches": {}}
-
-    def committed_batches(self) -> dict[str, str]:
-        """Fingerprints by batch."""
-        return self._log()["batches"]
-
-    def read(self) -> DataFrame | None:
-        version = self._log()["version"]
-        return None if version is None else self.spark.read.parquet(f"{self.table_dir}/{version}")
+        super().__init__(spark, table_dir, fx.latest_per_fixture)
 
     def merge(self, batch: str, rows: DataFrame, fingerprint: str = "") -> None:
         """Merges one batch and commits it with one new commit marker, unless it was committed with this fingerprint."""
-        log = self._log()
-        if log["batches"].get(batch) == fingerprint:
-            return
-        current = None if log["version"] is None else self.spark.read.parquet(f"{self.table_dir}/{log['version']}")
-        merged = merge_rows(current, rows)
-        log = {"version": storage.write_version(merged, self.table_dir), "batches": {**log["batches"], batch: fingerprint}}
-        storage.commit(self.spark, self.table_dir, json.dumps(log))
+        if self.committed_batches().get(batch) != fingerprint:
+            self.append(batch, merge_rows(None, rows), fingerprint)
 
 
 def _fetched_on(day: dt.date | None) -> Column:
