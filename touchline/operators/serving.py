@@ -7,7 +7,7 @@ values, never pasted into SQL text, so names with apostrophes work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.ordering import with_ordinal
@@ -90,18 +90,19 @@ def scorer_leaderboard(player_mart: DataFrame, league: str | None = None) -> Dat
     ).orderBy(F.col("league_code").asc_nulls_first(), "rank", "player_name")
 
 
-def team_cards(team_mart: DataFrame) -> DataFrame:
-    """Headline card per team name, from its row with the lowest position."""
+def _first_per_name(team_mart: DataFrame) -> DataFrame:
+    """Each team name's row with the lowest position."""
     w = Window.partitionBy("team_name").orderBy(
         F.col("position").asc_nulls_last(), F.col("team_id").asc_nulls_last(), F.col("league_code").asc_nulls_last()
     )
-    return (
-        team_mart.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .select(
-            "team_name", "team_id", "team_crest_url", "position", "points", "total_wins", "team_form",
-            "home_win_rate", "away_win_rate", "avg_total_goals_per_match",
-        )
+    return team_mart.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def team_cards(team_mart: DataFrame) -> DataFrame:
+    """Headline card per team name, from its row with the lowest position."""
+    return _first_per_name(team_mart).select(
+        "team_name", "team_id", "team_crest_url", "position", "points", "total_wins", "team_form",
+        "home_win_rate", "away_win_rate", "avg_total_goals_per_match",
     )
 
 
@@ -126,8 +127,7 @@ def result_distribution(team_mart: DataFrame) -> DataFrame:
     ).unpivot(["league_code", "team_id"], ["Wins", "Draws", "Losses"], "outcome", "matches")
 
 
-def team_profile_scores(team_mart: DataFrame) -> DataFrame:
-    """Five 0-100 scores per team from the mart's rounded rates; null stays null."""
+def _profile_scores() -> list[Column]:
     scored = F.col("goals_scored_per_match").cast("double")
     conceded = F.col("goals_conceded_per_match").cast("double")
     attack = F.when(scored.isNotNull(), F.least(scored / 3 * 100, F.lit(100.0)))
@@ -135,10 +135,41 @@ def team_profile_scores(team_mart: DataFrame) -> DataFrame:
         conceded.isNotNull(), F.least(F.lit(100.0) / conceded, F.lit(100.0))
     )
     form = F.regexp_count(F.col("team_form"), F.lit("W")).cast("double") * 20
-    return team_mart.select(
-        "league_code", "team_id",
+    return [
         attack.alias("attack"), defence.alias("defence"),
         F.col("home_win_rate").cast("double").alias("home_strength"),
         F.col("away_win_rate").cast("double").alias("away_strength"),
         form.alias("form"),
+    ]
+
+
+def team_profile_scores(team_mart: DataFrame) -> DataFrame:
+    """Five 0-100 scores per team from the mart's rounded rates; null stays null."""
+    return team_mart.select("league_code", "team_id", *_profile_scores())
+
+
+PAGE_COLUMNS = [
+    "team_name", "league_code", "team_id", "team_crest_url", "position", "points", "total_wins", "total_draws",
+    "total_losses", "team_form", "total_home_goals_scored", "total_home_goals_conceded", "total_away_goals_scored",
+    "total_away_goals_conceded",
+]
+
+
+def page_fixtures(fixture_mart: DataFrame) -> DataFrame:
+    """The upcoming fixtures on each team's page: team_name and the fixture mart's columns.
+
+    A fixture with one name on both sides is on its page once.
+    """
+    names = F.array_distinct(F.array_compact(F.array("home_team_name", "away_team_name")))
+    return fixture_mart.select(F.explode(names).alias("team_name"), "*")
+
+
+def team_pages(team_mart: DataFrame, fixture_mart: DataFrame) -> DataFrame:
+    """Every team name's page: its card's mart row, profile scores, and how many fixtures are to come and which is next."""
+    cards = _first_per_name(team_mart).select(*PAGE_COLUMNS, *_profile_scores())
+    dated = F.when(F.col("fixture_date").isNotNull(), F.struct("fixture_date", "fixture_id"))
+    coming = page_fixtures(fixture_mart).groupBy("team_name").agg(F.count("*").alias("_n"), F.min(dated).alias("_next"))
+    return cards.join(coming, "team_name", "left").select(
+        *cards.columns, F.coalesce("_n", F.lit(0)).cast("bigint").alias("upcoming"),
+        F.col("_next.fixture_date").alias("next_fixture_date"), F.col("_next.fixture_id").alias("next_fixture_id"),
     )

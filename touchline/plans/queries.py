@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import audit, form, history, league, quality, ratings, serving, sketches, standings
+from touchline.operators import audit, coverage, form, history, league, quality, ratings, serving, sketches, standings
 from touchline.operators import fixtures as fx
 from touchline.operators.versions import VERSION_COLUMNS
-from touchline.plans import refresh, storage, upsert, version_history
+from touchline.plans import backfill, refresh, reload, storage, upsert, version_history
 from touchline.streaming import feed as feed_streams
 from touchline.plans.models import Models
 from touchline.sources import documents, landing
@@ -259,6 +259,16 @@ def team_profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.team_profile_scores(_shared(spark, data_dir).team_performance)
 
 
+def publish_team_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the team and fixture marts into a fresh run folder, and from
+    them every team's dashboard page."""
+    out, m = storage.new_run_dir(spark, "publish_team_pages"), _shared(spark, data_dir)
+    dirs = refresh.table_dirs(out)
+    storage.replace_table(m.team_performance, dirs["team_performance"])
+    storage.replace_table(m.fixture_previews(storage.read_table(spark, dirs["team_performance"])), dirs["fixture_previews"])
+    return refresh.publish_team_pages(spark, out)
+
+
 # feed audits -------------------------------------------------------------
 
 def duplicate_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,6 +325,13 @@ def venue_stats_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.venue_stats_fanout(m.stage_standings, m.home_venue_stats, m.away_venue_stats)
 
 
+def rows_missing_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standings teams, scorers and upcoming fixtures that the marts leave out, with the reason."""
+    m = _shared(spark, data_dir)
+    team_mart = _written(m.team_performance, spark, "team_performance")
+    return coverage.rows_missing_from_marts(m.stage_standings, m.stage_scorers, m.finished, m.upcoming, team_mart)
+
+
 # league analytics --------------------------------------------------------
 
 def recompute_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,6 +393,28 @@ def upcoming_opponent_difficulty(spark: SparkSession, data_dir: str) -> DataFram
     return league.upcoming_opponent_difficulty(_written(m.team_performance, spark, "team_performance"), m.upcoming)
 
 
+# past states -------------------------------------------------------------
+
+RELOAD_AFTER = "2026-01-01T00:00:00Z"
+
+
+def backfill_team_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team mart as it stood at the end of every month, written as a history table into a fresh run folder."""
+    return backfill.backfill_team_mart(spark, _models(spark, data_dir), storage.new_run_dir(spark, "backfill_team_mart"))
+
+
+def reload_tracked_leagues(spark: SparkSession, data_dir: str, since: str = RELOAD_AFTER) -> DataFrame:
+    """Loads what was fetched before `since` for all leagues into a fresh run
+    folder, reloads the tracked leagues from everything, and reports what the
+    raw tables then hold."""
+    out, m = storage.new_run_dir(spark, "reload_tracked_leagues"), _models(spark, data_dir)
+    before = [df.where(F.col("fetched_at") < F.to_timestamp(F.lit(since))) for df in (m.feed, m.standing_docs, m.scorer_docs)]
+    reload.load_raw_tables(spark, Models(*before, m.competitions), out)
+    tracked = [r.code for r in m.competitions.where("tracked").select("code").collect()]
+    reload.reload_leagues(spark, Models.from_landing(spark, data_dir, tracked), out)
+    return reload.load_report(spark, m.competitions, out, tracked)
+
+
 # histories ---------------------------------------------------------------
 
 def dedupe_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:

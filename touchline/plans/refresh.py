@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import fixtures as fx
-from touchline.operators import audit, history, quality
+from touchline.operators import audit, history, quality, serving
 from touchline.operators import standings as st
 from touchline.operators.ingestion import ingest_counts, leagues_frame, requested_leagues
 from touchline.plans import storage
@@ -68,6 +68,8 @@ def table_dirs(out_root: str) -> dict[str, str]:
         "team_performance": f"{root}/marts/team_performance",
         "player_performance": f"{root}/marts/player_performance",
         "fixture_previews": f"{root}/marts/fixture_previews",
+        "team_pages": f"{root}/pages/teams",
+        "page_fixtures": f"{root}/pages/fixtures",
         "check_report": f"{root}/checks/report",
     }
 
@@ -270,6 +272,15 @@ def refresh(
     )
     return run_data_checks(published, dirs["check_report"], fail_on_error)
 
+def publish_team_pages(spark: SparkSession, out_root: str) -> DataFrame:
+    """Writes every team's dashboard page, and its upcoming fixtures in date order, from the published marts alone."""
+    dirs = table_dirs(out_root)
+    team_mart, fixture_mart = (read_mart(spark, out_root, m) for m in ("team_performance", "fixture_previews"))
+    storage.replace_table(serving.team_pages(team_mart, fixture_mart), dirs["team_pages"])
+    order = ["team_name", "fixture_date", "fixture_id"]
+    fixtures = serving.page_fixtures(fixture_mart).repartitionByRange(*order).sortWithinPartitions(*order)
+    storage.replace_table(fixtures, dirs["page_fixtures"])
+    return storage.read_table(spark, dirs["team_pages"])
 
 
 @dataclass

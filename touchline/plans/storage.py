@@ -125,3 +125,9 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no current version of table {table_dir}")
     return spark.read.parquet(path)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder."""
+    fs, p = _fs(spark, path)
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
