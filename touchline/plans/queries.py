@@ -507,6 +507,30 @@ def outcome_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.outcome_probabilities(m.upcoming, m.competitions, strengths)
 
 
+def _league_outlook(m: Models, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """Written strengths, and upcoming league fixtures with their outcome probabilities."""
+    strengths = _written(ratings.poisson_team_strength(m.finished, m.competitions), spark, "team_strength")
+    return strengths, ratings.upcoming_outcomes(m.upcoming, m.competitions, strengths)
+
+
+def simulate_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chances of every league team to finish first, in the top four or last."""
+    m = _shared(spark, data_dir)
+    return ratings.simulate_season(league.recompute_league_table(m.finished, m.competitions), _league_outlook(m, spark)[1])
+
+
+def backtest_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the outcome model predicts each month from the months before."""
+    m = _shared(spark, data_dir)
+    return ratings.backtest_outcomes(m.finished, m.competitions)
+
+
+def cup_opponent_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides' domestic strength for every cup fixture."""
+    m = _shared(spark, data_dir)
+    return ratings.cup_opponent_strength(m.stage_fixtures, m.competitions, _league_outlook(m, spark)[0])
+
+
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elo rating of every team after replaying all complete results."""
     return ratings.elo_ratings(_models(spark, data_dir).finished)
