@@ -27,10 +27,11 @@ def sentence(rng, n, letters="abcdefgh"):
 
 
 def test_components_of_a_chain_and_odd_edges(spark):
-    edges = [(k, k + 1) for k in range(100)] + [(500, 400), (400, 300), (7, 7), (9, None)]
+    top = 2**63 - 1
+    edges = [(k, k + 1) for k in range(100)] + [(500, 400), (400, 300), (7, 7), (9, None), (top, top - 1), (top - 2, top - 1), (top - 3, top - 2)]
     found = {r["id"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert {k: found[k] for k in range(1, 101)} == dict.fromkeys(range(1, 101), 0)
-    assert found[500] == found[400] == 300
+    assert found[500] == found[400] == 300 and found[top] == found[top - 1] == top - 3
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 

@@ -22,7 +22,7 @@ def _linked_to_least(edges: DataFrame, own: bool) -> DataFrame:
 
 
 def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum("v"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+    return tuple(edges.agg(F.count("*"), F.sum(F.col("v").cast("decimal(20,0)")), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
