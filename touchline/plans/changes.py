@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import storage
 
-MOST_PARTS = 50
+MOST_PARTS = 200
 
 
 class ChangeTable:
@@ -40,8 +40,12 @@ class ChangeTable:
 
     def append(self, batch: str, changes: DataFrame, fingerprint: str = "") -> None:
         """Adds the changed rows of a batch and commits them together with its fingerprint."""
+        self.commit_part(batch, storage.write_version(changes, self.table_dir), fingerprint)
+
+    def commit_part(self, batch: str, part: str, fingerprint: str = "") -> None:
+        """Makes a part that is already written in the table's folder count."""
         log = self._log()
-        parts = [*log["parts"], storage.write_version(changes, self.table_dir)]
+        parts = [*log["parts"], part]
         if len(parts) > MOST_PARTS:
             parts = [storage.write_version(self._read(parts), self.table_dir)]
         storage.commit(self.spark, self.table_dir, json.dumps({"parts": parts, "batches": {**log["batches"], batch: fingerprint}}))

@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import utc_day
 from touchline.operators import fixtures as fx
+from touchline.plans import storage
 from touchline.plans.changes import ChangeTable
 
+BATCH, UNDATED = "_batch", "undated"
 STATE_COLUMNS = fx.RAW_FIXTURE_COLUMNS + ["fetched_at"]
 
 
@@ -63,10 +65,8 @@ class FixtureStateTable(ChangeTable):
             self.append(batch, merge_rows(None, rows), fingerprint)
 
 
-def _fetched_on(day: dt.date | None) -> Column:
-    """Whether a row was fetched on a UTC day."""
-    at = F.col("fetched_at")
-    return at.isNull() if day is None else (at >= _midnight(day)) & (at < _midnight(day + dt.timedelta(days=1)))
+DAYS_A_WRITE = 31
+"""Fetch days whose rows one job writes; each is still committed on its own."""
 
 
 def _midnight(day: dt.date) -> Column:
@@ -74,6 +74,13 @@ def _midnight(day: dt.date) -> Column:
     return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
 
 
+def _fetched_within(days: list[dt.date | None]) -> Column:
+    """Whether a row was fetched from the first to the last of some UTC days; None stands for rows without a time."""
+    at, dated = F.col("fetched_at"), [d for d in days if d is not None]
+    within = F.lit(False) if not dated else (at >= _midnight(min(dated))) & (at < _midnight(max(dated) + dt.timedelta(days=1)))
+    return within | at.isNull() if None in days else within
+
+
 def ingest_by_fetch_day(
     spark: SparkSession,
     feed: DataFrame,
@@ -83,19 +90,25 @@ def ingest_by_fetch_day(
     """Merges the feed into the table one fetch day at a time, in day order.
 
     Batches already committed are skipped, unless rows landed for their day since.
-    `before_batch` is called with each batch key before it is merged; a stop
-    raised there, or anywhere during a merge, leaves the table at its last
-    committed batch. Returns the table after the last batch.
+    One job writes the rows of up to `DAYS_A_WRITE` days, a folder each, which are
+    then committed day by day. `before_batch` is called with each batch key before
+    it is merged; a stop raised there, or anywhere during a merge, leaves the table
+    at its last committed batch. Returns the table after the last batch.
     """
     table = FixtureStateTable(spark, table_dir)
     done = table.committed_batches()
-    for d, fingerprint in fetch_days(feed).items():
-        key = "undated" if d is None else d.isoformat()
-        if done.get(key) == fingerprint:
-            continue
-        if before_batch is not None:
-            before_batch(key)
-        table.merge(key, feed.where(_fetched_on(d)), fingerprint)
+    key_of = lambda day: UNDATED if day is None else day.isoformat()
+    pending = [(day, fingerprint) for day, fingerprint in fetch_days(feed).items() if done.get(key_of(day)) != fingerprint]
+    batch = F.coalesce(utc_day(F.col("fetched_at")).cast("string"), F.lit(UNDATED))
+    for start in range(0, len(pending), DAYS_A_WRITE):
+        days = pending[start: start + DAYS_A_WRITE]
+        rows = fx.flatten_matches(feed.where(_fetched_within([d for d, _ in days]))).select(*STATE_COLUMNS, batch.alias(BATCH))
+        rows = rows.where(F.col(BATCH).isin([key_of(d) for d, _ in days])).repartition(BATCH)
+        version = storage.write_version(rows, table.table_dir, [BATCH])
+        for day, fingerprint in days:
+            if before_batch is not None:
+                before_batch(key_of(day))
+            table.commit_part(key_of(day), f"{version}/{BATCH}={key_of(day)}", fingerprint)
     out = table.read()
     if out is None:
         return spark.createDataFrame([], fx.current_fixtures(feed).select(*STATE_COLUMNS).schema)
