@@ -261,12 +261,16 @@ def upcoming_opponent_difficulty(team_mart: DataFrame, upcoming: DataFrame) -> D
             )
         ),
     ).where(F.col("team_id").isNotNull()).dropDuplicates(["team_id", "fixture_id"])
-    rated = sides.join(opponent_rows, "opponent_id", "left")
+    # Counted per pair first: the busiest club is then one row for each team that meets it.
+    pairs = sides.groupBy("team_id", "opponent_id").agg(F.count(F.lit(1)).alias("_n"))
+    rated = pairs.join(opponent_rows, "opponent_id", "left")
+    n, position = F.col("_n"), F.col("opponent_position")
+    placed = F.sum(F.when(position.isNotNull(), n))
     per_team = rated.groupBy("team_id").agg(
-        F.count(F.lit(1)).alias("upcoming"),
-        F.count_if(F.col("_rated")).alias("rated"),
-        F.avg(F.when(F.col("_rated"), F.col("opponent_position")).cast("double")).alias("avg_opponent_position"),
-        F.count_if(F.col("_rated") & (F.col("opponent_position") <= 4)).alias("top_four_opponents"),
+        F.sum(n).alias("upcoming"),
+        F.sum(F.when(F.col("_rated"), n)).alias("rated"),
+        (F.sum(position * n).cast("double") / placed).alias("avg_opponent_position"),
+        F.sum(F.when(position <= 4, n)).alias("top_four_opponents"),
     )
     teams = team_mart.select("league_code", "team_id")
     return teams.join(per_team, "team_id", "left").select(

@@ -12,8 +12,8 @@ def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, also used for job output.
 
     Uses `spark.checkpoint.dir` (or the SparkContext's checkpoint folder).
-    Only where neither is set, as in a local test session, does it set one
-    below the session's warehouse folder.
+    Where neither is set, a local session gets one below its warehouse folder.
+    On a cluster that folder may be one machine's own, so the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
@@ -21,6 +21,8 @@ def shared_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
     if not sc.getCheckpointDir():
