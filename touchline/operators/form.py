@@ -41,8 +41,11 @@ def team_match_results(finished: DataFrame) -> DataFrame:
 
 
 def newest_first() -> list[Column]:
-    """Match order from newest: later date first (null dates oldest), then greater id."""
-    return [F.col("fixture_date").desc_nulls_last(), F.col("fixture_id").desc()]
+    """Match order from newest: later date first (null dates oldest), then greater id.
+
+    A team on both sides of a match has its home row first.
+    """
+    return [F.col("fixture_date").desc_nulls_last(), F.col("fixture_id").desc(), F.col("is_home").desc()]
 
 
 def recent_by_venue(results: DataFrame, n: int = FORM_LENGTH) -> DataFrame:
@@ -69,7 +72,7 @@ def recent_overall(results: DataFrame, n: int = FORM_LENGTH) -> DataFrame:
     )
 
 
-NEWEST_FIRST_SQL = "fixture_date DESC NULLS LAST, fixture_id DESC"
+NEWEST_FIRST_SQL = "fixture_date DESC NULLS LAST, fixture_id DESC, is_home DESC"
 
 
 def _form(condition_sql: str) -> Column:
@@ -110,13 +113,13 @@ _RESULTS_CTE = """, results AS (
 ), by_venue AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY team_id, is_home
-                                     ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC) AS rn
+                                     ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC, is_home DESC) AS rn
         FROM labelled
     ) WHERE rn <= 5
 ), overall AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY team_id
-                                     ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC) AS recency
+                                     ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC, is_home DESC) AS recency
         FROM labelled
     ) WHERE recency <= 5
 )
@@ -135,11 +138,11 @@ SELECT team_id, CAST(recency AS INTEGER) AS recency, fixture_id, fixture_date, i
 """
 
 TEAM_FORM_STRINGS_SQL = fx.CURRENT_FIXTURES_CTE + _RESULTS_CTE + """
-, o AS (SELECT team_id, string_agg(match_result, '' ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC) AS f
+, o AS (SELECT team_id, string_agg(match_result, '' ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC, is_home DESC) AS f
         FROM overall WHERE team_id IS NOT NULL GROUP BY team_id)
-, h AS (SELECT team_id, string_agg(match_result, '' ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC) AS f
+, h AS (SELECT team_id, string_agg(match_result, '' ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC, is_home DESC) AS f
         FROM by_venue WHERE team_id IS NOT NULL AND is_home = 1 GROUP BY team_id)
-, a AS (SELECT team_id, string_agg(match_result, '' ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC) AS f
+, a AS (SELECT team_id, string_agg(match_result, '' ORDER BY fixture_date DESC NULLS LAST, fixture_id DESC, is_home DESC) AS f
         FROM by_venue WHERE team_id IS NOT NULL AND is_home = 0 GROUP BY team_id)
 SELECT o.team_id, o.f AS team_form, h.f AS team_form_home, a.f AS team_form_away
 FROM o LEFT JOIN h USING (team_id) LEFT JOIN a USING (team_id)
