@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.hash_filter import may_be_among
 from touchline.llm.workspace import rekeyed, written
 
 LEAST_WORDS = 5
@@ -33,7 +34,10 @@ def lines_of(docs: DataFrame, places: DataFrame | None = None) -> DataFrame:
     lines = docs.where("text is not null").select(
         F.col("doc_id").cast("long"), F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
     lines = lines.select(F.struct("doc_id", "line_no").alias("place"), "line")
-    lines = lines if places is None else lines.join(places, "place", "left_semi")
+    if places is not None:
+        # Most other lines stop here, before they are shuffled.
+        lines = lines.where(may_be_among(F.xxhash64("place"), places.select(F.xxhash64("place"))))
+        lines = lines.join(places, "place", "left_semi")
     words = F.split(F.btrim("line", F.lit(" \t\r")), " ")
     return lines.select("place", words.alias("words")).where(F.size("words") >= LEAST_WORDS)
 
