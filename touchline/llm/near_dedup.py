@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
+from touchline.llm.hash_filter import may_be_among
 from touchline.llm.wordhash import shingle_hashes
 from touchline.llm.workspace import map_batches, rekeyed, written
 
@@ -117,14 +118,15 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int,
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(doc_id, set) of the documents whose ids are in `wanted`."""
+    """(doc_id, set) of the documents whose ids are in `wanted`, and of a few others; texts are not shuffled."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_hashes(t.as_py(), width).view(np.int64) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "set"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.distinct(), "doc_id", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
+    texts = texts.where(may_be_among(F.xxhash64("doc_id"), wanted.select(F.xxhash64("doc_id"))))
     return written(map_batches(texts, full, "doc_id long, set array<long>"), "near-dedup")
 
 
