@@ -14,19 +14,20 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.workspace import map_batches
 
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 400_000
 """Words whose ids a process remembers, the first that it meets; a bound on memory, without effect on results."""
 
-
-PLAIN_WORD = re.compile("([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,]?)")
+PLAIN_WORDS = re.compile(r"^([a-zA-ZÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)$", re.MULTILINE)
+"""Letters, with any ASCII signs after them; one word a line."""
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -38,51 +39,58 @@ def piece_lengths(n: int, longest: int) -> list[int]:
 class WordIds:
     """Token ids of texts as little-endian 32-bit integers.
 
-    For tokenizers that split at spaces and drop them, part letters from other signs, ignore case and
-    mark the last token of a word with `</w>`: a word has the same ids wherever it stands, so each is
-    tokenized once and then looked up.
+    For byte-level tokenizers that split at white space and drop it, part letters from other signs, ignore
+    case and mark the last token of a word with `</w>`: a word has the same ids wherever it stands, so each
+    is tokenized once and then looked up.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.last = {i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")}
-        self.signs = {s: self._ids([s])[0] for s in ("", ".", ",")}
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self.tokenizer, self.plain = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+        # Words of small letters need no more than being split at spaces.
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [text.split(" ") for text in texts]
-        ids = self._learn(set(chain.from_iterable(split)))
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        new = self._learn(set().union(*split).difference(self.known))
+        beyond = list(islice(new, max(0, KNOWN_WORDS - len(self.known)), None))
+        self.known.update(new)
+        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in beyond:
+            del self.known[word]
+        return found
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Ids by word: plain words are tokenized many at a time and without the signs after them, others singly."""
+        parts = PLAIN_WORDS.findall("\n".join(words))
+        small = list({letters.lower() for letters, _ in parts})
+        ids = dict(zip(small, self._plain_ids(small)))
+        signs = {s for _, s in parts}
+        signs = dict(zip(signs, self._ids(list(signs))))
+        found = {letters + sign: ids[letters.lower()] + signs[sign] for letters, sign in parts}
+        odd = list(words.difference(found))
+        found.update(zip(odd, self._ids(odd)))
+        return found
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
 
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Ids by word: of plain words without the full stop or comma after them, many at a time, of others singly."""
-        parts, odd = {}, []
-        for word in words:
-            if match := PLAIN_WORD.fullmatch(word):
-                parts[word] = match[1].lower(), match[2]
-            else:
-                odd.append(word)
-        plain = {p for p, _ in parts.values()}
-        ids = {p: self.known[p] for p in plain if p in self.known}
-        new = list(plain.difference(ids))
-        runs, each = [" ".join(new[i: i + 200]) for i in range(0, len(new), 200)], iter(new)
-        for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False):
-            found, start = e.ids, 0
-            for end, i in enumerate(found, 1):
-                if i in self.last:
-                    ids[next(each)] = struct.pack(f"<{end - start}I", *found[start:end])
-                    start = end
-        self.known.update((word, ids[word]) for word in new[: max(0, KNOWN_WORDS - len(self.known))])
-        found = dict(zip(odd, self._ids(odd)))
-        found.update((word, ids[p] + self.signs[sign]) for word, (p, sign) in parts.items())
-        return found
+    def _plain_ids(self, words: list[str]) -> Iterator[bytes]:
+        for i in range(0, len(words), 20_000):
+            runs = [" ".join(words[k: k + 200]) for k in range(i, min(i + 20_000, len(words)), 200)]
+            found = self.plain.encode_batch_fast(runs, add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, "<u4") for e in found])
+            ends, data = (4 * (np.flatnonzero(self.is_last[ids]) + 1)).tolist(), ids.tobytes()
+            yield from map(data.__getitem__, map(slice, [0, *ends[:-1]], ends))
 
 
 @functools.lru_cache(maxsize=1)
@@ -135,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, longes
     return packed.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 
-def _portions(batches: Iterator[pa.RecordBatch], chars: int = 4_000_000) -> Iterator[tuple[list[int], list[str]]]:
+def _portions(batches: Iterator[pa.RecordBatch], chars: int = 2_000_000) -> Iterator[tuple[list[int], list[str]]]:
     """Ids and texts of some documents at a time, with about so many characters."""
     doc_ids, texts, held = [], [], 0
     for batch in batches:
@@ -151,8 +159,6 @@ def _portions(batches: Iterator[pa.RecordBatch], chars: int = 4_000_000) -> Iter
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    import numpy as np
-
     columns = list(zip(*rows))
     arrays = [pa.array(c, pa.int64()) for c in columns[:5]]
     if len(columns) > 5:
