@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import audit, coverage, form, history, league, quality, ratings, serving, sketches, standings
+from touchline.operators import (audit, coverage, form, history, league, mart_changes, outlook, quality, ratings, serving, sketches,
+                                 standings)
 from touchline.operators import fixtures as fx
 from touchline.operators.versions import VERSION_COLUMNS
 from touchline.plans import backfill, refresh, reload, storage, upsert, version_history
@@ -332,6 +333,21 @@ def rows_missing_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.rows_missing_from_marts(m.stage_standings, m.stage_scorers, m.finished, m.upcoming, team_mart)
 
 
+CHANGES_SINCE = "2026-01-20T00:00:00Z"
+
+
+def refresh_changes(spark: SparkSession, data_dir: str, since: str = CHANGES_SINCE) -> DataFrame:
+    """What the marts of everything fetched hold differently from those of what was fetched before `since`."""
+    m, marts = _models(spark, data_dir), []
+    before = [df.where(F.col("fetched_at") < F.to_timestamp(F.lit(since))) for df in (m.feed, m.standing_docs, m.scorer_docs)]
+    for state in (Models(*before, m.competitions), m):
+        state.share_current_fixtures(f"{storage.new_run_dir(spark, 'current_fixtures')}/fixtures")
+        team_mart = _written(state.team_performance, spark, "team_performance")
+        marts.append({"team_performance": team_mart, "player_performance": state.player_performance,
+                      "fixture_previews": state.fixture_previews(team_mart)})
+    return mart_changes.refresh_changes(*marts)
+
+
 # league analytics --------------------------------------------------------
 
 def recompute_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -531,6 +547,12 @@ def cup_opponent_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.cup_opponent_strength(m.stage_fixtures, m.competitions, _league_outlook(m, spark)[0])
 
 
+def scorer_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected goals and assists of every league scorer in the team's next league fixture."""
+    m = _shared(spark, data_dir)
+    return outlook.scorer_outlook(standings.stage_scorers(m.scorer_entries), m.team_mart_standings, _league_outlook(m, spark)[1])
+
+
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elo rating of every team after replaying all complete results."""
     return ratings.elo_ratings(_models(spark, data_dir).finished)
