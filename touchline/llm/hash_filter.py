@@ -43,13 +43,13 @@ PLAIN_BITS = 26
 def may_be_among(key: Column, hashes: DataFrame) -> Column:
     """Whether a 64-bit hash may be in the only column of `hashes`, by built-in functions alone.
 
-    The filter is a scalar subquery: an array of long integers, each with 64 places.
+    Null hashes are in no set. The filter is a scalar subquery: an array of long integers, each with 64 places.
     """
     spark, block = hashes.sparkSession, 1 << 10
     place = lambda h: F.shiftrightunsigned(h, 64 - PLAIN_BITS)
     held = place(F.col(hashes.columns[0]))
     bit = F.element_at(F.array(*[F.lit(1 << k if k < 63 else -(1 << 63)).cast("long") for k in range(64)]), (held % 64 + 1).cast("int"))
-    bits = hashes.select(F.shiftright(held, 6).alias("at"), bit.alias("bits"))
+    bits = hashes.where(held.isNotNull()).select(F.shiftright(held, 6).alias("at"), bit.alias("bits"))
     empty = spark.range(1 << (PLAIN_BITS - 6)).select(F.col("id").alias("at"), F.lit(0).cast("long").alias("bits"))
     bits = bits.unionByName(empty).groupBy("at").agg(F.bit_or("bits").alias("bits"))
     in_order = lambda at: F.array_sort(F.collect_list(F.struct(at, "bits")))["bits"].alias("bits")
