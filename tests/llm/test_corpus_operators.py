@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -223,6 +225,33 @@ def test_domain_scores_prefer_the_target(spark):
     assert rows[200].score is None and rows[201].n_words == 0
 
 
+def test_domain_scores_equal_plain_counts(spark, monkeypatch):
+    rng = random.Random(12)
+    texts = [sentence(rng, rng.randint(1, 40), "ab") for _ in range(60)] + [None, " ", "one", "One", "long " * 3000]
+    wanted = set(range(0, 65, 3))
+    monkeypatch.setattr(lm_scoring, "PORTION_WORDS", 100)
+    monkeypatch.setattr(lm_scoring, "RANGE_WORDS", 500)
+    target = spark.createDataFrame([(k,) for k in wanted], "doc_id long")
+    rows = {r.doc_id: r for r in lm_scoring.score_by_cross_entropy(documents(spark, texts), target).collect()}
+
+    split = [(t or "").lower().split() for t in texts]
+    grams = [Counter([*w, *([None] if w else []), *zip([None, *w], w)]) for w in split]
+    vocabulary = len({w for words in split for w in words})
+    size = [sum(len(split[k]) for k in ids) for ids in (wanted, range(len(texts)))]
+    for k, words in enumerate(split):
+        assert rows[k].n_words == len(words)
+        for ids, read, loss in ((wanted, size[0], rows[k].target_loss), (range(len(texts)), size[1], rows[k].background_loss)):
+            others, scale, total = [i for i in ids if i != k], size[0] / read, 0.0
+            n = Counter()
+            for i in others:
+                n.update(grams[i])
+            length = sum(len(split[i]) for i in others)
+            for before, word in zip([None, *words], words):
+                single = (scale * n[word] + 1) / (scale * length + vocabulary)
+                total -= math.log((scale * n[before, word] + 50 * single) / (scale * n[before] + 50))
+            assert loss is None if not words else loss == pytest.approx(total / len(words))
+
+
 def test_domain_scores_know_rare_words_of_a_large_vocabulary(spark):
     common = [" ".join(f"common{k + i}" for i in range(1000)) for k in range(0, 40_000, 1000)] * 3
     rare = [" ".join(f"rare{k}x{i}" for i in range(50)) for k in range(40)]

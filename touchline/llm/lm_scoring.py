@@ -1,82 +1,108 @@
 """Domain scores of documents by cross-entropy difference of two n-gram models.
 
 One model is trained on target documents, the other on all documents. Both share the vocabulary and the
-smoothing, so their losses on a word differ only by what they have read. A document's score is the mean
-difference per word: below zero, it reads more like the target than like the rest.
+smoothing, and the counts of the second are scaled to as many words as the target has, so their losses on a word
+differ only by what they have read. A document's score is the mean difference per word: below zero, it reads
+more like the target than like the rest. No model counts the document that it scores.
 
-Every word and every pair of words has counts of its own, in a table that grows with the corpus. Documents are
-read once, in portions. Each portion counts its words and pairs before they are shuffled, and gets back the
-corpus's counts of those that other portions hold too; of all others its own counts are the corpus's.
+Every word and every pair of words has counts of its own. Documents are read once and kept in portions, as
+numbers of their words. Each portion sums its counts and sends them on as sorted, compressed arrays, one per
+range of hashes; the sums over all portions return in the same order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.wordhash import BASE, mixed, word_hashes
 from touchline.llm.workspace import map_batches, written
 
-PORTION_WORDS = 1 << 19
+PORTION_WORDS = 1 << 21
 """Words after which a portion ends with its document; a bound on memory, without effect on results."""
+RANGE_WORDS = 1 << 20
+"""Words of the corpus for each range of hashes; a bound on memory, without effect on results."""
 SMOOTHING = 50.0
-ROWS = pa.schema({"portion": pa.int64(), "doc_id": pa.int64(), "target": pa.bool_(), "words": pa.binary(), "slot": pa.int32(),
-                  "gram": pa.int64(), "is_word": pa.bool_(), "n": pa.int64(), "n_target": pa.int64()})
-"""A document has doc_id, target and its words as numbers; a word or pair of a portion has the columns from slot on."""
+PORTIONS = "portion long, doc_ids array<long>, target array<boolean>, lengths array<long>, words binary, n_known long, known binary"
+SUMS = "range long, portion long, size long, {0}n_target binary, n binary"
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Long integers, compressed with their lowest bytes first and their highest last."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: pa.Scalar, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data.as_buffer(), 8 * int(size), "zstd"), np.uint8)
+    return planes.reshape(8, int(size)).T.copy().view(np.int64)[:, 0]
 
 
-@dataclass
 class Portion:
-    """Texts as numbers of their words, with a count for each word, for the start of a text, and for each pair."""
-
-    texts: list[np.ndarray]
-    target: list[bool]
-
-    def __post_init__(self):
-        self.own = np.concatenate(self.texts).astype(np.int64)
-        self.start = int(self.own.max(initial=-1)) + 1
-        first = np.array([self.start])
-        self.before = np.concatenate([self.own[:0], *(part for t in self.texts if len(t) for part in (first, t[:-1]))])
-        self.pairs, pair = np.unique(self.before * (self.start + 1) + self.own, return_inverse=True)
-        self.pair = pair + self.start + 1
-        wanted = np.repeat(np.array(self.target, bool), [len(t) for t in self.texts])
-        self.counts = np.array([self._count(wanted), self._count(np.ones_like(wanted))])
-
-    def _count(self, chosen: np.ndarray) -> np.ndarray:
-        starts = self.before[chosen & (self.before == self.start)]
-        return np.bincount(np.concatenate([self.own[chosen], starts, self.pair[chosen]]), minlength=self.start + 1 + len(self.pairs))
-
-    def losses(self, side: int, words: int, vocabulary: int) -> np.ndarray:
-        """The loss of each word in a model that has read so many words, smoothed towards single words."""
-        n = self.counts[side]
-        single = (n[self.own] + 1) / (words + vocabulary)
-        return -np.log((n[self.pair] + SMOOTHING * single) / (n[self.before] + SMOOTHING))
-
-
-def portion_rows(number: int, docs: list[tuple[int | None, bool, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Rows of `ROWS` for documents, given by doc_id, target and the hashes of their words."""
-    ids, target, hashes = zip(*docs)
-    vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
-    texts = np.split(words.astype(np.int32), np.cumsum([len(h) for h in hashes])[:-1])
-    yield _rows(number, len(ids), doc_id=ids, target=target, words=[t.tobytes() for t in texts])
-    portion = Portion(texts, target)
-    known = np.append(vocabulary, np.uint64(0))
-    before, own = np.divmod(portion.pairs, portion.start + 1)
-    grams = np.concatenate([known, mixed(known[before] * np.uint64(BASE) + known[own])])
-    slots = np.arange(len(grams))
-    yield _rows(number, len(grams), slot=slots, gram=grams.view(np.int64), is_word=slots < portion.start,
-                n=portion.counts[1], n_target=portion.counts[0])
+    """The words of some texts and their grams: each word, the start of a text, and each pair, in order of their hashes.
 
+    The hash of a pair is odd, all others are even.
+    """
 
-def _rows(number: int, length: int, **columns) -> pa.RecordBatch:
-    columns["portion"] = np.full(length, number)
-    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(length, f.type) for f in ROWS], schema=ROWS)
+    def __init__(self, row: pa.Table):
+        self.doc_ids, self.lengths = row["doc_ids"][0].values, row["lengths"][0].values.to_numpy()
+        self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        self.wanted = np.array(row["target"][0].as_py(), bool)[self.doc]
+        own = unpacked(row["words"][0], len(self.doc))
+        known = np.append(unpacked(row["known"][0], row["n_known"][0].as_py()).view(np.uint64), np.uint64(0))
+        start = len(known) - 1
+        self.first = np.diff(self.doc, prepend=-1) > 0
+        before = np.where(self.first, start, np.roll(own, 1))
+        pairs, pair = np.unique(before * len(known) + own, return_inverse=True)
+        left, right = np.divmod(pairs, len(known))
+        grams = np.concatenate([known, mixed(known[left] * np.uint64(BASE) + known[right]) | np.uint64(1)])
+        order = np.argsort(grams)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.grams, self.own, self.before, self.pair = grams[order], place[own], place[before], place[len(known) + pair]
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each gram occurs among the chosen words."""
+        found = [self.own[chosen], self.before[chosen & self.first], self.pair[chosen]]
+        return np.bincount(np.concatenate(found), minlength=len(self.grams))
+
+    def in_document(self, gram: np.ndarray) -> np.ndarray:
+        """For the gram at each word, how often its document has it."""
+        _, at, n = np.unique(self.doc * len(self.grams) + gram, return_inverse=True, return_counts=True)
+        return n[at]
+
+    def mean_losses(self, models: list[tuple[np.ndarray, int, np.ndarray]], vocabulary: int) -> list[pa.Array]:
+        """The mean loss of each document in models, given by their counts, their words, and which words they have read."""
+        own, pair = self.in_document(self.own), self.in_document(self.pair)
+        before = np.where(self.first, 1, np.roll(own, 1))
+        found = []
+        for n, read, held in models:
+            scale = models[0][1] / max(read, 1)
+            single = (scale * (n[self.own] - held * own) + 1) / (scale * (read - held * self.lengths[self.doc]) + vocabulary)
+            both = scale * (n[self.pair] - held * pair) + SMOOTHING * single
+            loss = np.log(scale * (n[self.before] - held * before) + SMOOTHING) - np.log(both)
+            sums = np.bincount(self.doc, loss, len(self.lengths))
+            found.append(pa.array(sums / np.maximum(self.lengths, 1), mask=self.lengths == 0))
+        return found
+
+
+def portion_row(number: int, docs: list[tuple[int | None, bool, np.ndarray]]) -> pa.RecordBatch:
+    """A row of `PORTIONS` for documents, given by doc_id, target and the hashes of their words."""
+    ids, target, hashes = zip(*docs)
+    known, words, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    order = np.argsort(-n)  # frequent words get small numbers, which compress well
+    number_of = np.empty(len(order), np.int64)
+    number_of[order] = np.arange(len(order))
+    known = known & ~np.uint64(1)
+    return pa.RecordBatch.from_pydict({
+        "portion": pa.array([number]), "doc_ids": pa.array([ids], pa.list_(pa.int64())), "target": pa.array([target], pa.list_(pa.bool_())),
+        "lengths": pa.array([[len(h) for h in hashes]], pa.list_(pa.int64())), "words": pa.array([packed(number_of[words])], pa.binary()),
+        "n_known": pa.array([len(known)]), "known": pa.array([packed(known[order])], pa.binary())})
 
 
 def in_portions(docs: DataFrame) -> DataFrame:
@@ -89,13 +115,47 @@ def in_portions(docs: DataFrame) -> DataFrame:
                 held.append((doc.as_py(), bool(target.as_py()), word_hashes(text.as_py())))
                 size += len(held[-1][2]) + 1
                 if size >= PORTION_WORDS:
-                    yield from portion_rows(number, held)
+                    yield portion_row(number, held)
                     number, held, size = number + 1, [], 0
         if held:
-            yield from portion_rows(number, held)
+            yield portion_row(number, held)
+
+    return written(map_batches(docs.select("doc_id", "text", "target"), cut, PORTIONS), "scoring")
+
 
-    schema = "portion long, doc_id long, target boolean, words binary, slot int, gram long, is_word boolean, n long, n_target long"
-    return written(map_batches(docs.select("doc_id", "text", "target"), cut, schema), "scoring")
+def summed(portions: DataFrame, ranges: int) -> DataFrame:
+    """The corpus's counts of the grams of each portion, by range; n_words is the words that a range holds, in one of its rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                row = pa.Table.from_batches([batch.slice(k, 1)])
+                portion = Portion(row)
+                at = ((portion.grams >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+                edges = np.flatnonzero(np.diff(at)) + 1
+                part = lambda numbers: np.split(numbers, edges)
+                yield pa.RecordBatch.from_pydict({
+                    "range": at[np.append(0, edges)], "portion": np.full(len(edges) + 1, row["portion"][0].as_py()),
+                    "size": np.diff(np.concatenate([[0], edges, [len(at)]])),
+                    "grams": pa.array([packed(np.diff(g, prepend=np.uint64(0))) for g in part(portion.grams)], pa.binary()),
+                    "n_target": pa.array([*map(packed, part(portion.counts(portion.wanted)))], pa.binary()),
+                    "n": pa.array([*map(packed, part(portion.counts(portion.wanted | True)))], pa.binary())})
+
+    def add(cells: pa.Table) -> pa.Table:
+        sizes = cells["size"].to_numpy()
+        read = lambda name: [unpacked(data, n) for data, n in zip(cells[name], sizes)]
+        grams, at = np.unique(np.concatenate([np.cumsum(g.view(np.uint64), dtype=np.uint64) for g in read("grams")]), return_inverse=True)
+        ends = np.cumsum(sizes)[:-1]
+        sums = {}
+        for name in ("n_target", "n"):
+            total = np.bincount(at, np.concatenate(read(name))).astype(np.int64)
+            sums[name] = pa.array([*map(packed, np.split(total[at], ends))], pa.binary())
+        n_words = np.zeros(len(sizes), np.int64)
+        n_words[0] = np.count_nonzero((grams & np.uint64(1) == 0) & (grams > 0))
+        return pa.table({"range": cells["range"], "portion": cells["portion"], "size": cells["size"], "n_words": n_words, **sums})
+
+    counted = map_batches(portions, count, SUMS.format("grams binary, "))
+    return written(counted.groupBy("range").applyInArrow(add, SUMS.format("n_words long, ")), "scoring")
 
 
 def score_by_cross_entropy(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -104,28 +164,23 @@ def score_by_cross_entropy(docs: DataFrame, target: DataFrame) -> DataFrame:
     `target` lists the doc_id of the target's documents; null, unknown and repeated ones do no harm. Losses
     are means per word in nats. A null or blank text has no words, and its losses and score are null.
     Repeated rows get a row each; columns other than doc_id and text are not read. An empty table gives an
-    empty result.
+    empty result. Without a target, every score is 0.
     """
     wanted = target.select(F.col("doc_id").cast("long")).distinct().withColumn("target", F.lit(True))
-    rows = in_portions(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left"))
-    total = rows.where("is_word").agg(F.sum("n_target"), F.sum("n"), F.count_distinct("gram")).first()
-    read, vocabulary = [n or 0 for n in total[:2]], total[2]
-
-    everywhere = Window.partitionBy("gram")
-    grams = rows.where("slot is not null").select(
-        F.col("portion").alias("holder"), "slot", F.count("*").over(everywhere).alias("holders"),
-        F.sum("n_target").over(everywhere).alias("n_target"), F.sum("n").over(everywhere).alias("n"))
-    grams = grams.where("holders > 1").drop("holders")
+    portions = in_portions(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left"))
+    length = lambda chosen: F.aggregate(F.zip_with("lengths", "target", chosen), F.lit(0).cast("long"), lambda a, b: a + b)
+    read = portions.agg(F.sum(length(lambda n, t: F.when(t, n).otherwise(0))), F.sum(length(lambda n, t: n))).first()
+    read = [n or 0 for n in read]
+    sums = summed(portions, 1 + read[1] // RANGE_WORDS)
+    vocabulary = sums.agg(F.sum("n_words")).first()[0] or 0
 
     def scored(texts: pa.Table, found: pa.Table) -> pa.Table:
-        words = [np.frombuffer(t.as_py(), np.int32) for t in texts["words"]]
-        portion = Portion(words, texts["target"].to_pylist())
-        portion.counts[:, found["slot"].to_numpy()] = [found["n_target"].to_numpy(), found["n"].to_numpy()]
-        ends = np.cumsum([len(t) for t in words])[:-1]
-        means = [[part.mean() if len(part) else None for part in np.split(portion.losses(side, read[side], vocabulary), ends)] for side in (0, 1)]
-        return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array([len(t) for t in words], pa.int64()),
-                         "target_loss": pa.array(means[0], pa.float64()), "background_loss": pa.array(means[1], pa.float64())})
-
-    texts = rows.where("words is not null").select("portion", "doc_id", "target", "words").groupBy("portion")
-    found = texts.cogroup(grams.groupBy("holder")).applyInArrow(scored, "doc_id long, n_words long, target_loss double, background_loss double")
+        portion, found = Portion(texts), found.sort_by("range")
+        n_target, n = (np.concatenate([unpacked(data, size.as_py()) for data, size in zip(found[name], found["size"])]) for name in ("n_target", "n"))
+        losses = portion.mean_losses([(n_target, read[0], portion.wanted), (n, read[1], portion.wanted | True)], vocabulary)
+        return pa.table({"doc_id": portion.doc_ids, "n_words": portion.lengths, "target_loss": losses[0], "background_loss": losses[1]})
+
+    sums = sums.select(F.col("portion").alias("holder"), "range", "size", "n_target", "n")
+    found = portions.groupBy("portion").cogroup(sums.groupBy("holder")).applyInArrow(
+        scored, "doc_id long, n_words long, target_loss double, background_loss double")
     return found.withColumn("score", F.col("target_loss") - F.col("background_loss"))
