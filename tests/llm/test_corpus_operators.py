@@ -241,7 +241,7 @@ def test_domain_scores_equal_plain_counts(spark, monkeypatch):
     for k, words in enumerate(split):
         assert rows[k].n_words == len(words)
         for ids, read, loss in ((wanted, size[0], rows[k].target_loss), (range(len(texts)), size[1], rows[k].background_loss)):
-            others, scale, total = [i for i in ids if i != k], size[0] / read, 0.0
+            others, scale, total = [i for i in ids if i != k or ids is not wanted], size[0] / read, 0.0
             n = Counter()
             for i in others:
                 n.update(grams[i])

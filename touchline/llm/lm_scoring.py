@@ -3,7 +3,8 @@
 One model is trained on target documents, the other on all documents. Both share the vocabulary and the
 smoothing, and the counts of the second are scaled to as many words as the target has, so their losses on a word
 differ only by what they have read. A document's score is the mean difference per word: below zero, it reads
-more like the target than like the rest. No model counts the document that it scores.
+more like the target than like the rest. The target's model leaves out the document that it scores, so documents
+of the target are scored like all others; the model of all documents has read every one.
 
 Every word and every pair of words has counts of its own. Documents are read once and kept in portions, as
 numbers of their words. Each portion sums its counts and sends them on as sorted, compressed arrays, one per
@@ -28,7 +29,7 @@ PORTION_WORDS = 1 << 21
 RANGE_WORDS = 1 << 20
 """Words of the corpus for each range of hashes; a bound on memory, without effect on results."""
 SMOOTHING = 50.0
-PORTIONS = "portion long, doc_ids array<long>, target array<boolean>, lengths array<long>, words binary, n_known long, known binary"
+PORTIONS = "portion long, doc_ids array<long>, lengths array<long>, words binary, n_known long, known binary"
 SUMS = "range long, portion long, size long, {0}n_target binary, n binary"
 
 
@@ -52,7 +53,7 @@ class Portion:
     def __init__(self, row: pa.Table):
         self.doc_ids, self.lengths = row["doc_ids"][0].values, row["lengths"][0].values.to_numpy()
         self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        self.wanted = np.array(row["target"][0].as_py(), bool)[self.doc]
+        self.wanted = np.isin(self.doc, row["target"][0].as_py() or [])
         own = unpacked(row["words"][0], len(self.doc))
         known = np.append(unpacked(row["known"][0], row["n_known"][0].as_py()).view(np.uint64), np.uint64(0))
         start = len(known) - 1
@@ -77,50 +78,58 @@ class Portion:
         return n[at]
 
     def mean_losses(self, models: list[tuple[np.ndarray, int, np.ndarray]], vocabulary: int) -> list[pa.Array]:
-        """The mean loss of each document in models, given by their counts, their words, and which words they have read."""
+        """The mean loss of each document in models, given by their counts, their words, and the words whose document they leave out."""
         own, pair = self.in_document(self.own), self.in_document(self.pair)
         before = np.where(self.first, 1, np.roll(own, 1))
         found = []
-        for n, read, held in models:
+        for n, read, without in models:
             scale = models[0][1] / max(read, 1)
-            single = (scale * (n[self.own] - held * own) + 1) / (scale * (read - held * self.lengths[self.doc]) + vocabulary)
-            both = scale * (n[self.pair] - held * pair) + SMOOTHING * single
-            loss = np.log(scale * (n[self.before] - held * before) + SMOOTHING) - np.log(both)
+            single = (scale * (n[self.own] - without * own) + 1) / (scale * (read - without * self.lengths[self.doc]) + vocabulary)
+            both = scale * (n[self.pair] - without * pair) + SMOOTHING * single
+            loss = np.log(scale * (n[self.before] - without * before) + SMOOTHING) - np.log(both)
             sums = np.bincount(self.doc, loss, len(self.lengths))
             found.append(pa.array(sums / np.maximum(self.lengths, 1), mask=self.lengths == 0))
         return found
 
 
-def portion_row(number: int, docs: list[tuple[int | None, bool, np.ndarray]]) -> pa.RecordBatch:
-    """A row of `PORTIONS` for documents, given by doc_id, target and the hashes of their words."""
-    ids, target, hashes = zip(*docs)
+def portion_row(number: int, docs: list[tuple[int | None, np.ndarray]]) -> pa.RecordBatch:
+    """A row of `PORTIONS` for documents, given by doc_id and the hashes of their words."""
+    ids, hashes = zip(*docs)
     known, words, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
     order = np.argsort(-n)  # frequent words get small numbers, which compress well
     number_of = np.empty(len(order), np.int64)
     number_of[order] = np.arange(len(order))
     known = known & ~np.uint64(1)
     return pa.RecordBatch.from_pydict({
-        "portion": pa.array([number]), "doc_ids": pa.array([ids], pa.list_(pa.int64())), "target": pa.array([target], pa.list_(pa.bool_())),
+        "portion": pa.array([number]), "doc_ids": pa.array([ids], pa.list_(pa.int64())),
         "lengths": pa.array([[len(h) for h in hashes]], pa.list_(pa.int64())), "words": pa.array([packed(number_of[words])], pa.binary()),
         "n_known": pa.array([len(known)]), "known": pa.array([packed(known[order])], pa.binary())})
 
 
 def in_portions(docs: DataFrame) -> DataFrame:
-    """The rows of all portions, from (doc_id, text, target)."""
+    """The rows of all portions, from (doc_id, text)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, held, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            for doc, text, target in zip(batch["doc_id"], batch["text"], batch["target"]):
-                held.append((doc.as_py(), bool(target.as_py()), word_hashes(text.as_py())))
-                size += len(held[-1][2]) + 1
+            for doc, text in zip(batch["doc_id"], batch["text"]):
+                held.append((doc.as_py(), word_hashes(text.as_py())))
+                size += len(held[-1][1]) + 1
                 if size >= PORTION_WORDS:
                     yield portion_row(number, held)
                     number, held, size = number + 1, [], 0
         if held:
             yield portion_row(number, held)
 
-    return written(map_batches(docs.select("doc_id", "text", "target"), cut, PORTIONS), "scoring")
+    return written(map_batches(docs.select("doc_id", "text"), cut, PORTIONS), "scoring")
+
+
+def places_of(portions: DataFrame, target: DataFrame) -> DataFrame:
+    """Where the target's documents stand in each portion, and how many words they have; texts are not shuffled for it."""
+    docs = portions.select("portion", F.posexplode(F.arrays_zip("doc_ids", "lengths")).alias("place", "doc"))
+    docs = docs.select("portion", "place", F.col("doc.doc_ids").alias("doc_id"), F.col("doc.lengths").alias("length"))
+    found = docs.join(target.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
+    return written(found.groupBy("portion").agg(F.collect_list("place").alias("target"), F.sum("length").alias("n_words")), "scoring")
 
 
 def summed(portions: DataFrame, ranges: int) -> DataFrame:
@@ -166,18 +175,18 @@ def score_by_cross_entropy(docs: DataFrame, target: DataFrame) -> DataFrame:
     Repeated rows get a row each; columns other than doc_id and text are not read. An empty table gives an
     empty result. Without a target, every score is 0.
     """
-    wanted = target.select(F.col("doc_id").cast("long")).distinct().withColumn("target", F.lit(True))
-    portions = in_portions(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left"))
-    length = lambda chosen: F.aggregate(F.zip_with("lengths", "target", chosen), F.lit(0).cast("long"), lambda a, b: a + b)
-    read = portions.agg(F.sum(length(lambda n, t: F.when(t, n).otherwise(0))), F.sum(length(lambda n, t: n))).first()
-    read = [n or 0 for n in read]
+    portions = in_portions(docs.select(F.col("doc_id").cast("long"), "text"))
+    n_words = portions.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    places = places_of(portions, target)
+    read = [places.agg(F.sum("n_words")).first()[0] or 0, n_words]
+    portions = portions.join(places.drop("n_words"), "portion", "left")
     sums = summed(portions, 1 + read[1] // RANGE_WORDS)
     vocabulary = sums.agg(F.sum("n_words")).first()[0] or 0
 
     def scored(texts: pa.Table, found: pa.Table) -> pa.Table:
         portion, found = Portion(texts), found.sort_by("range")
         n_target, n = (np.concatenate([unpacked(data, size.as_py()) for data, size in zip(found[name], found["size"])]) for name in ("n_target", "n"))
-        losses = portion.mean_losses([(n_target, read[0], portion.wanted), (n, read[1], portion.wanted | True)], vocabulary)
+        losses = portion.mean_losses([(n_target, read[0], portion.wanted), (n, read[1], np.zeros_like(portion.wanted))], vocabulary)
         return pa.table({"doc_id": portion.doc_ids, "n_words": portion.lengths, "target_loss": losses[0], "background_loss": losses[1]})
 
     sums = sums.select(F.col("portion").alias("holder"), "range", "size", "n_target", "n")
