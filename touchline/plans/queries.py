@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import (audit, coverage, form, history, league, mart_changes, outlook, quality, ratings, serving, sketches,
-                                 standings)
+from touchline.operators import (audit, coverage, form, history, key_inventory, league, mart_changes, outlook, quality, ratings,
+                                 serving, sketches, standings)
 from touchline.operators import fixtures as fx
 from touchline.operators.versions import VERSION_COLUMNS
 from touchline.plans import backfill, refresh, reload, storage, upsert, version_history
@@ -295,6 +295,13 @@ def invalid_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key of the landed standings and scorer responses, with its types and how often it is absent or null."""
+    feeds = {"standings": landing.standing_docs(spark, data_dir), "scorers": landing.scorer_docs(spark, data_dir)}
+    named = [docs.withColumn("feed", F.lit(feed)) for feed, docs in feeds.items()]
+    return key_inventory.feed_key_inventory(named[0].unionByName(named[1]))
+
+
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams fetched under several spellings of their name."""
     return audit.team_name_variants(landing.match_feed(spark, data_dir))
