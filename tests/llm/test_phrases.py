@@ -62,3 +62,9 @@ def test_a_summary_keeps_every_frequent_key():
         true, counts = np.unique(keys, return_counts=True)
         assert summary.lowered < threshold and len(summary.keys) <= summary.capacity
         assert np.isin(true[counts >= threshold], summary.may_reach(threshold)).all()
+
+
+def test_words_are_cut_as_split_would():
+    text = b" A b\t\tC.d,,e \n f\xc3\x89 .".replace(b",", b", ")
+    assert phrases._words(text).to_pylist() == [b"a", b"b", b"c", b"\xff", b"d", b"\xff", b"\xff", b"e", b"\xff", b"f\xc3\x89", b"\xff"]
+    assert phrases._words(b"").to_pylist() == []
