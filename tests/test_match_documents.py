@@ -50,3 +50,18 @@ def test_documents_give_the_rows_of_the_feed(spark, tmp_path):
     rejects = refresh.read_mart(spark, str(tmp_path / "out"), "fixtures_rejects").collect()
     assert sorted((r.league_code, r.reason) for r in rejects) == [
         ("BL1", "malformed_json"), ("BL1", "malformed_json"), ("BL1", "no_matches"), ("PL", "no_matches")]
+
+
+def test_bundled_responses_give_the_rows_of_the_feed(spark, tmp_path):
+    fetched = "2025-09-01T07:03:11.250000Z"
+    rows = [match_row(1, "PL", fetched, "2025-09-03T14:00:00Z", "TIMED", 1, 2, home_name='  Été "A" \n', matchday=None),
+            match_row(2, "CL", fetched, None, "TIMED", None, None, season=None)]
+    bodies = [("PL", json.dumps(response(rows[0]))), ("CL", json.dumps(response(rows[1]), ensure_ascii=False)), ("CL", '{"matches":[{"id":7')]
+    (tmp_path / "landed").mkdir()
+    lines = [json.dumps({"league_code": league, "fetched_at": fetched, "body": body}) for league, body in bodies]
+    (tmp_path / "landed" / "0.json").write_text("\n".join(lines), encoding="utf-8")
+    done = refresh.ingest_match_documents(spark, str(tmp_path / "landed"), str(tmp_path / "out"), bundled=True)
+    expected = fx.current_fixtures(spark.createDataFrame(rows, MATCH_FEED_SCHEMA))
+    assert sorted(storage.read_table(spark, done.table_dir).collect()) == sorted(expected.collect())
+    rejects = refresh.read_mart(spark, str(tmp_path / "out"), "fixtures_rejects").collect()
+    assert [(r.league_code, r.reason) for r in rejects] == [("CL", "malformed_json")]
