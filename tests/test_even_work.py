@@ -26,3 +26,13 @@ def before_first_shuffle(df):
 def test_a_report_is_computed_by_many_tasks(spark, tmp_path):
     counts = spark.range(0, 8, 1, 4).select(F.spark_partition_id().alias("task"))
     assert refresh._reported(counts, str(tmp_path)).distinct().count() == 4
+
+
+def test_a_fetch_day_is_written_by_many_tasks(spark, tmp_path):
+    feed, table = one_day(spark, tmp_path), str(tmp_path / "state")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        upsert.ingest_by_fetch_day(spark, feed, table)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "state").glob("v*/_batch=2025-09-01/*.parquet"))) > 1

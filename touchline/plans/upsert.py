@@ -90,7 +90,8 @@ def ingest_by_fetch_day(
     """Merges the feed into the table one fetch day at a time, in day order.
 
     Batches already committed are skipped, unless rows landed for their day since.
-    One job writes the rows of up to `DAYS_A_WRITE` days, a folder each, which are
+    One job writes the rows of up to `DAYS_A_WRITE` days, a folder each with as many
+    files as the day's rows need, so that no task holds a whole day. The days are
     then committed day by day. `before_batch` is called with each batch key before
     it is merged; a stop raised there, or anywhere during a merge, leaves the table
     at its last committed batch. Returns the table after the last batch.
@@ -103,7 +104,7 @@ def ingest_by_fetch_day(
     for start in range(0, len(pending), DAYS_A_WRITE):
         days = pending[start: start + DAYS_A_WRITE]
         rows = fx.flatten_matches(feed.where(_fetched_within([d for d, _ in days]))).select(*STATE_COLUMNS, batch.alias(BATCH))
-        rows = rows.where(F.col(BATCH).isin([key_of(d) for d, _ in days])).repartition(BATCH)
+        rows = rows.where(F.col(BATCH).isin([key_of(d) for d, _ in days])).repartitionByRange(BATCH, "fixture_id")
         version = storage.write_version(rows, table.table_dir, [BATCH])
         for day, fingerprint in days:
             if before_batch is not None:
