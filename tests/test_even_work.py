@@ -36,3 +36,11 @@ def test_a_fetch_day_is_written_by_many_tasks(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(list((tmp_path / "state").glob("v*/_batch=2025-09-01/*.parquet"))) > 1
+
+
+def test_folders_do_not_grow_with_leagues(spark, worked_example, scratch_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(reload, "BUCKETS", 3)
+    m = Models.from_landing(spark, worked_example)
+    reload.load_raw_tables(spark, Models(one_day(spark, tmp_path), m.standing_docs, m.scorer_docs, m.competitions), scratch_dir)
+    tables = PartitionedTables(spark, scratch_dir)
+    assert len(tables.partitions("fixtures")) <= 3 and tables.read("fixtures").count() == 200

@@ -1,6 +1,6 @@
 """Tables of which single partitions are replaced, several tables under one commit.
 
-A partition is one value of a column, such as a league or a month, in a folder of its own. Replacing some of them
+A partition is one value of a column or expression, such as a month, in a folder of its own. Replacing some of them
 writes new folders and then one marker that says for each table which folders hold its partitions now. Other
 partitions are not written again, and a run that stops before the marker leaves all tables as they were.
 """
@@ -11,7 +11,7 @@ import json
 from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,7 +30,7 @@ class PartitionedTables:
         text = storage.latest_commit(self.spark, self.root)
         return json.loads(text) if text else {}
 
-    def replace(self, column: str, tables: dict[str, tuple[DataFrame, Iterable | None]]) -> None:
+    def replace(self, column: str | Column, tables: dict[str, tuple[DataFrame, Iterable | None]]) -> None:
         """Replaces partitions by `column` in all `tables` (name: rows, values) at once.
 
         `values` are the partitions to replace, None all of them; one without rows is empty afterwards. The rows
@@ -38,7 +38,7 @@ class PartitionedTables:
         """
         log = self._log()
         for name, (rows, values) in tables.items():
-            keyed = rows.withColumn(FOLDER, F.col(column).cast("string"))
+            keyed = rows.withColumn(FOLDER, (F.col(column) if isinstance(column, str) else column).cast("string"))
             version = storage.write_version(keyed.repartition(FOLDER), f"{self.root}/{name}", [FOLDER])
             parts = {} if values is None else dict(log.get(name, {}).get("parts", {}))
             for value in values or ():

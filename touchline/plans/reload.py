@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.ingestion import leagues_frame
 from touchline.plans.models import Models
 from touchline.plans.partitions import PartitionedTables
 from touchline.plans.storage import new_run_dir
@@ -15,34 +16,42 @@ from touchline.plans.storage import new_run_dir
 GOAL_COLUMNS = {"fixtures": ["home_goals", "away_goals"], "standings": ["goals_for"], "scorers": ["goals"]}
 
 
+BUCKETS = 64
+"""Folders of each raw table, however many leagues there are; a reload writes those of its leagues again."""
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("league_code"), F.lit(BUCKETS))
+
+
 def _raw_tables(feeds: Models) -> dict[str, DataFrame]:
     return {"fixtures": feeds.current_fixtures, "standings": feeds.standing_entries, "scorers": feeds.scorer_entries}
 
 
 def load_raw_tables(spark: SparkSession, feeds: Models, root: str) -> None:
-    """Writes the three raw tables of all leagues in `feeds`, one partition per league."""
-    PartitionedTables(spark, root).replace("league_code", {name: (df, None) for name, df in _raw_tables(feeds).items()})
+    """Writes the three raw tables of all leagues in `feeds`, dealt into `BUCKETS` partitions by league."""
+    PartitionedTables(spark, root).replace(_bucket(), {name: (df, None) for name, df in _raw_tables(feeds).items()})
 
 
 def reload_leagues(spark: SparkSession, feeds: Models, root: str) -> None:
     """Replaces the leagues that `feeds` is restricted to in the three stored raw tables.
 
     All three change with one commit. A fixture that another league has stored under the same id stays only as
-    reloaded; just the leagues with such fixtures are written again besides.
+    reloaded. Only the buckets of the chosen leagues and of those with such fixtures are written again.
     """
     tables, leagues, new = PartitionedTables(spark, root), feeds.leagues, _raw_tables(feeds)
     folder = new_run_dir(spark, "reloaded_fixtures")
     new["fixtures"].write.parquet(folder)
     fixtures = spark.read.parquet(folder)
-    others = tables.read("fixtures").where(~F.col("league_code").isin(leagues))
-    shared = others.join(fixtures, "fixture_id", "left_semi").select("league_code").distinct()
-    moved = [r.league_code for r in shared.collect()]  # codes of leagues, few
-    left = tables.read("fixtures", moved).join(fixtures, "fixture_id", "left_anti")
-    tables.replace("league_code", {
-        "fixtures": (fixtures.unionByName(left), [*leagues, *moved]),
-        "standings": (new["standings"], leagues),
-        "scorers": (new["scorers"], leagues),
-    })
+    other = ~F.coalesce(F.col("league_code").isin(leagues), F.lit(False))
+    shared = tables.read("fixtures").where(other).join(fixtures, "fixture_id", "left_semi")
+    own = leagues_frame(spark, leagues).select(_bucket().alias("bucket"))
+    values = lambda buckets: [r.bucket for r in buckets.distinct().collect()]  # BUCKETS at most
+    touched = values(own)
+    holding = values(own.union(shared.select(_bucket().alias("bucket"))))
+    left = tables.read("fixtures", holding).where(other).join(fixtures, "fixture_id", "left_anti")
+    tables.replace(_bucket(), {"fixtures": (fixtures.unionByName(left), holding)} | {
+        name: (new[name].unionByName(tables.read(name, touched).where(other)), touched) for name in ("standings", "scorers")})
 
 
 def load_report(spark: SparkSession, competitions: DataFrame, root: str, leagues: Iterable[str]) -> DataFrame:
