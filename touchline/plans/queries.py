@@ -349,6 +349,7 @@ def refresh_changes(spark: SparkSession, data_dir: str, since: str = CHANGES_SIN
     before = [df.where(F.col("fetched_at") < F.to_timestamp(F.lit(since))) for df in (m.feed, m.standing_docs, m.scorer_docs)]
     for state in (Models(*before, m.competitions), m):
         state.share_current_fixtures(f"{storage.new_run_dir(spark, 'current_fixtures')}/fixtures")
+        state.share_standing_entries(f"{storage.new_run_dir(spark, 'standing_entries')}/standings")
         team_mart = _written(state.team_performance, spark, "team_performance")
         marts.append({"team_performance": team_mart, "player_performance": state.player_performance,
                       "fixture_previews": state.fixture_previews(team_mart)})
