@@ -27,6 +27,10 @@ def test_rows_are_dealt_out_by_id_before_they_are_sorted(spark, tmp_path):
     assert "Sort" not in before_first_shuffle(fx.current_fixtures(one_day(spark, tmp_path)))
 
 
+def test_streamed_rows_are_dealt_out_by_id_before_they_are_sorted(spark, tmp_path):
+    assert "Sort" not in before_first_shuffle(latest_match_states(one_day(spark, tmp_path)))
+
+
 def test_a_report_is_computed_by_many_tasks(spark, tmp_path):
     counts = spark.range(0, 8, 1, 4).select(F.spark_partition_id().alias("task"))
     assert refresh._reported(counts, str(tmp_path)).distinct().count() == 4

@@ -50,9 +50,10 @@ def read_feed_stream(
 def latest_match_states(stream: DataFrame) -> DataFrame:
     """Streaming aggregation: per fixture id, the flat row of its latest fetch.
 
-    In update mode each micro-batch emits the ids whose state it touched.
+    In update mode each micro-batch emits the ids whose state it touched. Rows are
+    dealt out by id first, else each task would sort a whole file split for `max_by`.
     """
-    flat = fx.flatten_matches(stream)
+    flat = fx.flatten_matches(stream).repartition("fixture_id")
     others = [c for c in STATE_COLUMNS if c != "fixture_id"]
     return (
         flat.groupBy("fixture_id")
