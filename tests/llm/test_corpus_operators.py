@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -334,3 +335,14 @@ def test_pipeline_ends_in_sequences_without_leaks(spark, size):
 
     found = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], size))
     assert found.count() > 0 and found.where("length > 4096").count() == 0
+
+
+def test_mild_texts_are_sent_back_in_portions(spark, monkeypatch):
+    sent, model = [], toxicity.ToxicityModel(["grumblefoot"], [], set(), np.array([-3.0, 9.0, 0.0, 0.0]))
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda docs, labels: model)
+    monkeypatch.setattr(toxicity, "map_batches", lambda df, function, schema: sent.append(function))
+    toxicity.without_toxic(spark.createDataFrame([], "doc_id long, text string"), None)
+    texts = ["you grumblefoot" if k % 3 == 0 else "a calm line" for k in range(1_300)]  # invented abuse
+    found = list(sent[0]([pa.record_batch({"doc_id": pa.array(range(1_300)), "text": pa.array(texts)})]))
+    assert [i for b in found for i in b["doc_id"].to_pylist()] == [k for k in range(1_300) if k % 3]
+    assert max(b.num_rows for b in found) <= toxicity.PORTION
