@@ -46,6 +46,14 @@ def test_a_fetch_day_is_written_by_many_tasks(spark, tmp_path):
     assert len(list((tmp_path / "state").glob("v*/_batch=2025-09-01/*.parquet"))) > 1
 
 
+def test_a_writing_task_holds_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    """However small the rows are once compressed, which is what Spark merges its partitions by."""
+    monkeypatch.setattr(upsert, "ROWS_A_TASK", 20)
+    upsert.ingest_by_fetch_day(spark, one_day(spark, tmp_path), str(tmp_path / "state"))
+    files = list((tmp_path / "state").glob("v*/_batch=2025-09-01/*.parquet"))
+    assert len(files) >= 8 and max(spark.read.parquet(str(f)).count() for f in files) <= 40
+
+
 def test_folders_do_not_grow_with_leagues(spark, worked_example, scratch_dir, monkeypatch, tmp_path):
     monkeypatch.setattr(reload, "BUCKETS", 3)
     m = Models.from_landing(spark, worked_example)

@@ -34,7 +34,7 @@ STATE_COLUMNS = fx.RAW_FIXTURE_COLUMNS + ["fetched_at"]
 def fetch_days(feed: DataFrame) -> dict[dt.date | None, str]:
     """The UTC calendar days of fetched_at, oldest first (one per batch), each with a fingerprint of its rows.
 
-    Rows without a fetch time are a batch of their own, None.
+    A fingerprint begins with the number of rows and a colon. Rows without a fetch time are a batch of their own, None.
     """
     rows = feed.select(utc_day(F.col("fetched_at")).alias("day"), F.xxhash64("id", "fetched_at").cast("decimal(20,0)").alias("row"))
     days = rows.groupBy("day").agg(F.count("*").alias("n"), F.sum("row").alias("total")).orderBy("day")
@@ -67,6 +67,8 @@ class FixtureStateTable(ChangeTable):
 
 DAYS_A_WRITE = 31
 """Fetch days whose rows one job writes; each is still committed on its own."""
+ROWS_A_TASK = 250_000
+"""About the most rows that one task sorts and writes, however well they compress."""
 
 
 def _midnight(day: dt.date) -> Column:
@@ -104,7 +106,9 @@ def ingest_by_fetch_day(
     for start in range(0, len(pending), DAYS_A_WRITE):
         days = pending[start: start + DAYS_A_WRITE]
         rows = fx.flatten_matches(feed.where(_fetched_within([d for d, _ in days]))).select(*STATE_COLUMNS, batch.alias(BATCH))
-        rows = rows.where(F.col(BATCH).isin([key_of(d) for d, _ in days])).repartitionByRange(BATCH, "fixture_id")
+        held = sum(int(fingerprint.partition(":")[0]) for _, fingerprint in days)
+        tasks = max(spark.sparkContext.defaultParallelism, -(-held // ROWS_A_TASK))
+        rows = rows.where(F.col(BATCH).isin([key_of(d) for d, _ in days])).repartitionByRange(tasks, BATCH, "fixture_id")
         version = storage.write_version(rows, table.table_dir, [BATCH])
         for day, fingerprint in days:
             if before_batch is not None:
