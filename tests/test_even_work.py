@@ -10,6 +10,7 @@ from touchline.plans import refresh, reload, upsert
 from touchline.plans.models import Models
 from touchline.plans.partitions import PartitionedTables
 from touchline.sources.landing import MATCH_FEED_SCHEMA
+from touchline.streaming import feed as streams
 from touchline.streaming.feed import latest_match_states
 
 
@@ -54,6 +55,20 @@ def test_a_writing_task_holds_a_bounded_number_of_rows(spark, tmp_path, monkeypa
     assert len(files) >= 8 and max(spark.read.parquet(str(f)).count() for f in files) <= 40
 
 
+def test_a_micro_batch_computes_its_match_states_once(spark, tmp_path, monkeypatch):
+    """The forms are planned over written tables, not over the stateful aggregate."""
+    one_day(spark, tmp_path)
+    plans, replace = [], streams.replace_groups
+
+    def noted(spark, table_dir, touched, rows, keys):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return replace(spark, table_dir, touched, rows, keys)
+
+    monkeypatch.setattr(streams, "replace_groups", noted)
+    streams.stream_team_form(spark, str(tmp_path / "feed"), str(tmp_path / "out"))
+    assert plans and not any("LogicalRDD" in plan or "Aggregate [fixture_id" in plan and "max_by" in plan for plan in plans)
+
+
 def test_folders_do_not_grow_with_leagues(spark, worked_example, scratch_dir, monkeypatch, tmp_path):
     monkeypatch.setattr(reload, "BUCKETS", 3)
     m = Models.from_landing(spark, worked_example)

@@ -139,6 +139,16 @@ def stream_fixture_state(spark: SparkSession, feed_dir: str, out_dir: str, file_
     return storage.read_table(spark, table_dir)
 
 
+def _written_keys(spark: SparkSession, keys: DataFrame, folder: str) -> DataFrame:
+    """The distinct keys that a micro-batch touched, written and read back.
+
+    Spark does not recognise persisted rows of a micro-batch that a plan joins several times, and would compute
+    the stateful aggregate anew for each join.
+    """
+    version = storage.write_version(keys.distinct(), folder)
+    return spark.read.schema(keys.schema).parquet(f"{folder}/{version}")
+
+
 def _teams_of(rows: DataFrame) -> DataFrame:
     return rows.select(F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")).where(
         F.col("team_id").isNotNull()
@@ -156,7 +166,7 @@ def stream_team_form(spark: SparkSession, feed_dir: str, out_dir: str, file_glob
 
     def on_batch(updates: DataFrame, batch_id: int) -> None:
         previous, state, version = _merged_state(spark, state_dir, updates)
-        touched = _teams_of(updates).unionByName(_teams_of(previous)).distinct().persist()
+        touched = _written_keys(spark, _teams_of(updates).unionByName(_teams_of(previous)), f"{out_dir}/touched_teams")
         finished = fx.finished_fixtures(fx.stage_fixtures(state))
         involved = finished.join(
             touched.withColumnRenamed("team_id", "home_team_id"), "home_team_id", "left_semi"
@@ -167,7 +177,6 @@ def stream_team_form(spark: SparkSession, feed_dir: str, out_dir: str, file_glob
         forms = forms.join(touched, "team_id", "left_semi")
         replace_groups(spark, forms_dir, touched, forms, ["team_id"])
         storage.commit(spark, state_dir, version)
-        touched.unpersist()
 
     run_until_caught_up(
         latest_match_states(read_feed_stream(spark, feed_dir, file_glob, files_per_batch)), f"{out_dir}/_checkpoint", on_batch
@@ -188,14 +197,12 @@ def stream_league_table(
 
     def on_batch(updates: DataFrame, batch_id: int) -> None:
         previous, state, version = _merged_state(spark, state_dir, updates)
-        touched = (
-            updates.select("league_code").unionByName(previous.select("league_code")).distinct().persist()
-        )
+        leagues = updates.select("league_code").unionByName(previous.select("league_code"))
+        touched = _written_keys(spark, leagues, f"{out_dir}/touched_leagues")
         finished = fx.finished_fixtures(fx.stage_fixtures(state)).join(touched, "league_code", "left_semi")
         tables = league.recompute_league_table(finished, competitions)
         replace_groups(spark, table_dir, touched, tables, ["league_code"])
         storage.commit(spark, state_dir, version)
-        touched.unpersist()
 
     run_until_caught_up(
         latest_match_states(read_feed_stream(spark, feed_dir, file_glob, files_per_batch)), f"{out_dir}/_checkpoint", on_batch
