@@ -136,6 +136,19 @@ def test_long_lines_repeat_with_one_other_word(spark):
     assert found == expected
 
 
+def test_a_process_forgets_tokenized_words_once_it_does_other_work(spark):
+    def held(batches):
+        import gc
+
+        gc.collect()
+        n = sum(type(o).__name__ == "WordIds" for o in gc.get_objects())
+        yield from (pa.RecordBatch.from_arrays([pa.array([n] * b.num_rows, pa.int64())], ["n"]) for b in batches)
+
+    docs = documents(spark, ["some words"] * 8).repartition(4)
+    assert packing.pack_documents(docs, queries.tokenizer_path()).count() > 0
+    assert {r["n"] for r in spark.range(0, 8, 1, 8).mapInArrow(held, "n long").collect()} == {0}
+
+
 def test_packing_gives_back_every_token(spark):
     from tokenizers import Tokenizer
 
